@@ -96,3 +96,24 @@ def curate_snapshot(rows: DataFrame, header_has_id: bool) -> DataFrame:
     else:
         best = dedup_by_title_key(curated, order, year_is_int=True)
     return best.select(*CATALOGUE_COLUMNS)
+
+
+def raw_zone_curate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Curate every landed export into one current catalogue and write it as
+    the processed Parquet snapshot at ``output`` (a new run folder by
+    default). Returns the written catalogue."""
+    from reelhouse.session import run_folder
+    from reelhouse.sinks.snapshot import write_parquet
+
+    target = output or f"{run_folder(spark, 'raw-zone-curate')}/catalogue"
+    write_parquet(current_catalogue(spark, folder), target)
+    return spark.read.parquet(target)
+
+
+def _sql_cat() -> str:
+    from reelhouse.plans import sql
+
+    return f"WITH {sql.current_catalogue_cte()} SELECT * FROM cat"
+
+
+RAW_ZONE_CURATE_SQL = _sql_cat()
