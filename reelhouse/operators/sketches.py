@@ -1,0 +1,53 @@
+"""Bounded-memory summaries: heavy hitters with a guaranteed error."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY = pa.schema([("item", pa.string()), ("count", pa.int64()), ("floor", pa.int64()), ("rows", pa.int64())])
+
+
+def _summarize(capacity: int):
+    def summarize(batches):
+        import pandas as pd
+
+        counts = None
+        for batch in batches:
+            vc = batch.column(0).to_pandas().value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None:
+            return
+        counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
+        kept = counts.iloc[:capacity]
+        floor = int(counts.iloc[capacity]) if len(counts) > capacity else 0
+        rows = int(counts.sum())
+        items = pd.DataFrame({"item": kept.index.astype(str), "count": kept.values.astype("int64"),
+                              "floor": floor, "rows": rows})
+        yield pa.RecordBatch.from_pandas(items, schema=_SUMMARY, preserve_index=False)
+        yield pa.RecordBatch.from_pydict({"item": [None], "count": [0], "floor": [floor], "rows": [rows]},
+                                         schema=_SUMMARY)
+    return summarize
+
+
+def heavy_hitters(items: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
+    """Estimated counts of the most frequent values of ``column``.
+
+    Each partition counts its values and keeps its ``capacity`` largest,
+    remembering the largest count it dropped (its floor, at most rows/capacity).
+    A value's estimate adds its kept counts and the floor of every partition
+    that dropped it, so it is never below the true count and exceeds it by
+    at most the sum of floors, i.e. at most total rows / capacity. Every
+    value above that bound is kept somewhere and appears. Only the small
+    summaries are shuffled. Returns (item, estimate, bound, rows).
+    """
+    summaries = items.select(F.col(column).cast("string")).mapInArrow(
+        _summarize(capacity), "item string, count bigint, floor bigint, rows bigint")
+    summaries = summaries.checkpoint()
+    totals = summaries.where(F.col("item").isNull()).agg(
+        F.coalesce(F.sum("floor"), F.lit(0)).alias("bound"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
+    per_item = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(
+        F.sum(F.col("count") - F.col("floor")).alias("excess"))
+    return per_item.select("item", (F.col("excess") + F.lit(totals["bound"])).alias("estimate"),
+                           F.lit(totals["bound"]).alias("bound"), F.lit(totals["rows"]).alias("rows"))
