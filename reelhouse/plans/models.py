@@ -8,16 +8,16 @@ logistic regression), trained and applied as distributed jobs.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import split_list
 from reelhouse.plans.catalogue import current_catalogue
+from reelhouse.session import run_folder
 from reelhouse.sources.parquet import read_table
 
 KNOWN_TYPES = ("Movie", "TV Show")
@@ -36,22 +36,38 @@ class TextModel:
         return self.stages.transform(df)
 
 
-def _fit_text_model(training: DataFrame, text_col: str, label_col: str, features: int) -> TextModel:
+def _persisted(model, folder: str):
+    """Save a fitted regression and load it back. The loaded copy carries
+    no training summary (which holds a reference to the session), so it can
+    be shipped to tasks from any session; the saved copy is the artefact a
+    later scoring job reads."""
+    model.write().overwrite().save(folder)
+    return LogisticRegressionModel.load(folder)
+
+
+def _fit_text_model(training: DataFrame, text_col: str, label_col: str, features: int,
+                    grid: tuple[float, ...] = (0.01, 0.3, 10.0)) -> TextModel:
     """Index labels, featurise the text, and pick the regularisation of the
     logistic regression on a held-out fifth of the training rows by log
     loss, so weak or absent signal falls back to the label frequencies."""
+    spark = training.sparkSession
+    folder = run_folder(spark, "text-model")
     indexer = StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="skip").fit(training)
     featurize = Pipeline(stages=[
         RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=_WORDS, gaps=False, toLowercase=True),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features),
         IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
     ]).fit(indexer.transform(training))
-    regression = LogisticRegression(maxIter=20, elasticNetParam=0.0)
-    grid = ParamGridBuilder().addGrid(regression.regParam, [0.01, 0.3, 10.0]).build()
-    search = TrainValidationSplit(estimator=regression, estimatorParamMaps=grid, trainRatio=0.8, seed=17,
-                                  evaluator=MulticlassClassificationEvaluator(metricName="logLoss"))
-    fitted = search.fit(featurize.transform(indexer.transform(training)))
-    return TextModel(list(indexer.labels), PipelineModel(stages=[featurize, fitted.bestModel]))
+    data = featurize.transform(indexer.transform(training)).select("features", "label").checkpoint()
+    fit_part, held_out = data.randomSplit([0.8, 0.2], seed=17)
+    loss = MulticlassClassificationEvaluator(metricName="logLoss")
+    scores = []
+    for i, reg in enumerate(grid):
+        candidate = _persisted(LogisticRegression(maxIter=20, regParam=reg).fit(fit_part), f"{folder}/candidate-{i}")
+        scores.append((loss.evaluate(candidate.transform(held_out)), reg))
+    best_reg = min(scores)[1]
+    final = _persisted(LogisticRegression(maxIter=20, regParam=best_reg).fit(data), f"{folder}/model")
+    return TextModel(list(indexer.labels), PipelineModel(stages=[featurize, final]))
 
 
 def genre_training_set(cat: DataFrame) -> DataFrame:
