@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import ship_package
+
 _SUMMARY = pa.schema([("item", pa.string()), ("count", pa.int64()), ("floor", pa.int64()), ("rows", pa.int64())])
 
 
@@ -42,6 +44,7 @@ def heavy_hitters(items: DataFrame, column: str, capacity: int = 2000) -> DataFr
     value above that bound is kept somewhere and appears. Only the small
     summaries are shuffled. Returns (item, estimate, bound, rows).
     """
+    ship_package(items.sparkSession)
     summaries = items.select(F.col(column).cast("string")).mapInArrow(
         _summarize(capacity), "item string, count bigint, floor bigint, rows bigint")
     summaries = summaries.checkpoint()

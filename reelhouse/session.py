@@ -41,3 +41,34 @@ def workspace(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of job ``name``."""
     return f"{workspace(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators that run Python on executors (archive expansion, landing,
+    heavy-hitter summaries) refer to functions of this package. The package
+    is zipped on the driver and distributed with ``addPyFile``, so it works
+    whether or not executors have it installed.
+    """
+    import os
+    import zipfile
+
+    import reelhouse
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(reelhouse.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="reelhouse-pkg-"), "reelhouse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
