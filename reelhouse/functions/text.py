@@ -70,8 +70,11 @@ def words(c) -> Column:
 
 
 def word_ngrams(c, n: int) -> Column:
-    """Distinct word n-grams of a text, each n-gram the words joined by a space."""
-    w = words(c)
+    """Distinct word n-grams of an array of words (see ``words``), each
+    n-gram the words joined by a space. Pass a column that already holds
+    the words: the array is referenced inside the lambda, where Spark does
+    not reuse a repeated subexpression."""
+    w = _col(c)
     grams = F.transform(
         F.sequence(F.lit(1), F.size(w) - (n - 1)),
         lambda i: F.array_join(F.slice(w, i, n), " "),

@@ -74,29 +74,40 @@ def bipartite_distances(links: DataFrame, source_value, max_rounds: int = 1000,
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 500,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rounds: int = 500,
              checkpoint_every: int = 3) -> DataFrame:
     """PageRank of every node with an out-edge, over directed (src, dst)
     edges; a node's score is split equally over its out-edges and scores
-    sum to 1. Iterates until no score moves by more than ``tol`` of its
-    value in a round; the distance to the fixed point is then at most
-    damping / (1 - damping) times that, well inside 1e-3 relative."""
+    sum to 1.
+
+    Iteration starts from scores proportional to out-degree, the exact
+    answer without damping on a graph whose edges go both ways, and stops
+    once no score moves by more than ``tol`` of its value in a round; the
+    distance to the fixed point is then at most damping / (1 - damping)
+    times that move, inside 1e-3 relative for the default.
+    """
     edges = edges.select("src", "dst").distinct().checkpoint()
-    degree = edges.groupBy("src").agg(F.count("*").alias("deg"))
+    degree = edges.groupBy("src").agg(F.count("*").alias("deg")).checkpoint()
+    total_edges = degree.agg(F.sum("deg")).first()[0]
+    n = degree.count()
     nodes = degree.select(F.col("src").alias("node"))
-    n = nodes.count()
+    into_all = edges.select("dst").distinct().count() == n
     weighted = edges.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    ranks = degree.select(F.col("src").alias("node"), (F.col("deg") / F.lit(float(total_edges))).alias("rank"))
     for round_no in range(1, max_rounds + 1):
         contrib = weighted.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-        new = nodes.join(contrib, "node", "left").select(
+        if not into_all:
+            contrib = nodes.join(contrib, "node", "left")
+        new = contrib.select(
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
         new = _cut(new, round_no, checkpoint_every)
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
+        if round_no % checkpoint_every == 0:
+            moved = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
+                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
+            if moved is not None and moved < tol:
+                ranks = new
+                break
         ranks = new
-        if delta is not None and delta < tol:
-            break
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

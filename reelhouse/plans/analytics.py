@@ -66,11 +66,12 @@ def genre_pairs(spark: SparkSession, folder: str) -> DataFrame:
     bounded by the list length of that one row.
     """
     cat = current_catalogue(spark, folder)
-    g = F.array_sort(_parts("listed_in"))
+    lists = cat.select("show_id", F.array_sort(_parts("listed_in")).alias("g"))
+    g = F.col("g")
     pairs = F.flatten(F.transform(g, lambda a, i: F.transform(
         F.slice(g, i + 2, F.greatest(F.size(g) - i - 1, F.lit(0))),
         lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b")))))
-    per = cat.select("show_id", F.explode(pairs).alias("p"))
+    per = lists.select("show_id", F.explode(pairs).alias("p"))
     return per.groupBy("p.genre_a", "p.genre_b").agg(F.count("*").alias("titles"))
 
 

@@ -74,11 +74,11 @@ def co_credit_links(cat: DataFrame) -> DataFrame:
     """Directed links (src, dst) between every two distinct people on the
     same title, both ways. The pairs come from each title's own cast list,
     one catalogue row, so the expansion per row is bounded by that list."""
-    people = F.array_sort(F.array_distinct(split_list("cast")))
-    pairs = F.flatten(F.transform(people, lambda a, i: F.transform(
-        F.slice(people, i + 2, F.greatest(F.size(people) - i - 1, F.lit(0))),
-        lambda b: F.struct(a.alias("src"), b.alias("dst")))))
-    one_way = cat.select(F.explode(pairs).alias("p")).select("p.src", "p.dst").distinct()
+    lists = cat.select(F.array_distinct(split_list("cast")).alias("people"))
+    firsts = lists.select("people", F.posexplode("people").alias("i", "src"))
+    pairs = firsts.select("i", "src", F.posexplode("people").alias("j", "dst")).where(F.col("i") < F.col("j"))
+    ordered = pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    one_way = ordered.distinct()
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 

@@ -87,8 +87,9 @@ def predict_genres(model, records: DataFrame, top: int = 3) -> DataFrame:
     ranked = F.slice(F.array_sort(F.transform(
         F.arrays_zip(F.array(*[F.lit(x) for x in labels]).alias("g"), probs.alias("p")),
         lambda z: F.struct((-z["p"]).alias("k"), z["g"].alias("g"), z["p"].alias("p")))), 1, top)
-    return scored.select(*[c for c in records.columns], F.transform(ranked, lambda z: z["g"]).alias("predicted_genres"),
-                         F.transform(ranked, lambda z: z["p"]).alias("probabilities"))
+    ranked_rows = scored.select(*records.columns, ranked.alias("_ranked"))
+    return ranked_rows.select(*records.columns, F.transform("_ranked", lambda z: z["g"]).alias("predicted_genres"),
+                              F.transform("_ranked", lambda z: z["p"]).alias("probabilities"))
 
 
 def genre_tagging_from_description(spark: SparkSession, folder: str) -> DataFrame:

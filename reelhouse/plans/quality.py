@@ -282,9 +282,9 @@ NULL_PROFILE_BY_FILE_SQL = " UNION ALL ".join(
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per export: expected columns it lacks, names it adds, names that
     differ only in case, and the dedup key its header selects."""
-    files = read_table(spark, folder, "export_files")
+    files = read_table(spark, folder, "export_files").select("file_id", "header", header_names().alias("names"))
     expected = F.array(*[F.lit(c) for c in RAW_COLUMNS])
-    names = header_names()
+    names = F.col("names")
     return files.select(
         "file_id",
         F.filter(expected, lambda e: ~F.array_contains(names, e)).alias("missing"),

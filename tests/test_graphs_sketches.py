@@ -7,7 +7,7 @@ from collections import Counter, defaultdict, deque
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.functions import split_list, word_ngrams
+from reelhouse.functions import split_list, word_ngrams, words
 from reelhouse.operators.graph import connected_components, pagerank
 from reelhouse.operators.sketches import heavy_hitters
 from reelhouse.plans import graphs, sketches, similarity
@@ -196,7 +196,8 @@ def test_top_directors_sketch_bounds(spark, sf01):
 
 def test_near_duplicates_against_all_pairs(spark, odd):
     cat = current_catalogue(spark, odd)
-    sets = {r.show_id: set(r.g) for r in cat.select("show_id", word_ngrams("description", 3).alias("g")).collect()
+    tokens = cat.select("show_id", words("description").alias("w"))
+    sets = {r.show_id: set(r.g) for r in tokens.select("show_id", word_ngrams("w", 3).alias("g")).collect()
             if r.g}
     exact = {}
     for a, b in itertools.combinations(sorted(sets), 2):
