@@ -64,9 +64,10 @@ def with_files(title_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     return title_rows.join(files, "file_id")
 
 
-def curate_records(rows: DataFrame) -> DataFrame:
-    """Complete rows with the lenient INT year and the trimmed title."""
-    return normalize(rows.where(is_complete(rows, RAW_COLUMNS)))
+def curate_records(rows: DataFrame, required=RAW_COLUMNS) -> DataFrame:
+    """Complete rows (no NULL in ``required``) with the lenient INT year and
+    the trimmed title."""
+    return normalize(rows.where(is_complete(rows, required)))
 
 
 def current_catalogue_from(title_rows: DataFrame, export_files: DataFrame) -> DataFrame:
@@ -83,13 +84,14 @@ def current_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return current_catalogue_from(read_table(spark, folder, "title_rows"), read_table(spark, folder, "export_files"))
 
 
-def curate_snapshot(rows: DataFrame, header_has_id: bool) -> DataFrame:
-    """Curate one export the way the daily job does: complete rows, lenient
-    year, trimmed title, rating removed, then one row per show_id when the
-    header has it, else per title key; the first record survives."""
+def curate_snapshot(rows: DataFrame, header_has_id: bool, required=RAW_COLUMNS) -> DataFrame:
+    """Curate one export the way the daily job does: complete rows (no NULL
+    in ``required``), lenient year, trimmed title, rating removed, then one
+    row per show_id when the header has it, else per title key; the first
+    record survives."""
     from reelhouse.operators.dedup import dedup_by_title_key
 
-    curated = curate_records(rows)
+    curated = curate_records(rows, required)
     order = [F.col("record_no").asc()]
     if header_has_id:
         best = dedup_by_id(curated, "show_id", order)

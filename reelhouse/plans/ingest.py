@@ -163,13 +163,13 @@ def output_compaction(spark: SparkSession, folder: str, num_files: int = 1) -> D
         "rows_written", F.lit(data_files).cast("int").alias("data_files"))
 
 
-def _stage_counts(df_read: DataFrame, header_has_id: bool, output: str):
+def _stage_counts(df_read: DataFrame, header_has_id: bool, output: str, required=RAW_COLUMNS):
     """Curate ``df_read`` into ``output`` while counting rows at each stage
-    in the same pass."""
+    in the same pass; a row is complete when none of ``required`` is NULL."""
     read_obs, clean_obs, dedup_obs = Observation("read"), Observation("clean"), Observation("dedup")
     rows = df_read.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    clean = rows.where(is_complete(rows, RAW_COLUMNS)).observe(clean_obs, F.count(F.lit(1)).alias("n"))
-    curated = curate_snapshot(clean, header_has_id).observe(dedup_obs, F.count(F.lit(1)).alias("n"))
+    clean = rows.where(is_complete(rows, required)).observe(clean_obs, F.count(F.lit(1)).alias("n"))
+    curated = curate_snapshot(clean, header_has_id, required).observe(dedup_obs, F.count(F.lit(1)).alias("n"))
     write_parquet(curated, output)
     counts = {"rows_read": read_obs.get["n"], "rows_clean": clean_obs.get["n"], "rows_deduped": dedup_obs.get["n"]}
     counts["duplicates_removed"] = counts["rows_clean"] - counts["rows_deduped"]
@@ -246,18 +246,21 @@ def read_landed_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def refresh(spark: SparkSession, archives: DataFrame, schema, zones: str, table: str) -> DataFrame:
     """Ingest, curate and publish the newest archive; returns one row of stage
-    counts. Each stage writes a complete output before the next starts and
+    counts. The landed file's header decides its columns: a row is complete
+    when every column the header names has a value, and a declared column
+    the file lacks is published as NULL. Each stage writes a complete output before the next starts and
     reruns are idempotent, so a restart resumes without duplicating rows and
     readers keep the previous snapshot until the new one is complete."""
     manifest = ingest(spark, archives, f"{zones}/raw")
     landed = [r["landed_path"] for r in manifest.select("landed_path").collect()]
     raw = read_landed_csv(spark, landed)
     header_has_id = "show_id" in raw.columns
+    present = [c for c in raw.columns]
     ordered = raw.withColumn("record_no", F.monotonically_increasing_id())
     for c in RAW_COLUMNS:
         if c not in ordered.columns:
             ordered = ordered.withColumn(c, F.lit(None).cast("string"))
-    counts = _stage_counts(ordered, header_has_id, f"{zones}/processed")
+    counts = _stage_counts(ordered, header_has_id, f"{zones}/processed", required=present)
     publish(spark, f"{zones}/processed", table, schema, f"{zones}/table")
     return spark.createDataFrame([counts], "rows_read bigint, rows_clean bigint, rows_deduped bigint, duplicates_removed bigint")
 
