@@ -65,3 +65,46 @@ def test_late_exports_with_odd_stamps(spark, tmp_path):
         if n:
             want[fid] = n
     assert got == want
+
+
+def _two_exports(spark, folder):
+    import datetime as dt
+
+    from reelhouse.schema import RAW_COLUMNS
+
+    header = ",".join(RAW_COLUMNS)
+    files = [(1, "/raw/a.csv", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2), header),
+             (2, "/raw/b.csv", dt.datetime(2026, 2, 1), dt.datetime(2026, 2, 2), header),
+             (3, "/raw/c.csv", dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2), header.replace("show_id", "Show_ID"))]
+    spark.createDataFrame(files, "file_id bigint, path string, exported_at timestamp, modified_at timestamp, "
+                                 "header string").write.parquet(f"{folder}/export_files.parquet")
+
+    def rec(file_id, no, sid, **over):
+        base = {c: f"{c}-{sid}" for c in RAW_COLUMNS}
+        base.update(show_id=sid, release_year="2020")
+        base.update(over)
+        return (file_id, no, *[base[c] for c in RAW_COLUMNS])
+
+    # Made-up records: s1 unchanged, s2 changed, s3 removed, s4 added, s5 changed then only in a fallback export.
+    rows = [rec(1, 1, "s1"), rec(1, 2, "s2"), rec(1, 3, "s3"), rec(1, 4, "s5"),
+            rec(2, 1, "s1"), rec(2, 2, "s2", title=" New ", release_year="2021"), rec(2, 3, "s4"),
+            rec(2, 4, "s2", title="later copy"), rec(2, 5, "s5", director=None),
+            rec(3, 1, "s1", title="ignored")]
+    schema = "file_id bigint, record_no bigint, " + ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/title_rows.parquet")
+
+
+def test_snapshot_diff_of_two_exports(spark, tmp_path):
+    _two_exports(spark, str(tmp_path))
+    got = {r.show_id: (r.change, list(r.changed_columns)) for r in history.snapshot_diff(spark, str(tmp_path)).collect()}
+    assert got == {"s2": ("changed", ["title", "release_year"]), "s3": ("removed", []), "s4": ("added", []),
+                   "s5": ("removed", [])}
+
+
+def test_incremental_merge_of_two_exports(spark, tmp_path):
+    _two_exports(spark, str(tmp_path))
+    got = {r.show_id: (r.file_id, r.title) for r in history.export_incremental_merge(spark, str(tmp_path)).collect()}
+    assert got == {"s1": (2, "title-s1"), "s2": (2, "New"), "s3": (1, "title-s3"), "s4": (2, "title-s4"),
+                   "s5": (1, "title-s5")}
+    assert_same(history.export_incremental_merge(spark, str(tmp_path)), duck(str(tmp_path)),
+                catalogue.RAW_ZONE_CURATE_SQL)
