@@ -1,7 +1,7 @@
 """Graph algorithms on edge-list DataFrames, iterated on the driver with
 one distributed round per step (the usual Pregel-style loop).
 
-Lineage is cut with reliable ``checkpoint()`` every few rounds, so long
+Lineage is cut with reliable ``checkpoint()`` every round, so long
 iterations neither grow their plans nor depend on lost executors.
 """
 
@@ -21,7 +21,7 @@ def undirected(edges: DataFrame) -> DataFrame:
                                                    ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
     """Label every node of an undirected graph with the least node id of
     its component. Returns (node, component).
 
@@ -75,7 +75,7 @@ def bipartite_distances(links: DataFrame, source_value, max_rounds: int = 1000,
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rounds: int = 500,
-             checkpoint_every: int = 3) -> DataFrame:
+             check_every: int = 3) -> DataFrame:
     """PageRank of every node with an out-edge, over directed (src, dst)
     edges; a node's score is split equally over its out-edges and scores
     sum to 1.
@@ -101,8 +101,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
             contrib = nodes.join(contrib, "node", "left")
         new = contrib.select(
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
-        new = _cut(new, round_no, checkpoint_every)
-        if round_no % checkpoint_every == 0:
+        new = new.checkpoint()
+        if round_no % check_every == 0:
             moved = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
                 F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
             if moved is not None and moved < tol:
