@@ -50,3 +50,34 @@ def version_history(rows: DataFrame, key: str, content: list[str], file_cols: li
     return starts.select(key, (F.col("_offset") + F.col("_rn")).cast("int").alias("version"),
                          F.col(valid_from).alias("valid_from"), valid_to.alias("valid_to"),
                          *file_cols, position, *content)
+
+
+def append_versions(history: DataFrame, rows: DataFrame, key: str, content: list[str], file_cols: list[str],
+                    position: str, valid_from: str) -> DataFrame:
+    """Extend a history built by :func:`version_history` with rows of newer
+    files: new versions are appended and each title's open version is
+    closed where a newer one starts.
+
+    The open version of a key stands for the last record delivered before,
+    since a version's content is that of every record up to the next
+    change. It is put in front of the key's new rows (ordered before them,
+    keeping its own start), the segment is versioned, and numbers continue
+    from the old open version. Rows must come from files newer than every
+    file in ``history``; a late file needs a rebuild.
+    """
+    open_versions = history.where(F.col("valid_to").isNull())
+    touched = rows.select(key).distinct()
+    head = open_versions.join(touched, key).select(
+        key, *[F.col("valid_from").alias(file_cols[0])],
+        *[F.lit("").alias(c) if dict(rows.dtypes)[c] == "string" else F.col(c) for c in file_cols[1:]],
+        position, *content, F.col("version").alias("_base"))
+    fresh = rows.select(key, *file_cols, position, *content, F.lit(None).cast("int").alias("_base"))
+    redone = version_history(head.unionByName(fresh), key, content, file_cols, position, valid_from)
+    base = head.select(key, "_base")
+    renumbered = redone.join(base, key, "left").select(
+        key, (F.coalesce(F.col("_base") - 1, F.lit(0)) + F.col("version")).cast("int").alias("version"),
+        *[c for c in redone.columns if c not in (key, "version")])
+    replaced = open_versions.join(touched, key).select(key, F.col("version").alias("_v"))
+    kept = history.join(replaced, key, "left").where(
+        F.col("_v").isNull() | (F.col("version") != F.col("_v"))).drop("_v")
+    return kept.unionByName(renumbered.select(*history.columns))

@@ -28,9 +28,21 @@ def change_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
 CHANGE_FEED_DEDUP_SQL = "SELECT DISTINCT * FROM title_changes"
 
 
-def change_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalogue the whole feed produces from an empty start."""
-    return ch.live_titles(ch.winning_changes(_feed(spark, folder)))
+def change_feed_upsert(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Merge the whole feed into the catalogue table at ``table_root`` (a new,
+    empty one by default) by show_id: inserts and updates upsert, deletes
+    remove, replays and late arrivals cannot move a title backwards. The
+    table keeps deleted titles as tombstones; the live rows are returned."""
+    from reelhouse.session import run_folder
+    from reelhouse.streaming.state import VersionedState
+
+    table = VersionedState(spark, table_root or f"{run_folder(spark, 'change-upsert')}/catalogue")
+    versions = table.versions()
+    current = table.current()
+    events = _feed(spark, folder)
+    merged = ch.winning_changes(events) if current is None else ch.merge_changes(current, events)
+    table.commit((versions[-1] + 1) if versions else 0, merged)
+    return ch.live_titles(table.current())
 
 
 _PAYLOAD = ", ".join(sql.q(c) for c in CHANGE_PAYLOAD_COLUMNS)

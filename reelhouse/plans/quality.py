@@ -34,11 +34,25 @@ def drop_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
 DROP_INCOMPLETE_ROWS_SQL = f"SELECT file_id, record_no, {sql.RAW_LIST} FROM title_rows WHERE {sql.complete()}"
 
 
-def incomplete_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Records the cleaning filter drops, with the names of their NULL columns."""
-    rows = _rows(spark, folder)
-    return rows.where(~is_complete(rows, RAW_COLUMNS)).select(
-        "file_id", "record_no", "show_id", incomplete_columns(RAW_COLUMNS).alias("null_columns"))
+def split_complete(rows: DataFrame, columns=RAW_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """(complete rows, quarantined rows with their NULL column names)."""
+    complete = is_complete(rows, columns)
+    quarantined = rows.where(~complete).withColumn("null_columns", incomplete_columns(columns))
+    return rows.where(complete), quarantined
+
+
+def incomplete_row_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Set aside the records the cleaning filter drops, with the names of
+    their NULL columns: written to a quarantine folder apart from the clean
+    rows (under ``output``, a new run folder by default) and read back."""
+    from reelhouse.session import run_folder
+    from reelhouse.sinks.snapshot import write_parquet
+
+    base = output or run_folder(spark, "quarantine")
+    clean, quarantined = split_complete(_rows(spark, folder))
+    write_parquet(clean, f"{base}/clean")
+    write_parquet(quarantined, f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine").select("file_id", "record_no", "show_id", "null_columns")
 
 
 INCOMPLETE_ROW_QUARANTINE_SQL = (

@@ -50,3 +50,10 @@ def test_latency_quantiles_within_rank_tolerance(spark, sf01):
             exact_rank = max(1, -(-int(p * n * 1000) // 1000))
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - got[day][name]) < 1e-6]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_upsert_into_an_existing_table_is_idempotent(spark, odd, tmp_path):
+    root = str(tmp_path / "catalogue")
+    first = spark_rows(changes.change_feed_upsert(spark, odd, root))
+    again = spark_rows(changes.change_feed_upsert(spark, odd, root))
+    assert first == again

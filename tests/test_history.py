@@ -108,3 +108,42 @@ def test_incremental_merge_of_two_exports(spark, tmp_path):
                    "s5": (1, "title-s5")}
     assert_same(history.export_incremental_merge(spark, str(tmp_path)), duck(str(tmp_path)),
                 catalogue.RAW_ZONE_CURATE_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_appending_exports_one_by_one_equals_the_full_history(spark, request, which):
+    from reelhouse.operators.history import append_versions
+    from reelhouse.plans.catalogue import curate_records, has_show_id, with_files
+
+    folder = request.getfixturevalue(which)
+    files = spark.read.parquet(f"{folder}/export_files.parquet")
+    rows = with_files(spark.read.parquet(f"{folder}/title_rows.parquet"), files).where(has_show_id())
+    curated = curate_records(rows).dropDuplicates(["file_id", "record_no"])
+    content = [c for c in history.CATALOGUE_COLUMNS if c != "show_id"]
+    cols = ["modified_at", "path", "file_id"]
+    # Split the exports into two arrivals at the median landing time.
+    times = sorted(r.modified_at for r in curated.select("modified_at").distinct().collect())
+    cut = times[len(times) // 2] if len(times) > 1 else times[0]
+    first = curated.where(F.col("modified_at") < cut)
+    later = curated.where(F.col("modified_at") >= cut)
+    built = version_history(first, "show_id", content, cols, "record_no", "modified_at")
+    if first.limit(1).count() == 0:
+        built = version_history(later, "show_id", content, cols, "record_no", "modified_at")
+    else:
+        built = append_versions(built, later, "show_id", content, cols, "record_no", "modified_at")
+    full = version_history(curated, "show_id", content, cols, "record_no", "modified_at")
+    pick = ["show_id", "version", "valid_from", "valid_to", "file_id", "record_no", *content]
+    assert spark_rows(built.select(*pick)) == spark_rows(full.select(*pick))
+
+
+def test_append_closes_the_open_version(spark):
+    from reelhouse.operators.history import append_versions
+
+    old = spark.createDataFrame([("a", 1, 0, "x"), ("a", 1, 1, "y"), ("b", 1, 0, "z")],
+                                "k string, t int, pos int, v string")
+    new = spark.createDataFrame([("a", 2, 0, "y"), ("a", 2, 1, "w"), ("b", 2, 0, "z"), ("c", 2, 0, "q")],
+                                "k string, t int, pos int, v string")
+    h = append_versions(version_history(old, "k", ["v"], ["t"], "pos", "t"), new, "k", ["v"], ["t"], "pos", "t")
+    got = sorted((r.k, r.version, r.valid_from, r.valid_to, r.v) for r in h.collect())
+    assert got == [("a", 1, 1, 1, "x"), ("a", 2, 1, 2, "y"), ("a", 3, 2, None, "w"), ("b", 1, 1, None, "z"),
+                   ("c", 1, 2, None, "q")]
