@@ -272,3 +272,40 @@ def daily_refresh(spark: SparkSession, folder: str, table: str | None = None) ->
                    table or _table_name("catalogue"))
 
 
+
+
+def audit_load(snapshot: DataFrame, table: DataFrame) -> DataFrame:
+    """Compare a published table with the snapshot it was loaded from, one
+    row per table column: whether the snapshot has the column, rows and
+    NULLs on each side, and whether the two sides hold the same multiset of
+    rows (an order-free sum of row hashes, so one pass per side and no
+    shuffle of the rows themselves)."""
+    conformed = snapshot.select(*[F.col(f"`{c}`") if c in snapshot.columns else F.lit(None).alias(c)
+                                  for c in table.columns])
+    conformed = conformed.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in table.dtypes])
+
+    def profile(df: DataFrame):
+        aggs = [F.count("*").alias("rows"),
+                F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")).alias("digest")]
+        aggs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]
+        return df.agg(*aggs).first()
+
+    snap, tab = profile(conformed), profile(table)
+    same_rows = snap["rows"] == tab["rows"] and snap["digest"] == tab["digest"]
+    out = [(c, c in snapshot.columns, snap["rows"], tab["rows"], snap[f"n{i}"], tab[f"n{i}"],
+            bool(same_rows and snap[f"n{i}"] == tab[f"n{i}"]))
+           for i, c in enumerate(table.columns)]
+    spark = table.sparkSession
+    return spark.createDataFrame(out, "column_name string, in_snapshot boolean, snapshot_rows bigint, "
+                                      "table_rows bigint, snapshot_nulls bigint, table_nulls bigint, consistent boolean")
+
+
+def publish_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate and publish the latest export, then audit the table against
+    the processed snapshot it came from."""
+    base = run_folder(spark, "publish-audit")
+    processed = f"{base}/processed"
+    curate_latest_export(spark, folder, processed)
+    schema = declared_schema(read_table(spark, folder, "target_columns"))
+    table = publish(spark, processed, _table_name("catalogue"), schema, f"{base}/table")
+    return audit_load(parquet_folder(spark, processed), table)

@@ -151,3 +151,14 @@ def test_curate_plan_has_one_shuffle_and_no_python(spark, sf01):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "PushedFilters: [IsNotNull(show_id)" in plan
+
+
+def test_publish_audit_is_consistent(spark, sf01):
+    rows = ingest.publish_audit(spark, sf01).collect()
+    assert len(rows) == 11 and all(r.consistent for r in rows)
+
+
+def test_audit_detects_a_changed_row(spark):
+    snap = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
+    table = spark.createDataFrame([("a", 1), ("b", 3)], "k string, v bigint")
+    assert not any(r.consistent for r in ingest.audit_load(snap, table).collect())
