@@ -199,6 +199,11 @@ def description_word_index(spark: SparkSession, folder: str) -> DataFrame:
     return per.groupBy("word", "show_id").agg(F.count("*").cast("int").alias("occurrences"))
 
 
+DESCRIPTION_WORD_INDEX_SQL = f"""WITH {CAT}, w AS (
+  SELECT show_id, lower(unnest(regexp_extract_all(description, '[\\p{{L}}\\p{{N}}]+'))) AS word FROM cat)
+SELECT word, show_id, CAST(count(*) AS INTEGER) AS occurrences FROM w GROUP BY 1, 2"""
+
+
 def episode_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Series whose id repeats within one export: files, records, distinct
     descriptions and the greatest season count."""

@@ -18,6 +18,7 @@ CASES = [
     (analytics.additions_by_month, analytics.ADDITIONS_BY_MONTH_SQL),
     (analytics.catalogue_rollup, analytics.CATALOGUE_ROLLUP_SQL),
     (analytics.episode_feed_summary, analytics.EPISODE_FEED_SUMMARY_SQL),
+    (analytics.description_word_index, analytics.DESCRIPTION_WORD_INDEX_SQL),
 ]
 
 
