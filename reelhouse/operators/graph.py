@@ -75,13 +75,16 @@ def bipartite_distances(links: DataFrame, source_value, max_rounds: int = 1000,
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rounds: int = 500,
-             check_every: int = 3) -> DataFrame:
+             check_every: int = 3, components: DataFrame | None = None) -> DataFrame:
     """PageRank of every node with an out-edge, over directed (src, dst)
     edges; a node's score is split equally over its out-edges and scores
     sum to 1.
 
     Iteration starts from scores proportional to out-degree, the exact
-    answer without damping on a graph whose edges go both ways, and stops
+    answer without damping on a graph whose edges go both ways. With
+    ``components`` (node, component) each component starts with its exact
+    final share, its node count over N, which otherwise converges only at
+    the damping rate. Iteration stops
     once no score moves by more than ``tol`` of its value in a round; the
     distance to the fixed point is then at most damping / (1 - damping)
     times that move, inside 1e-3 relative for the default.
@@ -93,7 +96,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
     nodes = degree.select(F.col("src").alias("node"))
     into_all = edges.select("dst").distinct().count() == n
     weighted = edges.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
-    ranks = degree.select(F.col("src").alias("node"), (F.col("deg") / F.lit(float(total_edges))).alias("rank"))
+    if components is None:
+        ranks = degree.select(F.col("src").alias("node"), (F.col("deg") / F.lit(float(total_edges))).alias("rank"))
+    else:
+        placed = degree.join(components.withColumnRenamed("node", "src"), "src")
+        shares = placed.groupBy("component").agg(F.count("*").alias("n_c"), F.sum("deg").alias("e_c"))
+        ranks = placed.join(shares, "component").select(
+            F.col("src").alias("node"),
+            (F.col("n_c") / F.lit(float(n)) * F.col("deg") / F.col("e_c")).alias("rank")).checkpoint()
     for round_no in range(1, max_rounds + 1):
         contrib = weighted.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))

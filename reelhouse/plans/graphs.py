@@ -83,6 +83,10 @@ def co_credit_links(cat: DataFrame) -> DataFrame:
 
 
 def collaboration_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """PageRank (damping 0.85) of people over the co-credit links."""
-    ranks = pagerank(co_credit_links(current_catalogue(spark, folder)))
+    """PageRank (damping 0.85) of people over the co-credit links. The
+    collaboration components, found cheaply on the person-title graph, give
+    each network its exact share of the score up front."""
+    cat = current_catalogue(spark, folder).checkpoint()
+    people = collaboration_components(credits(cat)).select(F.col("person").alias("node"), "component")
+    ranks = pagerank(co_credit_links(cat), components=people)
     return ranks.select(F.col("node").alias("person"), F.col("rank").alias("score"))
