@@ -51,24 +51,29 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (archive expansion, landing,
     heavy-hitter summaries) refer to functions of this package. The package
-    is zipped on the driver and distributed with ``addPyFile``, so it works
-    whether or not executors have it installed.
+    is zipped on the driver into the shared working folder and distributed
+    with ``addPyFile``, so it works whether or not executors have it
+    installed.
     """
+    import io
     import os
     import zipfile
 
     import reelhouse
+    from reelhouse.sinks import files
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(reelhouse.__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="reelhouse-pkg-"), "reelhouse.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, names in os.walk(package):
             for name in names:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     z.write(path, os.path.relpath(path, os.path.dirname(package)))
-    sc.addPyFile(archive)
+    target = f"{run_folder(spark, 'package')}/reelhouse.zip"
+    files.write_bytes(spark, target, buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
