@@ -69,7 +69,7 @@ def ingest(spark: SparkSession, archives: DataFrame, raw_root: str) -> DataFrame
     if not files.exists(spark, done):
         landed = arc.land_csv_members(chosen, raw_root, strict=True).drop("archive_id")
         landed.write.mode("overwrite").parquet(done)
-    return spark.read.parquet(done)
+    return spark.read.parquet(done).withColumn("archive_id", F.lit(chosen_id).cast("bigint"))
 
 
 def archive_ingest(spark: SparkSession, folder: str, raw_root: str | None = None) -> DataFrame:
@@ -246,21 +246,30 @@ def read_landed_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def refresh(spark: SparkSession, archives: DataFrame, schema, zones: str, table: str) -> DataFrame:
     """Ingest, curate and publish the newest archive; returns one row of stage
-    counts. The landed file's header decides its columns: a row is complete
+    counts. A finished stage leaves its output (and, for curation, its
+    counts) behind, so a rerun after a failure resumes at the failed stage.
+    The landed file's header decides its columns: a row is complete
     when every column the header names has a value, and a declared column
     the file lacks is published as NULL. Each stage writes a complete output before the next starts and
     reruns are idempotent, so a restart resumes without duplicating rows and
     readers keep the previous snapshot until the new one is complete."""
-    manifest = ingest(spark, archives, f"{zones}/raw")
-    landed = [r["landed_path"] for r in manifest.select("landed_path").collect()]
-    raw = read_landed_csv(spark, landed)
-    header_has_id = "show_id" in raw.columns
-    present = [c for c in raw.columns]
-    ordered = raw.withColumn("record_no", F.monotonically_increasing_id())
-    for c in RAW_COLUMNS:
-        if c not in ordered.columns:
-            ordered = ordered.withColumn(c, F.lit(None).cast("string"))
-    counts = _stage_counts(ordered, header_has_id, f"{zones}/processed", required=present)
+    import json
+
+    manifest = ingest(spark, archives, f"{zones}/raw").collect()
+    archive_id = manifest[0]["archive_id"]
+    curated_marker = f"{zones}/_stages/curated-{archive_id}.json"
+    if files.exists(spark, curated_marker) and files.exists(spark, f"{zones}/processed"):
+        counts = json.loads(files.read_text(spark, curated_marker))
+    else:
+        raw = read_landed_csv(spark, [r["landed_path"] for r in manifest])
+        header_has_id = "show_id" in raw.columns
+        present = list(raw.columns)
+        ordered = raw.withColumn("record_no", F.monotonically_increasing_id())
+        for c in RAW_COLUMNS:
+            if c not in ordered.columns:
+                ordered = ordered.withColumn(c, F.lit(None).cast("string"))
+        counts = _stage_counts(ordered, header_has_id, f"{zones}/processed", required=present)
+        files.write_bytes(spark, curated_marker, json.dumps(counts).encode())
     publish(spark, f"{zones}/processed", table, schema, f"{zones}/table")
     return spark.createDataFrame([counts], "rows_read bigint, rows_clean bigint, rows_deduped bigint, duplicates_removed bigint")
 

@@ -42,3 +42,8 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.write(bytearray(data))
     finally:
         out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of one small file."""
+    return spark.read.text(path, wholetext=True).first()[0]

@@ -162,3 +162,18 @@ def test_audit_detects_a_changed_row(spark):
     snap = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
     table = spark.createDataFrame([("a", 1), ("b", 3)], "k string, v bigint")
     assert not any(r.consistent for r in ingest.audit_load(snap, table).collect())
+
+
+def test_refresh_rerun_resumes_without_duplicating(spark, sf01, tmp_path):
+    from reelhouse.operators.clean import declared_schema
+
+    archives = spark.read.parquet(f"{sf01}/export_archives.parquet")
+    schema = declared_schema(spark.read.parquet(f"{sf01}/target_columns.parquet"))
+    zones = str(tmp_path / "zones")
+    first = ingest.refresh(spark, archives, schema, zones, "rh_refresh_table").first()
+    snapshot_files = sorted(os.listdir(f"{zones}/processed"))
+    second = ingest.refresh(spark, archives, schema, zones, "rh_refresh_table").first()
+    assert first == second
+    assert sorted(os.listdir(f"{zones}/processed")) == snapshot_files
+    assert spark.table("rh_refresh_table").count() == first.rows_deduped
+    assert first.rows_read >= first.rows_clean >= first.rows_deduped
