@@ -49,7 +49,8 @@ def _fit_text_model(training: DataFrame, text_col: str, label_col: str, features
                     grid: tuple[float, ...] = (0.01, 0.3, 10.0)) -> TextModel:
     """Index labels, featurise the text, and pick the regularisation of the
     logistic regression on a held-out fifth of the training rows by log
-    loss, so weak or absent signal falls back to the label frequencies."""
+    loss, so weak or absent signal falls back to the label frequencies. The
+    winning candidate, fitted on the other four fifths, is the model."""
     spark = training.sparkSession
     folder = run_folder(spark, "text-model")
     indexer = StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="skip").fit(training)
@@ -61,12 +62,13 @@ def _fit_text_model(training: DataFrame, text_col: str, label_col: str, features
     data = featurize.transform(indexer.transform(training)).select("features", "label").checkpoint()
     fit_part, held_out = data.randomSplit([0.8, 0.2], seed=17)
     loss = MulticlassClassificationEvaluator(metricName="logLoss")
-    scores = []
+    best = None
     for i, reg in enumerate(grid):
-        candidate = _persisted(LogisticRegression(maxIter=20, regParam=reg).fit(fit_part), f"{folder}/candidate-{i}")
-        scores.append((loss.evaluate(candidate.transform(held_out)), reg))
-    best_reg = min(scores)[1]
-    final = _persisted(LogisticRegression(maxIter=20, regParam=best_reg).fit(data), f"{folder}/model")
+        candidate = _persisted(LogisticRegression(maxIter=25, regParam=reg).fit(fit_part), f"{folder}/candidate-{i}")
+        score = loss.evaluate(candidate.transform(held_out))
+        if best is None or score < best[0]:
+            best = (score, candidate)
+    final = best[1]
     return TextModel(list(indexer.labels), PipelineModel(stages=[featurize, final]))
 
 
