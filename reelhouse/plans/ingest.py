@@ -20,6 +20,7 @@ from reelhouse.session import run_folder
 from reelhouse.sinks import files
 from reelhouse.sinks.snapshot import compact, load_table, write_parquet
 from reelhouse.sources import archives as arc
+from reelhouse.sources.csv import read_csv
 from reelhouse.sources.parquet import read_parquet, read_table
 
 
@@ -239,9 +240,7 @@ def catalogue_table_replace(spark: SparkSession, folder: str, table: str | None
 def read_landed_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The landed CSV as the daily job reads it: header row, comma, double
     quotes doubled inside, one record per line, every field as text."""
-    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", False).option("inferSchema", False).option("mode", "PERMISSIVE")
-            .csv(paths))
+    return read_csv(spark, paths)
 
 
 def refresh(spark: SparkSession, archives: DataFrame, schema, zones: str, table: str) -> DataFrame:

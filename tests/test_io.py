@@ -177,3 +177,38 @@ def test_refresh_rerun_resumes_without_duplicating(spark, sf01, tmp_path):
     assert sorted(os.listdir(f"{zones}/processed")) == snapshot_files
     assert spark.table("rh_refresh_table").count() == first.rows_deduped
     assert first.rows_read >= first.rows_clean >= first.rows_deduped
+
+
+def test_read_csv_and_schema_inference(spark, tmp_path):
+    from reelhouse.sources.csv import infer_csv_schema, read_csv
+
+    (tmp_path / "a.csv").write_bytes(b'id,year,note\n1,2010,"x, ""y"""\n2,unknown," pad "\n')
+    rows = read_csv(spark, str(tmp_path / "a.csv")).collect()
+    assert rows[0]["note"] == 'x, "y"' and rows[1]["note"] == " pad " and rows[1]["year"] == "unknown"
+    types = {f.name: f.dataType.simpleString() for f in infer_csv_schema(spark, str(tmp_path / "a.csv")).fields}
+    assert types["id"] == "int" and types["year"] == "string"
+    (tmp_path / "m.csv").write_bytes(b'id,note\n1,"two\nlines"\n')
+    assert read_csv(spark, str(tmp_path / "m.csv"), multiline=True).count() == 1
+    assert read_csv(spark, str(tmp_path / "m.csv")).count() == 2
+
+
+def test_latest_files(spark, tmp_path):
+    from reelhouse.sources.files import latest_files
+
+    for name, stamp in (("a.zip", 100), ("b.zip", 300), ("c.zip", 300), ("d.csv", 900)):
+        (tmp_path / name).write_bytes(b"x")
+        os.utime(tmp_path / name, (stamp, stamp))
+    got = [r.path.rsplit("/", 1)[1] for r in latest_files(spark, str(tmp_path), "*.zip", 2).collect()]
+    assert got == ["c.zip", "b.zip"]
+    with pytest.raises(Exception):
+        latest_files(spark, str(tmp_path), "*.tar").collect()
+
+
+def test_stage_counts_in_one_job(spark):
+    from reelhouse.operators.audit import stage_counts
+
+    raw = spark.range(10)
+    clean = raw.where("id < 7")
+    deduped = clean.select((F.col("id") % 3).alias("id")).distinct()
+    r = stage_counts(raw, clean, deduped).first()
+    assert (r.rows_read, r.rows_clean, r.rows_deduped, r.duplicates_removed) == (10, 7, 3, 4)
