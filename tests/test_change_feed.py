@@ -2,7 +2,6 @@
 order-free and idempotent."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelhouse.operators import changes as ch
 from reelhouse.plans import changes
