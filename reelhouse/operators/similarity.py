@@ -27,19 +27,32 @@ def similar_pairs(items: DataFrame, id_col: str, set_col: str, threshold: float,
                   bands: int = 10, rows: int = 5) -> DataFrame:
     """Pairs (a, b) with a < b whose sets have exact Jaccard similarity at
     least ``threshold``, found through banded MinHash. Returns
-    (<id>_a, <id>_b, similarity)."""
-    sig = items.where(F.size(set_col) > 0).select(
-        id_col, set_col, minhash_signature(F.col(set_col), bands * rows).alias("sig")).checkpoint()
-    banded = sig.select(id_col, F.posexplode(F.transform(
+    (<id>_a, <id>_b, similarity).
+
+    Items with identical sets are first collapsed to one representative
+    (the least id), so a set shared by many items is hashed and banded once
+    and its members are paired once, not once per band.
+    """
+    sets = items.where(F.size(set_col) > 0).select(
+        id_col, F.array_sort(F.array_distinct(set_col)).alias("_set"))
+    reps = sets.groupBy("_set").agg(F.min(id_col).alias("_rep"))
+    members = sets.join(reps, "_set").select(F.col(id_col).alias("_id"), "_rep").checkpoint()
+    sig = reps.select("_rep", "_set", minhash_signature(F.col("_set"), bands * rows).alias("sig")).checkpoint()
+    banded = sig.select("_rep", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
     ).alias("band", "bucket"))
     a, b = banded.alias("a"), banded.alias("b")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col(f"a.{id_col}") < F.col(f"b.{id_col}")).select(
-        F.col(f"a.{id_col}").alias("x"), F.col(f"b.{id_col}").alias("y")).distinct()
-    sets = sig.select(id_col, set_col)
-    joined = (candidates.join(sets.select(F.col(id_col).alias("x"), F.col(set_col).alias("sx")), "x")
-              .join(sets.select(F.col(id_col).alias("y"), F.col(set_col).alias("sy")), "y"))
+    candidates = a.join(b, ["band", "bucket"]).where(F.col("a._rep") < F.col("b._rep")).select(
+        F.col("a._rep").alias("x"), F.col("b._rep").alias("y")).distinct()
+    joined = (candidates.join(sig.select(F.col("_rep").alias("x"), F.col("_set").alias("sx")), "x")
+              .join(sig.select(F.col("_rep").alias("y"), F.col("_set").alias("sy")), "y"))
     similarity = F.size(F.array_intersect("sx", "sy")) / F.size(F.array_union("sx", "sy"))
-    out = joined.select("x", "y", similarity.cast("double").alias("similarity"))
-    return out.where(F.col("similarity") >= threshold).select(
-        F.col("x").alias(f"{id_col}_a"), F.col("y").alias(f"{id_col}_b"), "similarity")
+    rep_pairs = joined.select("x", "y", similarity.cast("double").alias("similarity")).where(
+        F.col("similarity") >= threshold)
+    ma, mb = members.alias("ma"), members.alias("mb")
+    across = (rep_pairs.join(ma, F.col("x") == F.col("ma._rep")).join(mb, F.col("y") == F.col("mb._rep"))
+              .select(F.least("ma._id", "mb._id").alias("a"), F.greatest("ma._id", "mb._id").alias("b"), "similarity"))
+    within = ma.join(mb, F.col("ma._rep") == F.col("mb._rep")).where(F.col("ma._id") < F.col("mb._id")).select(
+        F.col("ma._id").alias("a"), F.col("mb._id").alias("b"), F.lit(1.0).alias("similarity"))
+    return across.unionByName(within).select(
+        F.col("a").alias(f"{id_col}_a"), F.col("b").alias(f"{id_col}_b"), "similarity")

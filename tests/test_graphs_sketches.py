@@ -208,3 +208,22 @@ def test_near_duplicates_against_all_pairs(spark, odd):
     assert all(k in exact and abs(v - exact[k]) <= 0.1 for k, v in got.items())
     strong = [k for k, v in exact.items() if v >= 0.8]
     assert sum(k in got for k in strong) >= 0.95 * len(strong)
+
+
+def test_similar_pairs_with_many_identical_sets(spark):
+    from reelhouse.operators.similarity import similar_pairs
+
+    # Made-up shingle sets: six items share one set, two are near copies, one is unrelated.
+    same = ["a b c", "b c d", "c d e", "d e f"]
+    rows = [(f"i{k}", same) for k in range(6)] + [("n1", same + ["x y z"]), ("n2", same + ["q r s"]),
+                                                 ("u", ["m n o", "n o p"])]
+    got = {(r.id_a, r.id_b): r.similarity for r in similar_pairs(
+        spark.createDataFrame(rows, "id string, s array<string>"), "id", "s", 0.5).collect()}
+    sets = dict(rows)
+    want = {}
+    for x, y in itertools.combinations(sorted(sets), 2):
+        j = len(set(sets[x]) & set(sets[y])) / len(set(sets[x]) | set(sets[y]))
+        if j >= 0.5:
+            want[(x, y)] = j
+    assert set(got) <= set(want) and all(abs(got[k] - want[k]) < 1e-9 for k in got)
+    assert {k for k, v in want.items() if v >= 0.8} <= set(got)
