@@ -212,3 +212,19 @@ def test_stage_counts_in_one_job(spark):
     deduped = clean.select((F.col("id") % 3).alias("id")).distinct()
     r = stage_counts(raw, clean, deduped).first()
     assert (r.rows_read, r.rows_clean, r.rows_deduped, r.duplicates_removed) == (10, 7, 3, 4)
+
+
+def test_refresh_of_an_export_without_identifier(spark, sf01, tmp_path):
+    from reelhouse.operators.clean import declared_schema
+
+    # Made-up export whose header has no show_id column.
+    header = b"type,title,director,cast,country,date_added,release_year,rating,duration,listed_in,description\n"
+    body = (b'Movie,Same,D,C,K,"May 1, 2020",2020,PG,90 min,Dramas,x\n'
+            b'Movie, same ,D,C,K,"May 1, 2020",2020,PG,90 min,Dramas,y\n'
+            b'Movie,Other,D,C,K,"May 1, 2020",unknown,,90 min,Dramas,z\n')
+    a = _archives(spark, [(1, "/l/a.zip", T0, _zip({"titles.csv": header + body}))])
+    schema = declared_schema(spark.read.parquet(f"{sf01}/target_columns.parquet"))
+    counts = ingest.refresh(spark, a, schema, str(tmp_path / "zones"), "rh_fallback_table").first()
+    assert (counts.rows_read, counts.rows_clean, counts.rows_deduped) == (3, 2, 1)
+    table = spark.table("rh_fallback_table").collect()
+    assert len(table) == 1 and table[0].show_id is None and table[0].title == "Same"
