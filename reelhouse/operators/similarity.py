@@ -34,7 +34,7 @@ def similar_pairs(items: DataFrame, id_col: str, set_col: str, threshold: float,
     and its members are paired once, not once per band.
     """
     sets = items.where(F.size(set_col) > 0).select(
-        id_col, F.array_sort(F.array_distinct(set_col)).alias("_set"))
+        id_col, F.array_sort(F.array_distinct(set_col)).alias("_set")).checkpoint()
     reps = sets.groupBy("_set").agg(F.min(id_col).alias("_rep"))
     members = sets.join(reps, "_set").select(F.col(id_col).alias("_id"), "_rep").checkpoint()
     sig = reps.select("_rep", "_set", minhash_signature(F.col("_set"), bands * rows).alias("sig")).checkpoint()
