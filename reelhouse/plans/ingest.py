@@ -317,3 +317,25 @@ def publish_audit(spark: SparkSession, folder: str) -> DataFrame:
     schema = declared_schema(read_table(spark, folder, "target_columns"))
     table = publish(spark, processed, _table_name("catalogue"), schema, f"{base}/table")
     return audit_load(parquet_folder(spark, processed), table)
+
+
+def _latest_export_sql(year: str) -> str:
+    from reelhouse.plans import sql
+
+    key = sql.has_id("header")
+    return f"""WITH f AS (SELECT file_id, header FROM export_files ORDER BY modified_at DESC, path DESC LIMIT 1),
+r AS (SELECT t.*, f.header FROM title_rows t JOIN f USING (file_id) WHERE {sql.complete('t.')})
+SELECT show_id, type, trim(title, ' ') AS title, director, "cast", country, date_added,
+       {year.format(sql.lenient('release_year'))} AS release_year, duration, listed_in, description
+FROM r QUALIFY row_number() OVER (PARTITION BY CASE WHEN {key} THEN show_id END,
+    CASE WHEN NOT {key} THEN lower(trim(title, ' ')) END,
+    CASE WHEN NOT {key} THEN {sql.lenient('release_year')} END, CASE WHEN NOT {key} THEN type END
+  ORDER BY record_no) = 1"""
+
+
+LATEST_ARCHIVE_SELECT_SQL = """SELECT archive_id, path, modified_at FROM export_archives
+WHERE lower(path) LIKE '%.zip' ORDER BY modified_at DESC, path DESC LIMIT 1"""
+SNAPSHOT_OVERWRITE_SQL = """SELECT file_id, record_no, show_id, title, release_year, description FROM title_rows
+WHERE file_id = (SELECT file_id FROM export_files ORDER BY modified_at DESC, path DESC LIMIT 1)"""
+SNAPSHOT_CURATE_SQL = _latest_export_sql("{}")
+SNAPSHOT_PUBLISH_SQL = _latest_export_sql("CAST({} AS BIGINT)")

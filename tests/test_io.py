@@ -228,3 +228,18 @@ def test_refresh_of_an_export_without_identifier(spark, sf01, tmp_path):
     assert (counts.rows_read, counts.rows_clean, counts.rows_deduped) == (3, 2, 1)
     table = spark.table("rh_fallback_table").collect()
     assert len(table) == 1 and table[0].show_id is None and table[0].title == "Same"
+
+
+@pytest.mark.parametrize("plan,query", [
+    (ingest.latest_archive_select, ingest.LATEST_ARCHIVE_SELECT_SQL),
+    (ingest.snapshot_overwrite, ingest.SNAPSHOT_OVERWRITE_SQL),
+    (ingest.snapshot_curate, ingest.SNAPSHOT_CURATE_SQL),
+    (ingest.snapshot_publish, ingest.SNAPSHOT_PUBLISH_SQL),
+    (ingest.catalogue_table_replace, ingest.SNAPSHOT_PUBLISH_SQL),
+], ids=["latest_archive_select", "snapshot_overwrite", "snapshot_curate", "snapshot_publish", "table_replace"])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_snapshot_jobs_match_sql(spark, request, which, plan, query):
+    from tests.conftest import assert_same, duck
+
+    folder = request.getfixturevalue(which)
+    assert_same(plan(spark, folder), duck(folder), query)
