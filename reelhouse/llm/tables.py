@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows;
-    otherwise unchanged, so that Spark joins it by a shuffle. The rows are
-    counted first: pass a written or checkpointed table."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_cells: int, cells: Column | None = None) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_cells`` rows, or
+    values where ``cells`` counts those of a row; otherwise unchanged, so that
+    Spark joins it by a shuffle. ``df`` is counted first: pass a written or
+    checkpointed table."""
+    total = df.agg(F.count("*") if cells is None else F.sum(cells)).first()[0] or 0
+    return F.broadcast(df) if total <= max_cells else df
 
 
 def fresh_name(df: DataFrame, name: str) -> str:
