@@ -101,7 +101,7 @@ class Words:
         past their text must be ignored by the caller."""
         hashes = self.hashes if hashes is None else hashes
         out = np.zeros(len(hashes), np.uint64)
-        for k in range(length):
+        for k in range(min(length, len(hashes))):
             out[:len(hashes) - k] = out[:len(hashes) - k] * _STEP + hashes[k:]
         return mix(out)
 
