@@ -13,8 +13,8 @@ one such subset is untouched, so linked sets share a signature.
 **Hubs.** Sets that share a signature are not compared pair by pair, which
 would grow with the square of a group of near copies. Each is compared with
 one hub, the member that shares most signatures. If x does not link with hub
-h, a member y can only link with x if both hold a shingle that h lacks, or if
-y is much smaller than x and h (see ``_remaining_pairs``); only such pairs are
+h, a member y can only link with x if both hold enough shingles that h lacks,
+or if y is smaller than h (see ``_remaining_pairs``); only such pairs are
 compared as well. Equal sets count as one throughout.
 """
 
@@ -154,24 +154,28 @@ def _remaining_pairs(compared: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of one hub's members that may link although at least one
     of them, x, does not link with the hub h.
 
-    If all that x and y share lies in h, they share at most what x shares with
-    h, ``s``. Then they can reach the threshold only if |y| is at most
-    s + s / threshold - |x|, which is below |h|, as x would link with h
-    otherwise. All other pairs that link share an element outside h.
+    To link, x and y need a number of common elements that follows from their
+    sizes. Those inside h are at most the fewer that either shares with h, so
+    the missing ones must lie outside h, where near copies rarely agree: the
+    elements outside are joined and counted. Only if x shares so much with h
+    that none need be missing, which takes a y smaller than h, is the pair
+    compared without a common element outside.
     """
-    members = compared.select(F.col("a").alias("hub"), F.col("b").alias("x"), "linked", "only_b", "shared", "n_b")
-    outside = members.select("hub", "x", "linked", F.explode("only_b").alias("element"))
-    apart = outside.where("NOT linked").join(
-        outside.select("hub", "element", F.col("x").alias("y"), F.col("linked").alias("y_linked")), ["hub", "element"])
-    room = F.col("shared") + F.col("shared") * 100 / F.lit(percent) - F.col("n_b")
-    large = members.where("NOT linked").select("hub", "x", "n_b", room.alias("room")).where(
-        F.col("room") * 100 >= F.col("n_b") * percent)
-    small = members.select("hub", F.col("x").alias("y"), F.col("n_b").alias("n_y"), F.col("linked").alias("y_linked"),
-                           F.col("shared").alias("y_shared"))
-    inside = large.join(small, "hub").where(
-        (F.col("n_y") <= F.col("room"))
-        & (100 * F.col("y_shared") >= percent * (F.col("n_b") + F.col("n_y") - F.col("y_shared"))))
-    return apart.select("x", "y").unionByName(inside.select("x", "y")).where("x != y").select(
+    members = compared.select(F.col("a").alias("hub"), F.col("b").alias("x"), "linked", F.col("shared").alias("s_x"),
+                              F.col("n_b").alias("n_x"), "only_b")
+    others = members.toDF("hub", "y", "y_linked", "s_y", "n_y", "only_b")
+    # Inside h, x and y share at most the smaller s; outside, the fewer elements.
+    within, beyond = F.least("s_x", "s_y"), F.least(F.col("n_x") - F.col("s_x"), F.col("n_y") - F.col("s_y"))
+    needed = percent * (F.col("n_x") + F.col("n_y")) / F.lit(100 + percent)
+    apart = members.where("NOT linked").withColumn("element", F.explode("only_b")).drop("only_b").alias("m").join(
+        others.withColumn("element", F.explode("only_b")).drop("only_b").alias("o"),
+        (F.col("m.hub") == F.col("o.hub")) & (F.col("m.element") == F.col("o.element")) & (F.col("x") != F.col("y"))
+        & (within + beyond >= needed))
+    apart = apart.groupBy("x", "y", "m.hub").agg(F.count("*").alias("common"), F.first(needed - within).alias("missing")).where(
+        "common >= missing")
+    large = members.where("NOT linked").drop("only_b").where(100 * F.col("s_x") >= percent * F.col("n_x"))
+    inside = large.join(others.drop("only_b"), "hub").where((F.col("x") != F.col("y")) & (within >= needed))
+    return apart.select("x", "y").unionByName(inside.select("x", "y")).select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
