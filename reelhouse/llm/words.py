@@ -47,7 +47,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SpanHash:
-    """Hashes of any spans of a byte array, each in constant time."""
+    """Hashes of any spans of an array of bytes or 64-bit values, each in
+    constant time."""
 
     def __init__(self, raw: np.ndarray):
         size = 1 << max(12, int(len(raw) + 1).bit_length())
