@@ -37,24 +37,24 @@ def match_key(c) -> Column:
     return F.lower(trim_spaces(c))
 
 
-def lenient_int(c) -> Column:
+def lenient_int(c, to: str = "int") -> Column:
     """Integer value of text the way a non-ANSI cast reads it.
 
     Surrounding white space is ignored. Text made of an optional sign,
     digits and an optional '.' fraction gives its integer part, truncated
     toward zero ('2010.7' is 2010, '.5' is 0, '-3.9' is -3). Anything else,
-    and values outside the INT range, give NULL.
+    and values outside the range of ``to``, give NULL.
     """
     text = strip_ws(c)
     sign_and_digits = F.regexp_extract(text, r"^([+-]?)(\d*)", 0)
     digits = F.regexp_extract(text, r"^[+-]?(\d*)", 1)
     whole = F.when(digits == "", F.concat(sign_and_digits, F.lit("0"))).otherwise(sign_and_digits)
-    return F.when(text.rlike(_NUMBER_SHAPE), whole.try_cast("int"))
+    return F.when(text.rlike(_NUMBER_SHAPE), whole.try_cast(to))
 
 
 def blank(c) -> Column:
     """True when the value is present but empty or only U+0020 spaces."""
-    return _col(c).isNotNull() & _col(c).rlike("^ *$")
+    return _col(c).isNotNull() & (F.trim(_col(c)) == "")
 
 
 def split_list(c, drop: tuple[str, ...] = ()) -> Column:

@@ -63,11 +63,6 @@ def normalize(
     return df.withColumns(exprs) if exprs else df
 
 
-def drop_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Drop columns by name; absent names are ignored."""
-    return df.drop(*names)
-
-
 _DECLARED_TYPES = {
     "STRING": T.StringType(),
     "INTEGER": T.LongType(),
@@ -114,13 +109,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             continue
         c = F.col(f"`{name}`")
         if types[name] == "string" and isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType)):
-            c = lenient_int(c).cast(field.dataType)
+            c = lenient_int(c, field.dataType.simpleString())
         elif types[name] != field.dataType.simpleString():
             c = c.try_cast(field.dataType)
         exprs.append(c.alias(name))
     return df.select(*exprs)
-
-
-def missing_columns(df: DataFrame, schema: T.StructType) -> list[str]:
-    """Declared columns that ``df`` lacks and that ``conform`` fills with NULL."""
-    return [f.name for f in schema.fields if f.name not in df.columns]

@@ -7,6 +7,8 @@ iterations neither grow their plans nor depend on lost executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def undirected(edges: DataFrame) -> DataFrame:
                                                    ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """Label every node of an undirected graph with the least node id of
     its component. Returns (node, component).
 
@@ -33,7 +35,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
     both = undirected(edges).checkpoint()
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
         step = labels.join(offered, "node", "left").select(
@@ -47,11 +49,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def bipartite_distances(links: DataFrame, source_value, max_rounds: int = 1000,
-                        checkpoint_every: int = 2) -> DataFrame:
+def bipartite_distances(links: DataFrame, source_value, checkpoint_every: int = 2) -> DataFrame:
     """Breadth-first hop counts from ``source_value`` in the graph where two
     ``member`` values are linked when they share a ``group`` value; links
     are given as (group, member) rows. Returns (member, hops) for every
@@ -62,7 +62,7 @@ def bipartite_distances(links: DataFrame, source_value, max_rounds: int = 1000,
         "member", F.lit(0).alias("hops")).checkpoint()
     frontier = visited
     used_groups = links.limit(0).select("group")
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         groups = links.join(frontier.select("member"), "member").select("group").distinct().join(
             used_groups, "group", "left_anti")
         reached = links.join(groups, "group").select("member").distinct().join(visited, "member", "left_anti")
@@ -71,10 +71,9 @@ def bipartite_distances(links: DataFrame, source_value, max_rounds: int = 1000,
             return visited
         used_groups = _cut(used_groups.unionByName(groups), hop, checkpoint_every)
         visited = _cut(visited.unionByName(frontier), hop, checkpoint_every)
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rounds: int = 500,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
              check_every: int = 3, components: DataFrame | None = None) -> DataFrame:
     """PageRank of every node with an out-edge, over directed (src, dst)
     edges; a node's score is split equally over its out-edges and scores
@@ -104,7 +103,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
         ranks = placed.join(shares, "component").select(
             F.col("src").alias("node"),
             (F.col("n_c") / F.lit(float(n)) * F.col("deg") / F.col("e_c")).alias("rank")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         contrib = weighted.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         if not into_all:

@@ -3,6 +3,8 @@ stage, and the reports over the delivered archives."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,7 @@ def ingest(spark: SparkSession, archives: DataFrame, raw_root: str) -> DataFrame
     chosen = _choose_newest(spark, archives)
     chosen_id = chosen.select("archive_id").first()["archive_id"]
     done = f"{manifest_path}/archive_id={chosen_id}"
-    if not files.exists(spark, done):
+    if not files.exists(spark, f"{done}/_SUCCESS"):
         landed = arc.land_csv_members(chosen, raw_root, strict=True).drop("archive_id")
         landed.write.mode("overwrite").parquet(done)
     return spark.read.parquet(done).withColumn("archive_id", F.lit(chosen_id).cast("bigint"))
@@ -260,9 +262,13 @@ def refresh(spark: SparkSession, archives: DataFrame, schema, zones: str, table:
     if files.exists(spark, curated_marker) and files.exists(spark, f"{zones}/processed"):
         counts = json.loads(files.read_text(spark, curated_marker))
     else:
-        raw = read_landed_csv(spark, [r["landed_path"] for r in manifest])
-        header_has_id = "show_id" in raw.columns
-        present = list(raw.columns)
+        parts = [read_landed_csv(spark, r["landed_path"]) for r in manifest]
+        # Only the exact name selects the identifier as key; names spelled in
+        # another case still fill their column.
+        header_has_id = all("show_id" in part.columns for part in parts)
+        parts = [part.toDF(*[c.lower() if c.lower() in RAW_COLUMNS else c for c in part.columns]) for part in parts]
+        raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        present = [c for c in raw.columns if c in RAW_COLUMNS]
         ordered = raw.withColumn("record_no", F.monotonically_increasing_id())
         for c in RAW_COLUMNS:
             if c not in ordered.columns:

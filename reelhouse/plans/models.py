@@ -45,12 +45,17 @@ def _persisted(model, folder: str):
     return LogisticRegressionModel.load(folder)
 
 
+def _regression(penalty: float) -> LogisticRegression:
+    """Trains until the loss changes by less than the tolerance."""
+    return LogisticRegression(regParam=penalty, tol=1e-5, maxIter=1_000_000)
+
+
 def _fit_text_model(training: DataFrame, text_col: str, label_col: str, features: int,
                     grid: tuple[float, ...] = (0.01, 0.3, 10.0)) -> TextModel:
     """Index labels, featurise the text, and pick the regularisation of the
-    logistic regression on a held-out fifth of the training rows by log
-    loss, so weak or absent signal falls back to the label frequencies. The
-    winning candidate, fitted on the other four fifths, is the model."""
+    logistic regression by log loss on the rows of a held-out fifth of the
+    titles, so weak or absent signal falls back to the label frequencies. The
+    model is then fitted with it on all training rows."""
     spark = training.sparkSession
     folder = run_folder(spark, "text-model")
     indexer = StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="skip").fit(training)
@@ -59,16 +64,16 @@ def _fit_text_model(training: DataFrame, text_col: str, label_col: str, features
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features),
         IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
     ]).fit(indexer.transform(training))
-    data = featurize.transform(indexer.transform(training)).select("features", "label").checkpoint()
-    fit_part, held_out = data.randomSplit([0.8, 0.2], seed=17)
+    data = featurize.transform(indexer.transform(training)).select(
+        "features", "label", (F.pmod(F.xxhash64(F.coalesce("show_id", text_col)), F.lit(5)) == 0).alias("held_out")).checkpoint()
+    fit_part, held_out = data.where("NOT held_out"), data.where("held_out")
     loss = MulticlassClassificationEvaluator(metricName="logLoss")
     best = None
-    for i, reg in enumerate(grid):
-        candidate = _persisted(LogisticRegression(maxIter=25, regParam=reg).fit(fit_part), f"{folder}/candidate-{i}")
-        score = loss.evaluate(candidate.transform(held_out))
+    for reg in grid:
+        score = loss.evaluate(_regression(reg).fit(fit_part).transform(held_out))
         if best is None or score < best[0]:
-            best = (score, candidate)
-    final = best[1]
+            best = (score, reg)
+    final = _persisted(_regression(best[1]).fit(data), folder)
     return TextModel(list(indexer.labels), PipelineModel(stages=[featurize, final]))
 
 

@@ -84,7 +84,7 @@ def conform_to_declared_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 CONFORM_TO_DECLARED_SCHEMA_SQL = (
     "SELECT show_id, type, title, director, \"cast\", country, date_added, "
-    f"CAST({sql.lenient('release_year')} AS BIGINT) AS release_year, duration, listed_in, description FROM title_rows"
+    f"{sql.lenient('release_year', 'BIGINT')} AS release_year, duration, listed_in, description FROM title_rows"
 )
 
 

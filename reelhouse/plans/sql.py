@@ -23,13 +23,13 @@ def strip(x: str) -> str:
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
 
-def lenient(x: str) -> str:
+def lenient(x: str, to: str = "INTEGER") -> str:
     """The lenient integer cast of text ``x``."""
     t = strip(x)
     return (
         f"(CASE WHEN regexp_matches({t}, '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$') THEN TRY_CAST("
         f"CASE WHEN regexp_extract({t}, '^[+-]?(\\d*)', 1) = '' THEN regexp_extract({t}, '^([+-]?)', 1) || '0' "
-        f"ELSE regexp_extract({t}, '^([+-]?\\d*)', 1) END AS INTEGER) END)"
+        f"ELSE regexp_extract({t}, '^([+-]?\\d*)', 1) END AS {to}) END)"
     )
 
 

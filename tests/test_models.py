@@ -24,7 +24,7 @@ def test_type_repairs_cover_every_misspelt_record(spark, odd):
     assert out.where(~F.col("predicted_type").isin(*models.KNOWN_TYPES)).count() == 0
 
 
-def test_genre_model_beats_the_most_common_genre(spark, sf01):
+def test_genre_model_without_signal_stays_near_the_most_common_genre(spark, sf01):
     cat = current_catalogue(spark, sf01)
     train_titles, test_titles = cat.randomSplit([0.8, 0.2], seed=5)
     model = models.fit_genre_model(models.genre_training_set(train_titles))
