@@ -84,14 +84,14 @@ def fit_weights(features: list[np.ndarray], good: np.ndarray, penalty: float = 0
     limited-memory quasi-Newton steps until no part of the gradient exceeds
     ``tolerance`` times the number of documents. Returns weights, intercept."""
     n, n_features = len(good), WORD_FEATURES + STYLES * STYLE_BINS
-    rows, ids = np.repeat(np.arange(n), [len(f) for f in features]), np.concatenate(features)
+    rows, ids = np.repeat(np.arange(n, dtype=np.int32), [len(f) for f in features]), np.concatenate(features)
     seen, rate = np.bincount(ids, minlength=n_features), good.mean()
     excess = np.bincount(ids, good[rows], n_features) - rate * seen
     used = np.flatnonzero((seen >= LEAST_DOCUMENTS) & (excess ** 2 > LEAST_Z ** 2 * rate * (1 - rate) * seen))
-    place = np.full(n_features, -1)
+    place = np.full(n_features, -1, np.int32)
     place[used] = np.arange(len(used))
-    common = place[ids] >= 0
-    rows, ids = rows[common], place[ids[common]]
+    ids = place[ids]
+    rows, ids = rows[ids >= 0], ids[ids >= 0]
 
     def loss(w):
         z = np.bincount(rows, w[ids], n) + w[-1]
@@ -144,7 +144,7 @@ def fit_text_classifier(documents: DataFrame, labels: DataFrame, training_rows:
             .select("good", features("text").alias("ids")).toArrow())
     ids = rows["ids"].combine_chunks()
     if len(rows):
-        split = np.split(ids.flatten().to_numpy().astype(np.int64), ids.offsets.to_numpy()[1:-1])
+        split = np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:-1])
         weights, bias = fit_weights(split, rows["good"].to_numpy().astype(float))
     else:
         weights, bias = np.zeros(WORD_FEATURES + STYLES * STYLE_BINS), 0.0
