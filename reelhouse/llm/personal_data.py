@@ -226,8 +226,10 @@ def find_personal_data(documents: DataFrame, training_rows: int = TRAINING_ROWS)
     trained on up to ``training_rows`` documents with digits or at-signs,
     chosen by a hash of their id."""
     ship_package(documents.sparkSession)
-    sample = documents.where(F.col("text").rlike("[0-9@]") & (F.length("text") < 100_000)).select("doc_id", "text").orderBy(
+    sample = documents.where(F.col("text").rlike("[0-9@]") & (F.length("text") < 100_000)).select("doc_id").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(training_rows)
+    # Ids are chosen first, so that only the chosen texts reach the driver.
+    sample = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id")
     model = documents.sparkSession.sparkContext.broadcast(train([r["text"] for r in sample.collect()]))
 
     def listed(spans: list[Span]) -> str:
