@@ -51,9 +51,10 @@ def earliest_file(export_files: DataFrame) -> DataFrame:
 
 
 def rows_of_file(title_rows: DataFrame, one_file: DataFrame) -> DataFrame:
-    """Records of a single chosen file. The chosen side is one row by
-    construction, so broadcasting it is safe at any scale."""
-    return title_rows.join(F.broadcast(one_file.select("file_id", "header")), "file_id")
+    """Records of a single chosen file, with its header. The file is looked up
+    first, so that its literal id reaches the scan; no file gives no rows."""
+    chosen = one_file.select("file_id", "header").first() or (None, None)
+    return title_rows.where(F.col("file_id") == F.lit(chosen[0])).withColumn("header", F.lit(chosen[1]).cast("string"))
 
 
 def with_files(title_rows: DataFrame, export_files: DataFrame) -> DataFrame:
@@ -105,11 +106,11 @@ def raw_zone_curate(spark: SparkSession, folder: str, output: str | None = None)
     the processed Parquet snapshot at ``output`` (a new run folder by
     default). Returns the written catalogue."""
     from reelhouse.session import run_folder
-    from reelhouse.sinks.snapshot import write_parquet
+    from reelhouse.sinks.snapshot import read_snapshot, write_parquet
 
     target = output or f"{run_folder(spark, 'raw-zone-curate')}/catalogue"
     write_parquet(current_catalogue(spark, folder), target)
-    return spark.read.parquet(target)
+    return read_snapshot(spark, target)
 
 
 def _sql_cat() -> str:

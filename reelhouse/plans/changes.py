@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import utc_date
 from reelhouse.operators import changes as ch
+from reelhouse.operators.clean import normalize
 from reelhouse.plans import sql
-from reelhouse.schema import CHANGE_PAYLOAD_COLUMNS
+from reelhouse.plans.catalogue import current_catalogue
+from reelhouse.schema import CATALOGUE_COLUMNS, CHANGE_PAYLOAD_COLUMNS
+from reelhouse.session import run_folder
+from reelhouse.sinks.snapshot import read_snapshot, write_parquet
 from reelhouse.sources.parquet import read_table
 
 _FEED_COLUMNS = ["change_id", "show_id", "op", "changed_at", "received_at", *CHANGE_PAYLOAD_COLUMNS]
@@ -33,7 +37,6 @@ def change_feed_upsert(spark: SparkSession, folder: str, table_root: str | None
     empty one by default) by show_id: inserts and updates upsert, deletes
     remove, replays and late arrivals cannot move a title backwards. The
     table keeps deleted titles as tombstones; the live rows are returned."""
-    from reelhouse.session import run_folder
     from reelhouse.streaming.state import VersionedState
 
     table = VersionedState(spark, table_root or f"{run_folder(spark, 'change-upsert')}/catalogue")
@@ -124,3 +127,43 @@ def change_latency_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
     out = per.groupBy("day").agg(F.count("*").alias("events"), q.alias("q"))
     return out.select("day", "events", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                       F.col("q")[2].alias("p99"))
+
+
+def catch_up(base: DataFrame, events: DataFrame) -> DataFrame:
+    """Bring ``base`` (catalogue columns and as_of) up to date with a change
+    feed. Per title the newest change applies if it happened after ``as_of``
+    or the title is new: a delete removes it, any other change replaces its
+    columns. The feed has no cast, so a known title keeps its own."""
+    fed = [c for c in CATALOGUE_COLUMNS if c in CHANGE_PAYLOAD_COLUMNS]
+    newest = normalize(ch.winning_changes(events)).select("show_id", F.struct("op", "changed_at", *fed).alias("change"))
+    both = base.join(newest, "show_id", "full_outer")
+    applies = F.col("change").isNotNull() & (F.col("as_of").isNull() | (F.col("change.changed_at") > F.col("as_of")))
+    columns = [F.when(applies, F.col(f"change.{c}")).otherwise(F.col(f"`{c}`")).alias(c) if c in fed else F.col(f"`{c}`")
+               for c in CATALOGUE_COLUMNS]
+    return both.where(~(applies & (F.col("change.op") == "delete"))).select(
+        *columns, F.when(applies, "feed").otherwise("export").alias("source"),
+        F.when(applies, F.col("change.changed_at")).otherwise(F.col("as_of")).alias("as_of"))
+
+
+def catalogue_catch_up(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write one current catalogue from the landed exports and the change
+    feed as the snapshot at ``output`` (a new one by default)."""
+    exported = read_table(spark, folder, "export_files").select("file_id", F.col("exported_at").alias("as_of"))
+    base = current_catalogue(spark, folder).join(exported, "file_id").drop("file_id")
+    target = output or f"{run_folder(spark, 'catalogue-catch-up')}/catalogue"
+    write_parquet(catch_up(base, _feed(spark, folder)), target)
+    return read_snapshot(spark, target)
+
+
+_FED = [c for c in CATALOGUE_COLUMNS if c not in ("show_id", "cast")]
+_FED_VALUES = {"title": "trim(c.title, ' ')", "release_year": sql.lenient("c.release_year")}
+_CAUGHT_UP = ", ".join(
+    f"CASE WHEN applies THEN new_{c} ELSE {c} END AS {c}" if c in _FED else sql.q(c) for c in CATALOGUE_COLUMNS)
+CATALOGUE_CATCH_UP_SQL = f"""WITH {sql.current_catalogue_cte()}, c AS ({_WINNERS.format(where='')}),
+j AS (SELECT coalesce(b.show_id, c.show_id) AS show_id, b.* EXCLUDE (show_id), c.o, c.changed_at,
+        {", ".join(f"{_FED_VALUES.get(x, 'c.' + x)} AS new_{x}" for x in _FED)},
+        c.show_id IS NOT NULL AND (b.show_id IS NULL OR c.changed_at > b.exported_at) AS applies
+  FROM (SELECT cat.*, f.exported_at FROM cat JOIN export_files f USING (file_id)) b FULL JOIN c ON b.show_id = c.show_id)
+SELECT {_CAUGHT_UP}, CASE WHEN applies THEN 'feed' ELSE 'export' END AS source,
+  CASE WHEN applies THEN changed_at ELSE exported_at END AS as_of
+FROM j WHERE NOT (applies AND o = 'delete')"""

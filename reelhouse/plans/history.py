@@ -19,26 +19,6 @@ from reelhouse.streaming.state import VersionedState
 _CONTENT = [c for c in CATALOGUE_COLUMNS if c != "show_id"]
 
 
-def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Titles added, removed or changed between the two latest exports that
-    carry show_id, each curated as the daily job curates a snapshot."""
-    rows = read_table(spark, folder, "title_rows")
-    id_files = read_table(spark, folder, "export_files").where(has_show_id())
-    new = latest_file(id_files)
-    old = latest_file(id_files.join(F.broadcast(new.select("file_id")), "file_id", "left_anti"))
-    n = curate_snapshot(rows_of_file(rows, new), True).alias("n")
-    o = curate_snapshot(rows_of_file(rows, old), True).alias("o")
-    joined = n.join(o, F.col("n.show_id") == F.col("o.show_id"), "full_outer")
-    differs = [F.when(~F.col(f"n.`{c}`").eqNullSafe(F.col(f"o.`{c}`")), F.lit(c)) for c in _CONTENT]
-    changed = F.array_compact(F.array(*differs))
-    change = (F.when(F.col("o.show_id").isNull(), "added").when(F.col("n.show_id").isNull(), "removed")
-              .when(F.size(changed) > 0, "changed"))
-    out = joined.select(F.coalesce("n.show_id", "o.show_id").alias("show_id"), change.alias("change"),
-                        F.when(change == "changed", changed).otherwise(F.array().cast("array<string>"))
-                        .alias("changed_columns"))
-    return out.where(F.col("change").isNotNull())
-
-
 def title_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct consecutive version of each title across the exports
     that carry show_id, with the period it was current."""

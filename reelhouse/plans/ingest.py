@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import strip_ws
-from reelhouse.operators.clean import declared_schema, is_complete
+from reelhouse.operators.clean import declared_schema, is_complete, normalize
+from reelhouse.operators.dedup import keep_first
 from reelhouse.plans.catalogue import (
     current_catalogue,
     curate_snapshot,
@@ -17,10 +18,10 @@ from reelhouse.plans.catalogue import (
     latest_file,
     rows_of_file,
 )
-from reelhouse.schema import RAW_COLUMNS
+from reelhouse.schema import CATALOGUE_COLUMNS, RAW_COLUMNS
 from reelhouse.session import run_folder
 from reelhouse.sinks import files
-from reelhouse.sinks.snapshot import compact, load_table, write_parquet
+from reelhouse.sinks.snapshot import compact, has_snapshot, load_table, read_snapshot, write_parquet
 from reelhouse.sources import archives as arc
 from reelhouse.sources.csv import read_csv
 from reelhouse.sources.parquet import read_parquet, read_table
@@ -49,9 +50,9 @@ def raw_landing_manifest(spark: SparkSession, folder: str, raw_root: str | None
     manifest is read back from the raw zone."""
     root = raw_root or f"{run_folder(spark, 'raw-landing')}/raw"
     manifest = arc.land_csv_members(_archives(spark, folder), root)
-    manifest_path = f"{root}/_manifest"
-    manifest.write.mode("overwrite").parquet(manifest_path)
-    return spark.read.parquet(manifest_path).select("archive_id", "member", "size", "sha256")
+    manifests = f"{root.rstrip('/')}-manifest"
+    write_parquet(manifest, manifests)
+    return read_snapshot(spark, manifests).select("archive_id", "member", "size", "sha256")
 
 
 def _choose_newest(spark: SparkSession, archives: DataFrame) -> DataFrame:
@@ -64,15 +65,14 @@ def _choose_newest(spark: SparkSession, archives: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, archives: DataFrame, raw_root: str) -> DataFrame:
     """Stage 1: land the newest archive's top-level CSV members in the raw
     zone. Fails, landing nothing, if the archive is unreadable, unsafe or has
-    no top-level CSV. Reruns write the same files. Returns the manifest."""
-    manifest_path = f"{raw_root}/_manifest"
+    no top-level CSV. Reruns write the same files. Returns the manifest, which
+    is kept beside the raw zone."""
     chosen = _choose_newest(spark, archives)
     chosen_id = chosen.select("archive_id").first()["archive_id"]
-    done = f"{manifest_path}/archive_id={chosen_id}"
-    if not files.exists(spark, f"{done}/_SUCCESS"):
-        landed = arc.land_csv_members(chosen, raw_root, strict=True).drop("archive_id")
-        landed.write.mode("overwrite").parquet(done)
-    return spark.read.parquet(done).withColumn("archive_id", F.lit(chosen_id).cast("bigint"))
+    done = f"{raw_root.rstrip('/')}-manifest/{chosen_id}"
+    if not has_snapshot(spark, done):
+        write_parquet(arc.land_csv_members(chosen, raw_root, strict=True), done)
+    return read_snapshot(spark, done)
 
 
 def archive_ingest(spark: SparkSession, folder: str, raw_root: str | None = None) -> DataFrame:
@@ -83,12 +83,12 @@ def archive_ingest(spark: SparkSession, folder: str, raw_root: str | None = None
 
 # -- CSV members ---------------------------------------------------------------
 
-def _catalogue_fields(records: DataFrame) -> DataFrame:
+def _catalogue_fields(records: DataFrame, *more: str) -> DataFrame:
     cols = []
     for c in RAW_COLUMNS:
         pos = F.array_position(F.col("header"), c)
         cols.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int"))).alias(c))
-    return records.where(F.col("line_no") > 1).select("archive_id", "member", "line_no", *cols)
+    return records.where(F.col("line_no") > 1).select("archive_id", "member", "line_no", *more, *cols)
 
 
 def csv_scan_line_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +137,38 @@ def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("fields") != F.col("expected"))
 
 
+def _named_complete():
+    """Whether a record has a value in every catalogue column of its header."""
+    return reduce(lambda a, b: a & b, [
+        F.col(c).isNotNull() | ~F.array_contains("header", c) for c in RAW_COLUMNS])
+
+
+def backfill(archives: DataFrame, raw_root: str, quarantine: str, output: str) -> None:
+    """Rebuild the catalogue from all ``archives``. The top-level CSVs of good
+    ones land in ``raw_root``; bad ones are listed with their problem in the
+    snapshot ``quarantine`` and give no records. Per show_id the record of
+    the newest archive, then of the first member and line, goes to the snapshot
+    ``output``. Members whose header lacks show_id are left out."""
+    spark = archives.sparkSession
+    landed = f"{raw_root.rstrip('/')}-manifest"
+    write_parquet(arc.land_archives(archives, raw_root), landed)
+    landed = read_snapshot(spark, landed)
+    write_parquet(landed.where("problem IS NOT NULL").select("archive_id", "archive_path", "problem"), quarantine)
+    good = landed.where("problem IS NULL").select("archive_id").distinct()
+    records = arc.csv_member_records(archives.join(good, "archive_id", "left_semi"))
+    named = _catalogue_fields(records.where(F.array_contains("header", "show_id")), "header").where(_named_complete())
+    dated = normalize(named).join(archives.select("archive_id", "path", "modified_at"), "archive_id")
+    newest = [F.desc("modified_at"), F.desc("path"), F.desc("archive_id"), F.asc("member"), F.asc("line_no")]
+    write_parquet(keep_first(dated, ["show_id"], newest).select(*CATALOGUE_COLUMNS, "archive_id"), output)
+
+
+def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The current catalogue rebuilt from every delivered archive."""
+    base = run_folder(spark, "archive-backfill")
+    backfill(_archives(spark, folder), f"{base}/raw", f"{base}/quarantine", f"{base}/processed")
+    return read_snapshot(spark, f"{base}/processed")
+
+
 # -- processed snapshots -----------------------------------------------------------
 
 def parquet_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -153,7 +185,7 @@ def snapshot_overwrite(spark: SparkSession, folder: str, target: str | None = No
     path = target or f"{run_folder(spark, 'snapshot-overwrite')}/processed"
     write_parquet(rows_of_file(rows, earliest_file(export_files)).select(*cols), path)
     write_parquet(rows_of_file(rows, latest_file(export_files)).select(*cols), path)
-    return parquet_folder(spark, path)
+    return read_snapshot(spark, path)
 
 
 def output_compaction(spark: SparkSession, folder: str, num_files: int = 1) -> DataFrame:
@@ -166,30 +198,15 @@ def output_compaction(spark: SparkSession, folder: str, num_files: int = 1) -> D
         "rows_written", F.lit(data_files).cast("int").alias("data_files"))
 
 
-def _stage_counts(df_read: DataFrame, header_has_id: bool, output: str, required=RAW_COLUMNS):
-    """Curate ``df_read`` into ``output`` while counting rows at each stage
-    in the same pass; a row is complete when none of ``required`` is NULL."""
-    read_obs, clean_obs, dedup_obs = Observation("read"), Observation("clean"), Observation("dedup")
-    rows = df_read.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    clean = rows.where(is_complete(rows, required)).observe(clean_obs, F.count(F.lit(1)).alias("n"))
-    curated = curate_snapshot(clean, header_has_id, required).observe(dedup_obs, F.count(F.lit(1)).alias("n"))
-    write_parquet(curated, output)
-    counts = {"rows_read": read_obs.get["n"], "rows_clean": clean_obs.get["n"], "rows_deduped": dedup_obs.get["n"]}
-    counts["duplicates_removed"] = counts["rows_clean"] - counts["rows_deduped"]
-    return counts
-
-
-def curate_latest_export(spark: SparkSession, folder: str, output: str) -> dict:
+def curate_latest_export(spark: SparkSession, folder: str, output: str) -> None:
     """Stage 2 over landed records: curate the latest export into the
-    processed snapshot at ``output``; returns the stage row counts."""
-    export_files = read_table(spark, folder, "export_files")
-    newest = latest_file(export_files)
+    processed snapshot at ``output``."""
+    newest = latest_file(read_table(spark, folder, "export_files"))
     header = newest.select("header").first()
     if header is None:
         raise ValueError("no landed export to curate")
-    has_id = "show_id" in header["header"].split(",")
     rows = rows_of_file(read_table(spark, folder, "title_rows"), newest)
-    return _stage_counts(rows, has_id, output)
+    write_parquet(curate_snapshot(rows, "show_id" in header["header"].split(",")), output)
 
 
 def snapshot_curate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -197,14 +214,14 @@ def snapshot_curate(spark: SparkSession, folder: str, output: str | None = None)
     Parquet snapshot; returns the snapshot as written."""
     path = output or f"{run_folder(spark, 'snapshot-curate')}/processed"
     curate_latest_export(spark, folder, path)
-    return parquet_folder(spark, path)
+    return read_snapshot(spark, path)
 
 
 def publish(spark: SparkSession, processed: str, table: str, schema, table_root: str) -> DataFrame:
     """Stage 3: load the processed snapshot folder into ``table``, replacing
     its rows; a missing declared column is NULL."""
-    load_table(parquet_folder(spark, processed), table, schema, table_root)
-    return spark.table(table)
+    load_table(read_snapshot(spark, processed), table, schema, table_root)
+    return spark.table(table).select(*schema.names)
 
 
 def _table_name(prefix: str) -> str:
@@ -259,7 +276,7 @@ def refresh(spark: SparkSession, archives: DataFrame, schema, zones: str, table:
     manifest = ingest(spark, archives, f"{zones}/raw").collect()
     archive_id = manifest[0]["archive_id"]
     curated_marker = f"{zones}/_stages/curated-{archive_id}.json"
-    if files.exists(spark, curated_marker) and files.exists(spark, f"{zones}/processed"):
+    if files.exists(spark, curated_marker) and has_snapshot(spark, f"{zones}/processed"):
         counts = json.loads(files.read_text(spark, curated_marker))
     else:
         parts = [read_landed_csv(spark, r["landed_path"]) for r in manifest]
@@ -273,7 +290,10 @@ def refresh(spark: SparkSession, archives: DataFrame, schema, zones: str, table:
         for c in RAW_COLUMNS:
             if c not in ordered.columns:
                 ordered = ordered.withColumn(c, F.lit(None).cast("string"))
-        counts = _stage_counts(ordered, header_has_id, f"{zones}/processed", required=present)
+        write_parquet(curate_snapshot(ordered, header_has_id, present), f"{zones}/processed")
+        read, clean = ordered.agg(F.count("*"), F.count_if(is_complete(ordered, present))).first()
+        kept = read_snapshot(spark, f"{zones}/processed").count()
+        counts = {"rows_read": read, "rows_clean": clean, "rows_deduped": kept, "duplicates_removed": clean - kept}
         files.write_bytes(spark, curated_marker, json.dumps(counts).encode())
     publish(spark, f"{zones}/processed", table, schema, f"{zones}/table")
     return spark.createDataFrame([counts], "rows_read bigint, rows_clean bigint, rows_deduped bigint, duplicates_removed bigint")
@@ -286,8 +306,6 @@ def daily_refresh(spark: SparkSession, folder: str, table: str | None = None) ->
                    table or _table_name("catalogue"))
 
 
-
-
 def audit_load(snapshot: DataFrame, table: DataFrame) -> DataFrame:
     """Compare a published table with the snapshot it was loaded from, one
     row per table column: whether the snapshot has the column, rows and
@@ -322,7 +340,7 @@ def publish_audit(spark: SparkSession, folder: str) -> DataFrame:
     curate_latest_export(spark, folder, processed)
     schema = declared_schema(read_table(spark, folder, "target_columns"))
     table = publish(spark, processed, _table_name("catalogue"), schema, f"{base}/table")
-    return audit_load(parquet_folder(spark, processed), table)
+    return audit_load(read_snapshot(spark, processed), table)
 
 
 def _latest_export_sql(year: str) -> str:

@@ -4,6 +4,9 @@ and where the deduplication rules make choices."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,13 +49,13 @@ def incomplete_row_quarantine(spark: SparkSession, folder: str, output: str | No
     their NULL columns: written to a quarantine folder apart from the clean
     rows (under ``output``, a new run folder by default) and read back."""
     from reelhouse.session import run_folder
-    from reelhouse.sinks.snapshot import write_parquet
+    from reelhouse.sinks.snapshot import read_snapshot, write_parquet
 
     base = output or run_folder(spark, "quarantine")
     clean, quarantined = split_complete(_rows(spark, folder))
     write_parquet(clean, f"{base}/clean")
     write_parquet(quarantined, f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine").select("file_id", "record_no", "show_id", "null_columns")
+    return read_snapshot(spark, f"{base}/quarantine").select("file_id", "record_no", "show_id", "null_columns")
 
 
 INCOMPLETE_ROW_QUARANTINE_SQL = (
@@ -213,9 +216,12 @@ def _with_header(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_key_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Per export: one record per show_id if its header has that column,
-    else per title key; the first record survives."""
+    else per title key; the first record survives. Records lacking a value in
+    a column that their header names, in any case, are left out."""
     rows = _with_header(spark, folder)
-    rows = rows.where(is_complete(rows, RAW_COLUMNS)).withColumn("__has_id", has_show_id())
+    named = F.split(F.lower("header"), ",")
+    complete = [F.col(c).isNotNull() | ~F.array_contains(named, c) for c in RAW_COLUMNS]
+    rows = rows.where(reduce(and_, complete)).withColumn("__has_id", has_show_id())
     keys = [F.col("file_id")] + per_file_dedup_keys(F.col("__has_id"))
     best = keep_first(rows, keys, [F.col("record_no").asc()])
     return best.select(
@@ -225,10 +231,12 @@ def dedup_key_fallback(spark: SparkSession, folder: str) -> DataFrame:
         lenient_int("release_year").alias("release_year"))
 
 
+_NAMED_COMPLETE = " AND ".join(
+    f"({sql.q(c)} IS NOT NULL OR NOT list_contains(string_split(lower(header), ','), '{c}'))" for c in RAW_COLUMNS)
 DEDUP_KEY_FALLBACK_SQL = f"""
 SELECT file_id, CASE WHEN {sql.has_id('header')} THEN 'show_id' ELSE 'title_key' END AS key_used, record_no,
        show_id, type, trim(title, ' ') AS title, {sql.lenient('release_year')} AS release_year
-FROM title_rows JOIN export_files USING (file_id) WHERE {sql.complete()}
+FROM title_rows JOIN export_files USING (file_id) WHERE {_NAMED_COMPLETE}
 QUALIFY row_number() OVER (PARTITION BY file_id,
     CASE WHEN {sql.has_id('header')} THEN show_id END,
     CASE WHEN NOT {sql.has_id('header')} THEN lower(trim(title, ' ')) END,

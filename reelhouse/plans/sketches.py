@@ -1,5 +1,5 @@
-"""Approximate reports: distinct counts, quantiles and heavy hitters from
-bounded summaries instead of exact sorts or per-value state."""
+"""Summary reports: approximate distinct counts and quantiles from bounded
+summaries instead of exact sorts, and the most frequent directors."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import split_list
-from reelhouse.operators.sketches import heavy_hitters
 from reelhouse.plans.catalogue import current_catalogue
+from reelhouse.session import workspace
 from reelhouse.sources.parquet import read_table
 
 
@@ -43,10 +43,14 @@ def director_credits(rows: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(split_list("director", drop=("NULL",)))).alias("director"))
 
 
-def top_directors_sketch(spark: SparkSession, folder: str, n: int = 50, capacity: int = 2000) -> DataFrame:
-    """Directors with the most delivered records, estimated in one pass:
-    counts never fall below the truth and exceed it by at most 1/capacity
-    of all director credits."""
-    est = heavy_hitters(director_credits(read_table(spark, folder, "title_rows")), "director", capacity)
-    top = est.orderBy(F.col("estimate").desc(), F.col("item").asc()).limit(n)
-    return top.select(F.col("item").alias("director"), F.col("estimate").cast("bigint").alias("est_records"))
+def top_directors_sketch(spark: SparkSession, folder: str, n: int = 50, share: float = 0.01) -> DataFrame:
+    """The ``n`` directors with the most delivered records, and every other
+    one with at least ``share`` of all (record, director) pairs. The counts are
+    exact: counting combines before the shuffle, so a summary saves nothing."""
+    counts = director_credits(read_table(spark, folder, "title_rows")).groupBy("director").agg(
+        F.count("*").alias("est_records"))
+    workspace(spark)
+    counts = counts.checkpoint()
+    total = counts.agg(F.coalesce(F.sum("est_records"), F.lit(0))).first()[0]
+    most = counts.orderBy(F.desc("est_records"), "director").limit(n)
+    return most.union(counts.where(F.col("est_records") >= share * total)).distinct()

@@ -49,8 +49,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    Operators that run Python on executors (archive expansion, landing,
-    heavy-hitter summaries) refer to functions of this package. The package
+    Operators that run Python on executors (archive expansion and landing,
+    for example) refer to functions of this package. The package
     is zipped on the driver into the shared working folder and distributed
     with ``addPyFile``, so it works whether or not executors have it
     installed.

@@ -23,18 +23,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def remove_tree(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (staging or a superseded copy)."""
-    fs, p, _ = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the plain files directly inside ``folder``."""
     fs, p, _ = _fs(spark, folder)
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder``."""
+    fs, p, _ = _fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     fs, p, _ = _fs(spark, path)
     out = fs.create(p, True)

@@ -20,15 +20,6 @@ from reelhouse.sinks import files
 _VERSION = re.compile(r"^v-(\d{12})$")
 
 
-def _folders(spark: SparkSession, root: str) -> list[str]:
-    if not files.exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 class VersionedState:
     """A table whose versions are written once per micro-batch."""
 
@@ -39,7 +30,8 @@ class VersionedState:
         return f"{self.root}/v-{batch_id:012d}"
 
     def versions(self) -> list[int]:
-        found = (_VERSION.match(n) for n in _folders(self.spark, self.root))
+        names = files.list_folders(self.spark, self.root) if files.exists(self.spark, self.root) else []
+        found = (_VERSION.match(n) for n in names)
         return sorted(int(m.group(1)) for m in found if m)
 
     def current(self, before: int | None = None) -> DataFrame | None:

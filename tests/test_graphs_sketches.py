@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import split_list, word_ngrams, words
 from reelhouse.operators.graph import connected_components, pagerank
-from reelhouse.operators.sketches import heavy_hitters
 from reelhouse.plans import graphs, sketches, similarity
 from reelhouse.plans.analytics import credits
 from reelhouse.plans.catalogue import current_catalogue
@@ -168,30 +167,16 @@ def test_year_quantiles_within_rank_tolerance(spark, sf01):
             assert ranks and min(abs(k - exact) for k in ranks) <= max(1, 0.01 * n)
 
 
-def test_heavy_hitters_bounds_on_skewed_partitions(spark):
-    # Made-up skewed values: one value holds a third of the rows.
-    values = ["hot"] * 3000 + [f"v{i % 400}" for i in range(6000)]
-    df = spark.createDataFrame([(v,) for v in values], "d string").repartition(7)
-    est = {r.item: r for r in heavy_hitters(df, "d", capacity=20).collect()}
-    exact = Counter(values)
-    n = len(values)
-    for item, r in est.items():
-        assert r.estimate >= exact[item]
-        assert r.estimate - exact[item] <= n / 20
-    assert "hot" in est
-
-
-def test_top_directors_sketch_bounds(spark, sf01):
+def test_top_directors_are_exact_and_complete(spark, sf01, tmp_path):
     rows = spark.read.parquet(f"{sf01}/title_rows.parquet")
     exact = Counter(r.director for r in sketches.director_credits(rows).collect())
-    total = sum(exact.values())
     got = {r.director: r.est_records for r in sketches.top_directors_sketch(spark, sf01).collect()}
-    assert len(got) <= 50
-    for d, c in exact.items():
-        if c >= 0.01 * total:
-            assert d in got
-    for d, e in got.items():
-        assert exact[d] <= e <= exact[d] + 0.001 * total
+    assert len(got) >= 50 and all(exact[d] == n for d, n in got.items())
+    assert sorted(got.values(), reverse=True)[:50] == sorted(exact.values(), reverse=True)[:50]
+    # Made-up directors: all 60 hold more than a hundredth of the records.
+    spark.createDataFrame([(f"d{i}, NULL",) for i in range(60)], "director string").write.parquet(
+        str(tmp_path / "title_rows.parquet"))
+    assert sketches.top_directors_sketch(spark, str(tmp_path)).count() == 60
 
 
 def test_near_duplicates_against_all_pairs(spark, odd):

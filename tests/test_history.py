@@ -40,14 +40,6 @@ def test_history_segments_are_invisible(spark):
                    ("b", 1, 1, 2, 0, None), ("b", 2, 2, None, 0, "z")]
 
 
-def test_snapshot_diff_classifies_every_title(spark, odd):
-    diff = history.snapshot_diff(spark, odd)
-    kinds = {r["change"] for r in diff.collect()}
-    assert kinds <= {"added", "removed", "changed"}
-    assert diff.where(F.col("change") != "changed").where(F.size("changed_columns") > 0).count() == 0
-    assert diff.select("show_id").distinct().count() == diff.count()
-
-
 def test_late_exports_with_odd_stamps(spark, tmp_path):
     import datetime as dt
 
@@ -94,13 +86,6 @@ def _two_exports(spark, folder):
     spark.createDataFrame(rows, schema).write.parquet(f"{folder}/title_rows.parquet")
 
 
-def test_snapshot_diff_of_two_exports(spark, tmp_path):
-    _two_exports(spark, str(tmp_path))
-    got = {r.show_id: (r.change, list(r.changed_columns)) for r in history.snapshot_diff(spark, str(tmp_path)).collect()}
-    assert got == {"s2": ("changed", ["title", "release_year"]), "s3": ("removed", []), "s4": ("added", []),
-                   "s5": ("removed", [])}
-
-
 def test_incremental_merge_of_two_exports(spark, tmp_path):
     _two_exports(spark, str(tmp_path))
     got = {r.show_id: (r.file_id, r.title) for r in history.export_incremental_merge(spark, str(tmp_path)).collect()}

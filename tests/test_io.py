@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.plans import ingest
-from reelhouse.sinks.snapshot import load_table, write_parquet
+from reelhouse.sinks.snapshot import load_table, read_snapshot, write_parquet
 from reelhouse.sources import archives as arc
 from reelhouse.sources.csvtext import records, split_fields
 
@@ -79,7 +79,7 @@ def test_ingest_fails_and_lands_nothing(spark, content):
     a = _archives(spark, [(1, "/l/a.zip", T0, _zip({"titles.csv": CSV})), (2, "/l/b.zip", T0 + dt.timedelta(1), content)])
     with pytest.raises(Exception):
         ingest.ingest(spark, a, raw)
-    assert [n for n in os.listdir(raw) if not n.startswith("_")] == []
+    assert os.listdir(raw) == []
 
 
 def test_ingest_twice_gives_the_same_files(spark):
@@ -102,6 +102,12 @@ def test_line_and_multiline_records():
     assert list(records(io.BytesIO(data), multiline=True)) == [(1, "h1,h2"), (2, 'a,"x\r\ny"'), (4, "b,c")]
 
 
+def test_a_quote_inside_an_unquoted_field_opens_nothing():
+    data = b'5" pipe,x\n"a, ""b""\nc",5" d\ne,"f""\n""",g\n'
+    assert list(records(io.BytesIO(data), multiline=True)) == [
+        (1, '5" pipe,x'), (2, '"a, ""b""\nc",5" d'), (4, 'e,"f""\n""",g')]
+
+
 def test_member_records_map_headers_by_name(spark):
     short = b"type,title,show_id\nMovie,T\n"
     a = _archives(spark, [(1, "/l/a.zip", T0, _zip({"titles.csv": CSV, "short.csv": short}))])
@@ -126,9 +132,9 @@ def test_failed_snapshot_write_keeps_the_previous_one(spark, tmp_path):
     bad = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
     with pytest.raises(Exception):
         write_parquet(bad, target)
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 1, 2, 3, 4]
+    assert sorted(r.id for r in read_snapshot(spark, target).collect()) == [0, 1, 2, 3, 4]
     write_parquet(spark.range(2), target)
-    assert spark.read.parquet(target).count() == 2
+    assert read_snapshot(spark, target).count() == 2
 
 
 def test_table_load_replaces_and_failed_load_keeps_rows(spark, tmp_path):
@@ -144,6 +150,41 @@ def test_table_load_replaces_and_failed_load_keeps_rows(spark, tmp_path):
     assert spark.table("rh_test_table").count() == 2
 
 
+def test_table_load_follows_the_declaration(spark, tmp_path):
+    one, root = T.StructType([T.StructField("a", T.LongType())]), str(tmp_path / "table")
+    load_table(spark.range(3).withColumnRenamed("id", "a"), "rh_declared_table", one, root)
+    two = one.add("b", T.StringType())
+    load_table(spark.createDataFrame([(7, "x")], "a bigint, b string"), "rh_declared_table", two, root)
+    assert [tuple(r) for r in spark.table("rh_declared_table").collect()] == [(7, "x")]
+    with pytest.raises(ValueError, match="drops or retypes b"):
+        load_table(spark.range(1), "rh_declared_table", T.StructType([T.StructField("a", T.LongType())]), root)
+
+
+def test_choosing_one_export_reaches_the_scan(spark, sf01):
+    from reelhouse.plans.catalogue import latest_file, rows_of_file
+
+    files, rows = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("export_files", "title_rows"))
+    plan = rows_of_file(rows, latest_file(files))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(file_id," in plan
+
+
+def test_backfill_sets_bad_archives_aside(spark, tmp_path):
+    # Made-up archives: a newer one replaces s1, one is damaged, one unsafe, one without a CSV.
+    names = "show_id,type,title,director,cast,country,date_added,release_year,rating,duration,listed_in,description\n"
+    old = (names + "s1,Movie, Old ,d,c,x,a,2001,PG,1 min,g,t\ns2,Movie,Two,d,c,x,a,n/a,PG,1 min,g,t\ns3,Movie,,d,c,x,a,2001,PG,1 min,g,t\n").encode()
+    new = b"title,show_id\nNew,s1\nAgain,s1\n"
+    day = dt.timedelta(1)
+    a = _archives(spark, [(1, "/l/a.zip", T0, _zip({"titles.csv": old})), (2, "/l/b.zip", T0 + day, _zip({"t.CSV": new, "u.csv": b"Show_ID\ns9\n"})),
+                          (3, "/l/c.zip", T0 + day, b"junk"), (4, "/l/d.zip", T0 + day, _zip({"t.csv": new, "../t.csv": new})),
+                          (5, "/l/e.zip", T0 + day, _zip({"sub/t.csv": new}))])
+    raw, bad, out = (str(tmp_path / n) for n in ("raw", "bad", "out"))
+    ingest.backfill(a, raw, bad, out)
+    got = {r.show_id: (r.title, r.release_year, r.archive_id) for r in read_snapshot(spark, out).collect()}
+    assert got == {"s1": ("New", None, 2), "s2": ("Two", None, 1)}
+    assert sorted(r.archive_id for r in read_snapshot(spark, bad).collect()) == [3, 4, 5]
+    assert sorted(os.listdir(raw)) == ["archive_id=1", "archive_id=2"]
+
+
 def test_curate_plan_has_one_shuffle_and_no_python(spark, sf01):
     from reelhouse.plans.catalogue import current_catalogue
 
