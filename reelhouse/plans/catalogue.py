@@ -73,11 +73,7 @@ def curate_records(rows: DataFrame, required=RAW_COLUMNS) -> DataFrame:
 
 def current_catalogue_from(title_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     """One row per show_id from every export whose header has show_id."""
-    rows = with_files(title_rows, export_files).where(has_show_id())
-    curated = curate_records(rows)
-    order = newest_first() + [F.col("record_no").asc()]
-    best = dedup_by_id(curated, "show_id", order)
-    return best.select(*CATALOGUE_COLUMNS, "file_id")
+    return fold_exports(None, title_rows, export_files).select(*CATALOGUE_COLUMNS, "file_id")
 
 
 def current_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +81,17 @@ def current_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return current_catalogue_from(read_table(spark, folder, "title_rows"), read_table(spark, folder, "export_files"))
 
 
+def fold_exports(catalogue: DataFrame | None, title_rows: DataFrame, export_files: DataFrame) -> DataFrame:
+    """Merge records into ``catalogue``, an earlier result of this function,
+    by show_id: the newest file wins, then the first record. Files whose header
+    lacks show_id, and records of files not listed, are ignored. The result
+    does not depend on the order of merges, and repeating one changes nothing."""
+    curated = curate_records(with_files(title_rows, export_files).where(has_show_id())).select(
+        *CATALOGUE_COLUMNS, "file_id", "record_no", "path", "modified_at")
+    combined = curated if catalogue is None else catalogue.unionByName(curated)
+    return dedup_by_id(combined, "show_id", newest_first() + [F.col("record_no").asc()])
+
+
 def curate_snapshot(rows: DataFrame, header_has_id: bool, required=RAW_COLUMNS) -> DataFrame:
     """Curate one export the way the daily job does: complete rows (no NULL
     in ``required``), lenient year, trimmed title, rating removed, then one

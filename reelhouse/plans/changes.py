@@ -40,11 +40,10 @@ def change_feed_upsert(spark: SparkSession, folder: str, table_root: str | None
     from reelhouse.streaming.state import VersionedState
 
     table = VersionedState(spark, table_root or f"{run_folder(spark, 'change-upsert')}/catalogue")
-    versions = table.versions()
     current = table.current()
     events = _feed(spark, folder)
     merged = ch.winning_changes(events) if current is None else ch.merge_changes(current, events)
-    table.commit((versions[-1] + 1) if versions else 0, merged)
+    table.append(merged)
     return ch.live_titles(table.current())
 
 

@@ -1,16 +1,15 @@
-"""Comparing and folding exports over time: the difference between the two
-latest exports, the version history of every title, the incremental merge
-of exports into the catalogue, and exports that landed out of order."""
+"""Folding exports over time: the version history of every title, the
+incremental merge of exports into the catalogue, and exports that landed out
+of order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.dedup import keep_first
-from reelhouse.operators.history import version_history
+from reelhouse.operators.history import append_versions, version_history
 from reelhouse.plans import sql
-from reelhouse.plans.catalogue import curate_records, curate_snapshot, has_show_id, latest_file, rows_of_file, with_files
+from reelhouse.plans.catalogue import curate_records, fold_exports, has_show_id, latest_file, with_files
 from reelhouse.schema import CATALOGUE_COLUMNS
 from reelhouse.session import run_folder
 from reelhouse.sources.parquet import read_table
@@ -19,14 +18,51 @@ from reelhouse.streaming.state import VersionedState
 _CONTENT = [c for c in CATALOGUE_COLUMNS if c != "show_id"]
 
 
-def title_version_history(spark: SparkSession, folder: str) -> DataFrame:
+def _all_but_newest(export_files: DataFrame) -> DataFrame:
+    newest = latest_file(export_files, only_with_id=True).select("file_id")
+    return export_files.join(newest, "file_id", "left_anti")
+
+
+def _unmerged(export_files: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """The exports with a show_id column that are not among ``merged``."""
+    files = export_files.where(has_show_id()).select("file_id", "path", "modified_at", "header", "exported_at")
+    return files if merged is None else files.join(merged.select("file_id"), "file_id", "left_anti")
+
+
+def extend_history(title_rows: DataFrame, export_files: DataFrame, root: str) -> DataFrame:
+    """Add the exports that the version history under ``root`` lacks and return
+    it. New versions are appended and the open ones before them closed. If an
+    export is older than one added before, the history is built anew."""
+    spark = title_rows.sparkSession
+    table, merged = VersionedState(spark, f"{root}/history"), VersionedState(spark, f"{root}/merged-files")
+    known = merged.current()
+    new = _unmerged(export_files, known)
+    landed = F.struct("modified_at", "path")
+    first_new = new.agg(F.min(landed)).first()[0]
+    last_known = None if known is None else known.agg(F.max(landed)).first()[0]
+    if first_new is None and table.versions():
+        return table.current()
+    append = last_known is not None and tuple(first_new) > tuple(last_known)
+    chosen = new if append else _unmerged(export_files, None)
+    rows = curate_records(with_files(title_rows, chosen)).dropDuplicates(["file_id", "record_no"])
+    order = ("show_id", _CONTENT, ["modified_at", "path", "file_id"], "record_no", "modified_at")
+    table.append(append_versions(table.current(), rows, *order) if append else version_history(rows, *order))
+    files = chosen.select("file_id", "path", "modified_at")
+    merged.append(files.unionByName(known) if append else files)
+    return table.current()
+
+
+def title_version_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every distinct consecutive version of each title across the exports
-    that carry show_id, with the period it was current."""
-    rows = with_files(read_table(spark, folder, "title_rows"), read_table(spark, folder, "export_files"))
-    curated = curate_records(rows.where(has_show_id())).dropDuplicates(["file_id", "record_no"])
-    history = version_history(curated, "show_id", _CONTENT, ["modified_at", "path", "file_id"], "record_no",
-                              "modified_at")
-    return history.select("show_id", "version", "valid_from", "valid_to", "file_id", "record_no", *_CONTENT)
+    that carry show_id, with the period it was current. The history under
+    ``root`` is extended; a new one is built from all exports but the newest,
+    which is then appended as a refresh does."""
+    rows, files = read_table(spark, folder, "title_rows"), read_table(spark, folder, "export_files")
+    if root is None:
+        root = run_folder(spark, "title-history")
+        extend_history(rows, _all_but_newest(files), root)
+    return extend_history(rows, files, root).select(
+        "show_id", "version", "valid_from", "valid_to", "file_id", "record_no", *_CONTENT)
 
 
 _C = ", ".join(sql.q(c) for c in ["type", "title", "director", "cast", "country", "date_added", "release_year",
@@ -43,26 +79,29 @@ SELECT show_id, CAST(row_number() OVER w AS INTEGER) AS version, modified_at AS
 FROM v WINDOW w AS (PARTITION BY show_id ORDER BY modified_at, path, record_no)"""
 
 
-def export_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Start from the first export carrying show_id and merge each later one
-    by identifier: its titles replace their rows, others stay. Every merged
-    version is written out, which also cuts the plan's lineage."""
-    rows = read_table(spark, folder, "title_rows")
-    files = read_table(spark, folder, "export_files").where(has_show_id())
-    order = files.select("file_id", "header").orderBy("modified_at", "path").collect()
-    state = VersionedState(spark, f"{run_folder(spark, 'export-merge')}/catalogue")
-    for i, f in enumerate(order):
-        one = spark.createDataFrame([(f["file_id"], f["header"])], "file_id bigint, header string")
-        export = curate_records(rows_of_file(rows, one))
-        export = keep_first(export, ["show_id"], [F.col("record_no").asc()]).select(*CATALOGUE_COLUMNS, "file_id")
-        current = state.current()
-        merged = export if current is None else current.join(
-            export.select("show_id"), "show_id", "left_anti").unionByName(export)
-        state.commit(i, merged)
-    result = state.current()
-    if result is None:
-        raise ValueError("no export carries a show_id column")
-    return result
+def merge_exports(title_rows: DataFrame, export_files: DataFrame, root: str) -> DataFrame:
+    """Merge the exports that the catalogue table under ``root`` lacks into it
+    by show_id, and return it: their titles replace their rows, others stay.
+    Exports merged before are not read again."""
+    spark = title_rows.sparkSession
+    table, merged = VersionedState(spark, f"{root}/catalogue"), VersionedState(spark, f"{root}/merged-files")
+    known = merged.current()
+    new = _unmerged(export_files, known)
+    if not table.versions() or not new.isEmpty():
+        table.append(fold_exports(table.current(), title_rows, new))
+        files = new.select("file_id")
+        merged.append(files if known is None else files.unionByName(known))
+    return table.current().select(*CATALOGUE_COLUMNS, "file_id")
+
+
+def export_incremental_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge new exports into the catalogue table under ``root``. Without one,
+    a table of all exports but the newest is built first."""
+    rows, files = read_table(spark, folder, "title_rows"), read_table(spark, folder, "export_files")
+    if root is None:
+        root = run_folder(spark, "export-merge")
+        merge_exports(rows, _all_but_newest(files), root)
+    return merge_exports(rows, files, root)
 
 
 def late_export_report(spark: SparkSession, folder: str) -> DataFrame:

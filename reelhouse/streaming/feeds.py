@@ -10,6 +10,8 @@ table backwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from pyspark.sql import types as T
 from reelhouse.functions import strip_ws
 from reelhouse.operators import changes as ch
 from reelhouse.operators.dedup import keep_first
-from reelhouse.plans.catalogue import curate_records, has_show_id
+from reelhouse.plans.catalogue import fold_exports
 from reelhouse.schema import CATALOGUE_COLUMNS
 from reelhouse.streaming.state import VersionedState
 
@@ -70,35 +72,38 @@ def catalogue_from_change_state(spark: SparkSession, state_root: str) -> DataFra
 
 # -- landed exports -> catalogue ------------------------------------------------
 
-def _newest_version_first():
-    return [F.col("modified_at").desc(), F.col("path").desc(), F.col("record_no").asc()]
-
-
 def ingest_export_stream(spark: SparkSession, source: str, glob: str, schema: T.StructType,
-                         export_files: DataFrame, state_root: str, checkpoint: str,
+                         export_files: Callable[[], DataFrame], state_root: str, checkpoint: str,
                          files_per_trigger: int | None = None, once: bool = True):
     """Fold landed export records into the current catalogue as files
     arrive. Files whose header lacks show_id are ignored; per show_id the
     version from the newest file (then first record) wins, so a file that
-    lands late never replaces a newer version."""
-    state = VersionedState(spark, state_root)
-    file_info = export_files.select("file_id", "path", "modified_at", "header")
+    lands late never replaces a newer version.
+
+    ``export_files`` reads the list of landed files anew for every batch.
+    Records whose file is not listed yet wait until it is."""
+    state, waiting = VersionedState(spark, f"{state_root}/catalogue"), VersionedState(spark, f"{state_root}/waiting")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("_file_time", "_file", "_row").join(file_info, "file_id").where(has_show_id())
-        curated = curate_records(rows).select(*CATALOGUE_COLUMNS, "file_id", "record_no", "path", "modified_at")
-        previous = state.current(before=batch_id)
-        combined = curated if previous is None else previous.unionByName(curated)
-        state.commit(batch_id, keep_first(combined, ["show_id"], _newest_version_first()))
+        rows, earlier = batch.drop("_file_time", "_file", "_row"), waiting.current(before=batch_id)
+        rows = rows if earlier is None else rows.unionByName(earlier)
+        listed = export_files()
+        # Waiting records first: if the batch is replayed with a longer list,
+        # a record may be in both tables, which is harmless, but never in none.
+        waiting.commit(batch_id, rows.join(listed.select("file_id"), "file_id", "left_anti"))
+        state.commit(batch_id, fold_exports(state.current(before=batch_id), rows, listed))
 
     return _run(file_stream(spark, source, glob, schema, files_per_trigger), handle, checkpoint, once)
 
 
-def catalogue_from_export_state(spark: SparkSession, state_root: str) -> DataFrame:
-    current = VersionedState(spark, state_root).current()
+def catalogue_from_export_state(spark: SparkSession, state_root: str, export_files: DataFrame) -> DataFrame:
+    """The catalogue after the last batch, with the waiting records of files
+    that ``export_files`` lists by now."""
+    current = VersionedState(spark, f"{state_root}/catalogue").current()
     if current is None:
         raise ValueError("no micro-batch has been committed yet")
-    return current.select(*CATALOGUE_COLUMNS, "file_id")
+    waiting = VersionedState(spark, f"{state_root}/waiting").current()
+    return fold_exports(current, waiting, export_files).select(*CATALOGUE_COLUMNS, "file_id")
 
 
 # -- hourly change counts with a lateness limit -------------------------------------

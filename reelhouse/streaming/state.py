@@ -47,6 +47,10 @@ class VersionedState:
         df.write.parquet(staging)
         files.rename(self.spark, staging, target)
 
+    def append(self, df: DataFrame) -> None:
+        """Commit ``df`` as the version after the newest one."""
+        self.commit(max(self.versions(), default=-1) + 1, df)
+
     def all_versions(self) -> DataFrame | None:
         """Every committed version read as one table (for per-batch deltas)."""
         ids = self.versions()

@@ -95,6 +95,20 @@ def test_incremental_merge_of_two_exports(spark, tmp_path):
                 catalogue.RAW_ZONE_CURATE_SQL)
 
 
+@pytest.mark.parametrize("extend", [history.merge_exports, history.extend_history])
+def test_exports_join_existing_tables_in_any_order(spark, tmp_path, extend):
+    _two_exports(spark, str(tmp_path))
+    rows, files = (spark.read.parquet(str(tmp_path / f"{t}.parquet")) for t in ("title_rows", "export_files"))
+    whole = spark_rows(extend(rows, files, str(tmp_path / "whole")).drop("path"))
+    for order in ([1, 2], [2, 1]):
+        root = str(tmp_path / f"from-{order[0]}")
+        extend(rows, files.where(F.col("file_id") == order[0]), root)
+        assert spark_rows(extend(rows, files, root).drop("path")) == whole
+        written = sorted(p.name for p in (tmp_path / f"from-{order[0]}").glob("*/*"))
+        assert spark_rows(extend(rows, files, root).drop("path")) == whole
+        assert sorted(p.name for p in (tmp_path / f"from-{order[0]}").glob("*/*")) == written
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_appending_exports_one_by_one_equals_the_full_history(spark, request, which):
     from reelhouse.operators.history import append_versions

@@ -61,14 +61,35 @@ def test_change_stream_survives_restart_over_many_files(spark, odd):
 def test_export_stream_equals_raw_zone_curate(spark, odd):
     base = tempfile.mkdtemp(prefix="exports-")
     rows = spark.read.parquet(f"{odd}/title_rows.parquet")
+    files = spark.read.parquet(f"{odd}/export_files.parquet")
     _split_into_files(rows, f"{base}/src", "rows", 4)
     feeds.ingest_export_stream(spark, f"{base}/src", "rows-*.parquet", rows.schema,
-                               spark.read.parquet(f"{odd}/export_files.parquet"), f"{base}/state", f"{base}/ck",
-                               files_per_trigger=1)
-    got = feeds.catalogue_from_export_state(spark, f"{base}/state")
+                               lambda: files, f"{base}/state", f"{base}/ck", files_per_trigger=1)
+    got = feeds.catalogue_from_export_state(spark, f"{base}/state", files)
     assert_same(got, duck(odd), catalogue.RAW_ZONE_CURATE_SQL)
 
 
+def test_records_wait_for_their_file_to_be_listed(spark, odd):
+    base = tempfile.mkdtemp(prefix="exports-")
+    rows, files = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("title_rows", "export_files"))
+    _split_into_files(rows, f"{base}/src", "rows", 2)
+    os.makedirs(f"{base}/later")
+    os.rename(f"{base}/src/rows-001.parquet", f"{base}/later/rows-001.parquet")
+
+    def run(listed):
+        feeds.ingest_export_stream(spark, f"{base}/src", "rows-*.parquet", rows.schema, lambda: listed,
+                                   f"{base}/state", f"{base}/ck")
+
+    run(files.limit(0))
+    assert feeds.catalogue_from_export_state(spark, f"{base}/state", files.limit(0)).isEmpty()
+    early = feeds.catalogue_from_export_state(spark, f"{base}/state", files)
+    assert spark_rows(early) == spark_rows(catalogue.current_catalogue_from(
+        spark.read.parquet(f"{base}/src/rows-000.parquet"), files))
+    os.rename(f"{base}/later/rows-001.parquet", f"{base}/src/rows-001.parquet")
+    run(files)
+    assert_same(feeds.catalogue_from_export_state(spark, f"{base}/state", files), duck(odd), catalogue.RAW_ZONE_CURATE_SQL)
+
+
 def _hourly_oracle(folder):
     con = duck(folder)
     con.execute(f"CREATE VIEW title_changes_rows AS SELECT * FROM read_parquet('{folder}/title_changes.parquet', "
