@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import split_list, word_ngrams, words
 from reelhouse.operators.graph import connected_components, pagerank
+from reelhouse.operators.joins import join_lookup
 from reelhouse.plans import graphs, sketches, similarity
 from reelhouse.plans.analytics import credits
 from reelhouse.plans.catalogue import current_catalogue
+from tests.conftest import spark_rows
 
 
 def _credits(spark, folder):
@@ -167,6 +169,14 @@ def test_year_quantiles_within_rank_tolerance(spark, sf01):
             assert ranks and min(abs(k - exact) for k in ranks) <= max(1, 0.01 * n)
 
 
+def test_hot_keys_join_like_others(spark):
+    # Made-up keys: one holds most rows, one has no lookup row.
+    rows = spark.createDataFrame([("hot", i) for i in range(50)] + [("a", 1), ("b", 2), ("lost", 3)], "k string, v int")
+    lookup = spark.createDataFrame([("hot", "x"), ("a", "y"), ("b", "z"), ("unused", "w")], "k string, w string")
+    assert spark_rows(join_lookup(rows, lookup, "k", many=10).select("k", "v", "w")) == spark_rows(
+        rows.join(lookup, "k").select("k", "v", "w"))
+
+
 def test_top_directors_are_exact_and_complete(spark, sf01, tmp_path):
     rows = spark.read.parquet(f"{sf01}/title_rows.parquet")
     exact = Counter(r.director for r in sketches.director_credits(rows).collect())
