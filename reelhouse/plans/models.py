@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import split_list
+from reelhouse.operators.dedup import keep_first
 from reelhouse.plans.catalogue import current_catalogue
+from reelhouse.plans.nightly import curated_night
 from reelhouse.session import run_folder
 from reelhouse.sources.parquet import read_table
 
@@ -109,6 +111,18 @@ def genre_tagging_from_description(spark: SparkSession, folder: str) -> DataFram
     return predict_genres(model, untagged)
 
 
+def nightly_genre_tagging(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the titles of the latest nightly export; predict genres for
+    its titles that were never given a genre list."""
+    exports = read_table(spark, folder, "nightly_exports")
+    night = exports.agg(F.max("exported_on")).first()[0]
+    model = fit_genre_model(genre_training_set(curated_night(exports, night)))
+    untagged = exports.where((F.col("exported_on") == F.lit(night)) & F.col("show_id").isNotNull()
+                             & F.col("listed_in").isNull() & F.col("description").isNotNull())
+    first = keep_first(untagged, ["show_id"], [F.col("file_id").asc(), F.col("record_no").asc()])
+    return predict_genres(model, first.select("show_id", "title", "description"))
+
+
 def type_text(df: DataFrame) -> DataFrame:
     """The text a record's type is learned from: duration, rating, genres
     and description."""

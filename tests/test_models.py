@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import split_list
 from reelhouse.plans import models
 from reelhouse.plans.catalogue import current_catalogue
+from reelhouse.plans.nightly import curated_night, delivered_nights
 
 
 def test_type_classifier_held_out_accuracy(spark, sf01):
@@ -37,3 +38,17 @@ def test_genre_model_without_signal_stays_near_the_most_common_genre(spark, sf01
     assert hit >= baseline - 0.05
     out = models.genre_tagging_from_description(spark, sf01)
     assert out.where(F.size("predicted_genres") != 3).count() == 0
+
+
+def test_genres_learned_from_a_night_beat_the_most_common_genre(spark, sf01):
+    exports = spark.read.parquet(f"{sf01}/nightly_exports.parquet")
+    titles = curated_night(exports, delivered_nights(exports)[-1])
+    held_out = F.pmod(F.xxhash64("show_id"), F.lit(4)) == 0
+    model = models.fit_genre_model(models.genre_training_set(titles.where(~held_out)))
+    truth = titles.where(held_out).select("show_id", "description", split_list("listed_in").alias("truth"))
+    hit = models.predict_genres(model, truth).agg(
+        F.avg(F.array_contains("truth", F.col("predicted_genres")[0]).cast("double"))).first()[0]
+    common = truth.select(F.explode("truth").alias("g")).groupBy("g").count().agg(F.max("count")).first()[0]
+    assert hit >= common / truth.count() + 0.2
+    out = models.nightly_genre_tagging(spark, sf01)
+    assert out.count() > 0 and out.where(F.size("predicted_genres") != 3).count() == 0
