@@ -4,6 +4,7 @@ regular tables and on the copy with NULLs, repeated rows and keys."""
 import pytest
 
 from reelhouse.plans import quality
+from reelhouse.sinks.snapshot import read_snapshot
 from tests.conftest import assert_same, duck
 
 CASES = [
