@@ -38,6 +38,6 @@ def test_report_matches_sql(spark, request, which, plan, query):
 
 def test_quarantine_and_clean_rows_partition_the_input(spark, odd, tmp_path):
     out = quality.incomplete_row_quarantine(spark, odd, str(tmp_path))
-    clean = spark.read.parquet(str(tmp_path / "clean"))
+    clean = read_snapshot(spark, str(tmp_path / "clean"))
     rows = spark.read.parquet(f"{odd}/title_rows.parquet")
     assert out.count() + clean.count() == rows.count()
