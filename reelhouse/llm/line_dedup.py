@@ -1,12 +1,12 @@
 """Removal of blocks of lines that repeat across a corpus.
 
-Each text is cut into chunks of whole lines. A boundary falls after a line
-where a rolling hash over the last ``WINDOW`` lines meets a condition, so the
-boundaries depend on content alone: a block pasted elsewhere, or shifted by
-inserted lines, is cut the same way again. A chunk of at least two lines that
-occurs more than once anywhere is kept at its first place (least document id,
-then position) and removed from all others, after its bytes were compared
-with the kept ones. Texts are read and written by Spark functions alone.
+Every two neighbouring lines of a text form a pair, and pairs are counted by
+hash over the whole corpus. A pair that occurs more than once is kept at its
+first place (least document id, then position); at all others both lines are
+removed, after their bytes were compared with the kept ones. A repeated block
+of any length from two lines on is a run of such pairs, so it goes as a whole,
+wherever it begins. The first occurrence of a line is never removed. Texts are
+read and written by Spark functions alone.
 """
 
 from __future__ import annotations
@@ -18,12 +18,9 @@ from reelhouse.llm.tables import broadcast_if_small, fresh_name
 from reelhouse.session import workspace
 from reelhouse.sources.parquet import read_table
 
-#: Lines in the rolling hash, and one boundary in so many lines on average.
-WINDOW = 2
-LINES_PER_BOUNDARY = 3
-#: Digests of repeated chunks, or the places to cut, are sent to every
-#: executor up to this many; beyond it they are joined by a shuffle.
-BROADCAST_CHUNKS = 1_000_000
+#: Hashes of repeated pairs, or the places to cut, are sent to every executor
+#: up to this many; beyond it they are joined by a shuffle.
+BROADCAST_PAIRS = 1_000_000
 
 
 def _let(value: Column, body) -> Column:
@@ -31,60 +28,66 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def line_chunks(text: Column) -> Column:
-    """The chunks of a text as an array of (at, lines, chunk): the 0-based
-    number of the first line, the number of lines, and their text."""
-    def ends(hashes: Column) -> Column:
-        def boundary(i: Column) -> Column:
-            rolling = F.xxhash64(*[F.get(hashes, i - k) for k in reversed(range(WINDOW))])
-            return (F.pmod(rolling, F.lit(LINES_PER_BOUNDARY)) == 0) | (i == F.size(hashes) - 1)
+def line_pairs(documents: DataFrame, with_text: bool) -> DataFrame:
+    """(doc_id, at, digest) of every two neighbouring lines, where ``at`` is
+    the 0-based number of the first, and their text as ``pair`` if wanted."""
+    def pairs(lines: Column) -> Column:
+        def pair(line: Column, i: Column) -> Column:
+            after = F.get(lines, i + 1)
+            text = [F.concat(line, F.lit("\n"), after).alias("pair")] if with_text else []
+            return F.struct(i.alias("at"), F.xxhash64(line, after).alias("digest"), *text)
 
-        return F.filter(F.transform(hashes, lambda _, i: F.when(boundary(i), i + 1)), lambda i: i.isNotNull())
+        return F.transform(F.slice(lines, 1, F.size(lines) - 1), pair)
 
-    def cut(lines: Column) -> Column:
-        return _let(_let(F.transform(lines, lambda x: F.xxhash64(x)), ends), lambda stops: F.transform(
-            stops, lambda stop, k: _let(F.coalesce(F.get(stops, k - 1), F.lit(0)), lambda start: F.struct(
-                start.alias("at"), (stop - start).alias("lines"),
-                F.array_join(F.slice(lines, start + 1, stop - start), "\n").alias("chunk")))))
+    return documents.select("doc_id", F.inline(_let(F.split("text", "\n", -1), pairs)))
 
-    return _let(F.split(text, "\n", -1), cut)
 
-
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Every chunk occurrence to remove from ``documents`` (doc_id, text), as
-    (doc_id, at, lines, kept_doc_id). Null texts have no chunks."""
-    chunks = documents.select("doc_id", F.explode(line_chunks(F.col("text"))).alias("c")).select("doc_id", "c.*").where(
-        "lines > 1").withColumn("digest", F.struct(F.xxhash64("chunk").alias("a"), F.xxhash64(F.lit(1), "chunk").alias("b")))
+def repeated_pairs(documents: DataFrame) -> DataFrame:
+    """Every pair of lines to remove from ``documents`` (doc_id, text), as
+    (doc_id, at, kept_doc_id). Null texts have no lines."""
     place = F.struct("doc_id", "at")
-    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = chunks.join(broadcast_if_small(first.checkpoint(), BROADCAST_CHUNKS), "digest").checkpoint()
-    kept = again.where(place == F.col("first")).select("digest", F.col("chunk").alias("kept"))
-    return again.where(place != F.col("first")).join(kept, "digest").where("chunk = kept").select(
-        "doc_id", "at", "lines", F.col("first.doc_id").alias("kept_doc_id"))
+    first = line_pairs(documents, False).groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where(
+        "n > 1").drop("n")
+    again = line_pairs(documents, True).join(
+        broadcast_if_small(first.checkpoint(), BROADCAST_PAIRS), "digest").checkpoint()
+    kept = again.where(place == F.col("first")).select("digest", F.col("pair").alias("kept"))
+    # Of three equal lines, the last two are no second pair beside the first.
+    overlaps = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("at") == F.col("first.at") + 1)
+    return again.where((place != F.col("first")) & ~overlaps).join(kept, "digest").where("pair = kept").select(
+        "doc_id", "at", F.col("first.doc_id").alias("kept_doc_id"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` (doc_id, text, ...) without the repeated chunks, with
+    """``documents`` (doc_id, text, ...) without the repeated blocks, with
     ``lines_removed`` added (a column of that name is replaced). Every row and
     every other column stays; a text all of whose lines repeat becomes empty,
     a null text stays null. Ids are expected to be unique: rows that share an
-    id lose the chunks that any of them repeats at the same line."""
+    id lose the blocks that any of them repeats at the same line."""
     workspace(documents.sparkSession)
     cuts = fresh_name(documents, "cuts")
-    removed = repeated_chunks(documents).groupBy("doc_id").agg(
-        F.collect_set(F.struct("at", "lines")).alias(cuts)).checkpoint()
-    removed = broadcast_if_small(removed, BROADCAST_CHUNKS, F.size(cuts))
+    at = F.col("at")
+    # Pairs that overlap make one cut, from its first line to before its end.
+    removed = repeated_pairs(documents).groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("at")).select(
+        "doc_id", F.arrays_zip(
+            F.filter(at, lambda x, k: (k == 0) | (F.get(at, k - 1) < x - 1)).alias("start"),
+            F.transform(F.filter(at, lambda x, k: (k == F.size(at) - 1) | (F.get(at, k + 1) > x + 1)), lambda x: x + 2).alias("end"),
+        ).cast("array<struct<start:int,end:int>>").alias(cuts)).checkpoint()
+    removed = broadcast_if_small(removed, BROADCAST_PAIRS, F.size(cuts))
     names = [c for c in documents.columns if c.lower() != "lines_removed"]
+    cuts_ = F.col(cuts)
 
     def rest(lines: Column) -> Column:
-        return F.array_join(F.filter(lines, lambda _, i: ~F.exists(
-            cuts_, lambda c: (i >= c["at"]) & (i < c["at"] + c["lines"]))), "\n")
+        def between(k: Column) -> Column:
+            """The lines after cut k - 1 and before cut k."""
+            start = F.coalesce(F.get(cuts_, k - 1)["end"], F.lit(0))
+            return F.slice(lines, start + 1, F.coalesce(F.get(cuts_, k)["start"], F.size(lines)) - start)
+
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(cuts_)), between)), "\n")
 
-    cuts_ = F.col(cuts)
     text = F.when(cuts_.isNull(), F.col("text")).otherwise(_let(F.split("text", "\n", -1), rest))
     return documents.join(removed, "doc_id", "left").select(
         *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in names],
-        F.coalesce(F.aggregate(cuts_, F.lit(0), lambda n, c: n + c["lines"]), F.lit(0)).alias("lines_removed"))
+        F.coalesce(F.aggregate(cuts_, F.lit(0), lambda n, c: n + c["end"] - c["start"]), F.lit(0)).alias("lines_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
