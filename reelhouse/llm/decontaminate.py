@@ -1,17 +1,18 @@
 """Finding benchmark questions in a corpus, also with other names, numbers
-or units.
+or units, or with a few words edited.
 
 Words are put into a canonical form: numbers, capitalised names inside a
-sentence and units of measure become typed placeholders; all others lose
-their case and outer punctuation. Windows of ``WINDOW`` canonical words of
-the benchmark are joined by hash with those of all documents. Matching
-windows alone could come from stock phrases, so the slots are checked too: a
-document holds an item if its windows cover enough of the item, and each slot
-value of the item always stands for the same value in the document.
+sentence and units of measure become typed placeholders; all others lose their case and outer punctuation. Documents are searched for
+windows of canonical words of the benchmark. Where one is found, the item is
+aligned with the words around it. Stock phrases alone do not make a leak: a
+document holds an item if enough of the item's words are found in order, and
+each slot value of the item always stands for the same value in the document.
 """
 
 from __future__ import annotations
 
+from difflib import SequenceMatcher
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,12 @@ from reelhouse.llm.words import Words, mix, text_slices
 from reelhouse.session import ship_package, workspace
 from reelhouse.sources.parquet import read_table
 
-#: Canonical words in a window; items with fewer words are one short window.
+#: Most canonical words in a window. Shorter items have shorter windows, so
+#: that one edited word leaves a window whole in items of nine words or more.
 WINDOW = 8
 #: A window needs this many words that are no placeholders.
 LEAST_LITERAL = 4
-#: Share of an item's windows that a document must hold.
+#: Share of an item's words that a document must hold.
 LEAST_COVER = 0.8
 #: Benchmark windows sent to executors at once; more take further passes.
 BROADCAST_WINDOWS = 5_000_000
@@ -49,26 +51,32 @@ def _word_hashes(values: list[str]) -> np.ndarray:
 
 class Template:
     """Canonical words of one slice of texts: ``form`` holds a word's hash or
-    its placeholder, ``slot`` the hash of a replaced word and 0 elsewhere."""
+    its placeholder, ``slot`` the hash of what was replaced and 0 elsewhere,
+    ``parts`` the number of words in it; row i has words first[i]:first[i+1]."""
 
     def __init__(self, raw: np.ndarray, offsets: np.ndarray, units: np.ndarray):
         words = Words(raw, offsets)
-        self.first = words.first
         starts, ends = words.starts.copy(), words.ends.copy()
         for _ in range(3):  # outer punctuation, up to three characters a side
             starts += (ends - starts > 1) & _OUTER[raw[starts]]
             ends -= (ends - starts > 1) & _OUTER[raw[ends - 1]]
         values = words.spans(starts, ends)
-        lead = raw[starts]
+        lead, second = (raw[np.minimum(starts + k, ends - 1)] for k in range(2))
         begins = np.zeros(len(starts), bool)
-        begins[self.first[:-1][self.first[:-1] < len(starts)]] = True
+        begins[words.first[:-1][words.first[:-1] < len(starts)]] = True
         begins[1:] |= _STOPS[raw[words.ends[:-1] - 1]]
         upper = (lead >= ord("A")) & (lead <= ord("Z"))
-        second = raw[np.minimum(starts + 1, len(raw) - 1)] if len(raw) else lead
-        name = upper & ~begins & (ends - starts > 1) & ~((second >= ord("A")) & (second <= ord("Z")))
+        name = upper & (ends - starts > 1) & ~((second >= ord("A")) & (second <= ord("Z")))
+        name &= ~begins
         kinds = [(lead >= ord("0")) & (lead <= ord("9")), name, np.isin(values, units)]
-        self.form = np.select(kinds, [_NUMBER, _NAME, _UNIT], values)
-        self.slot = np.where(kinds[0] | kinds[1] | kinds[2], values, np.uint64(0))
+        form = np.select(kinds, [_NUMBER, _NAME, _UNIT], values)
+        heads = np.arange(len(starts))
+        self.parts = np.ones(len(starts), np.int64)
+        place = np.zeros(len(starts), np.int64)
+        slot = np.where(kinds[0] | kinds[1] | kinds[2], mix(values + place.astype(np.uint64)), np.uint64(0))
+        self.form = form[heads]
+        self.slot = np.add.reduceat(slot, heads) if len(heads) else slot
+        self.first = np.searchsorted(heads, words.first)
         self.literal = np.concatenate(([0], np.cumsum(self.slot == 0)))
         self._words = words
 
@@ -80,93 +88,137 @@ class Template:
         inside = at + length <= ends
         stop = np.minimum(at + length, len(self.form))
         inside &= self.literal[stop] - self.literal[at] >= LEAST_LITERAL
-        return self._words.windows(length, self.form), inside
-
-
-def _windows_of(text: pa.Array, lengths: list[int], units: np.ndarray):
-    """(row, at, window hash, slots) arrays for every window of every text."""
-    for row, raw, offsets in text_slices(text):
-        template = Template(raw, offsets, units)
-        rows = row + np.repeat(np.arange(len(offsets) - 1), np.diff(template.first))
-        at = np.arange(len(rows)) - np.repeat(template.first[:-1], np.diff(template.first))
-        for length in lengths:
+        return mix(self._words.windows(length, self.form) + np.uint64(length)), inside
+
+
+class Items:
+    """Benchmark items to search for: their canonical words, and their windows
+    by length as (sorted hashes, item of each, place in the item of each)."""
+
+    def __init__(self, ids: list[int], texts: pa.Array, units: np.ndarray):
+        self.ids, self.units = ids, units
+        self.words: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        found: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        for row, raw, offsets in text_slices(texts):
+            template = Template(raw, offsets, units)
+            sizes = np.diff(template.first)
+            self.words += [(template.form[a:b], template.slot[a:b], template.parts[a:b])
+                           for a, b in zip(template.first[:-1], template.first[1:], strict=True)]
+            lengths = np.repeat(np.clip((sizes - 1) // 2, LEAST_LITERAL, WINDOW), sizes)
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            for length in np.unique(lengths).tolist():
+                hashes, inside = template.windows(length)
+                hit = np.flatnonzero(inside & (lengths == length))
+                found.setdefault(length, []).append((hashes[hit], row + rows[hit], hit - template.first[rows[hit]]))
+        self.windows = {}
+        for length, parts in found.items():
+            hashes, items, at = (np.concatenate(x) for x in zip(*parts, strict=True))
+            order = np.argsort(hashes, kind="stable")
+            self.windows[length] = hashes[order], items[order], at[order]
+
+    def candidates(self, template: Template) -> np.ndarray:
+        """Sorted distinct (text, item, begin) rows: where in the slice the
+        item would begin for one of its windows to be where it was found."""
+        rows = np.repeat(np.arange(len(template.first) - 1), np.diff(template.first))
+        out = [np.zeros((0, 3), np.int64)]
+        for length, (known, items, places) in self.windows.items():
             hashes, inside = template.windows(length)
-            yield template, length, rows, at, mix(hashes + np.uint64(length)), inside
-
-
-_WINDOWS = "id long, at int, window long, slots array<long>"
-
-
-def _matching_windows(table: DataFrame, lengths: list[int], known: np.ndarray | None) -> DataFrame:
-    """(id, at, window, slots) of the windows of ``table`` (id, text), only
-    those in the sorted hashes ``known`` if given. A word that was replaced
-    has its hash in ``slots``, other words 0."""
-    ship_package(table.sparkSession)
-    units = _word_hashes(UNITS)
-    sent = None if known is None else table.sparkSession.sparkContext.broadcast(known)
-
-    def find(batches):
-        for batch in batches:
-            for template, length, rows, at, hashes, inside in _windows_of(batch["text"], lengths, units):
-                if sent is not None and len(sent.value):
-                    place = np.minimum(np.searchsorted(sent.value, hashes), len(sent.value) - 1)
-                    inside = inside & (sent.value[place] == hashes)
-                hit = np.flatnonzero(inside)
-                slots = template.slot[hit[:, None] + np.arange(length)].view(np.int64)
-                yield pa.record_batch([
-                    batch["id"].take(pa.array(rows[hit])), pa.array(at[hit], pa.int32()), pa.array(hashes[hit].view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(0, slots.size + 1, length, dtype=np.int32)[:len(hit) + 1],
-                                             pa.array(slots.ravel()))], ["id", "at", "window", "slots"])
-
-    return table.mapInArrow(find, _WINDOWS)
+            at = np.flatnonzero(inside)
+            low = np.searchsorted(known, hashes[at])
+            hit = low < len(known)
+            hit[hit] = known[low[hit]] == hashes[at[hit]]
+            at, low = at[hit], low[hit]
+            count = np.searchsorted(known, hashes[at], "right") - low
+            which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            at = np.repeat(at, count)
+            out.append(np.stack([rows[at], items[which], at - places[which]], 1))
+        return np.unique(np.concatenate(out), axis=0)
+
+    def align(self, item: int, form: np.ndarray, slot: np.ndarray, parts: np.ndarray, cover: float) -> tuple[float, bool] | None:
+        """Share of the item's words that these words hold in order, and
+        whether all slot values are the same; None if it holds too few or a
+        value of the item stands for several."""
+        asked, values, sizes = self.words[item]
+        if np.isin(asked, form).mean() < cover:
+            return None
+        held, exact, stands = 0, True, {}
+        for a, b, n in SequenceMatcher(None, asked.tolist(), form.tolist(), autojunk=False).get_matching_blocks():
+            if not n or values[a:a + n].all():  # placeholders alone say nothing
+                continue
+            held += n
+            for i in np.flatnonzero(values[a:a + n]).tolist():
+                if a + i in (0, len(asked) - 1) and parts[b + i] > sizes[a + i]:
+                    continue  # a name that runs on into the text around the item
+                here = int(slot[b + i])
+                exact &= here == int(values[a + i])
+                if stands.setdefault(int(values[a + i]), here) != here:
+                    return None
+        return (held / len(asked), exact) if held >= cover * len(asked) else None
+
+    def leaks(self, texts: pa.Array, cover: float):
+        """(row, item id, cover, exact) of every item that a text holds."""
+        for row, raw, offsets in text_slices(texts):
+            template = Template(raw, offsets, self.units)
+            best: dict[tuple[int, int], tuple[float, bool]] = {}
+            seen: dict[tuple[int, bytes, bytes], tuple[float, bool] | None] = {}
+            group = None
+            for text, item, begin in self.candidates(template).tolist():
+                size = len(self.words[item][0])
+                spare = max(2, size // 4)  # for words put in or left out
+                if group == (text, item) and begin <= covered:
+                    continue
+                group, covered = (text, item), begin + spare
+                span = slice(max(begin - spare, template.first[text]), min(begin + size + 2 * spare, template.first[text + 1]))
+                form, slot, parts = template.form[span], template.slot[span], template.parts[span]
+                key = item, form.tobytes(), slot.tobytes()
+                if key not in seen:
+                    seen[key] = self.align(item, form, slot, parts, cover)
+                if seen[key]:
+                    best[group] = max(best.get(group, (0.0, False)), seen[key])
+            for (text, item), (share, exact) in best.items():
+                yield row + text, self.ids[item], share, exact
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, cover: float = LEAST_COVER) -> DataFrame:
     """Which documents (doc_id, text) hold which benchmark items (item_id,
     text): (doc_id, item_id, cover, exact), one row for each pair. ``cover`` is
-    the share of the item's windows found, ``exact`` whether all slot values
-    are those of the item.
+    the share of the item's canonical words found in order, ``exact`` whether
+    all slot values found are those of the item.
 
-    Null and blank texts hold nothing. Items with fewer words than a window
-    count as one window of their own length; items without enough literal
-    words cannot be told from chance and are never found. Equal items are all
-    reported.
+    Null and blank texts hold nothing. Items without a window of enough
+    literal words cannot be told from chance and are never found. Equal items
+    are all reported.
     """
     spark = documents.sparkSession
     workspace(spark)
-    items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
-    size = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    short = [r[0] for r in items.select(size.alias("n")).where(F.col("n").between(LEAST_LITERAL, WINDOW - 1)).distinct().collect()]
-    parts = [_matching_windows(items.where(size >= WINDOW), [WINDOW], None)]
-    parts += [_matching_windows(items.where(size == n), [n], None) for n in sorted(short)]
-    asked = parts[0]
-    for part in parts[1:]:
-        asked = asked.unionByName(part)
-    asked = asked.toDF("item_id", "item_at", "window", "item_slots").checkpoint()
-    totals = asked.groupBy("item_id").agg(F.count("*").alias("windows"))
-
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    windows = asked.select("window").distinct().checkpoint()
-    passes = -(-windows.count() // BROADCAST_WINDOWS)
-    found = None
-    for k in range(passes):
-        known = windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == k).toArrow()["window"].to_numpy()
-        part = _matching_windows(texts, [WINDOW, *sorted(short)], np.sort(known.view(np.uint64)))
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = spark.createDataFrame([], _WINDOWS)
-
-    pairs = found.join(asked, "window")
-    # Each item window counts once, at the place in the document that the most
-    # windows of the item agree on.
-    placed = pairs.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.countDistinct("item_at").alias("hits"), F.min((F.col("slots") == F.col("item_slots")).cast("int")).alias("exact"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"))
-    consistent = F.size(F.array_distinct(F.transform("values", lambda v: v["item_slots"]))) == F.size("values")
-    return (placed.join(totals, "item_id").withColumn("cover", F.col("hits") / F.col("windows"))
-            .where((F.col("cover") >= cover) & consistent)
-            .groupBy(F.col("id").alias("doc_id"), "item_id")
-            .agg(F.max("cover").alias("cover"), (F.max("exact") == 1).alias("exact")))
+    ship_package(spark)
+    units = _word_hashes(UNITS)
+    items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where(
+        "id IS NOT NULL AND text IS NOT NULL").distinct().orderBy("id").toArrow()
+    texts = items["text"].cast(pa.large_string()).combine_chunks()
+    slices = [Template(raw, offsets, units) for _, raw, offsets in text_slices(texts)]
+    # Whole items go into one pass; the last word of each tells the pass.
+    ends = np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(t.first) for t in slices)]))
+    passes = np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // BROADCAST_WINDOWS)) + 1)
+    schema = "doc_id long, item_id long, cover double, exact boolean"
+
+    def search(sent):
+        def find(batches):
+            for batch in batches:
+                found = list(sent.value.leaks(batch["text"], cover))
+                rows, ids, shares, exact = zip(*found, strict=True) if found else ((), (), (), ())
+                yield pa.record_batch([batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()),
+                                       pa.array(shares, pa.float64()), pa.array(exact, pa.bool_())],
+                                      ["doc_id", "item_id", "cover", "exact"])
+
+        return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, schema)
+
+    out = None
+    for rows in passes:
+        part = Items(items["id"].take(pa.array(rows)).to_pylist(), texts.take(pa.array(rows)), units)
+        found = search(spark.sparkContext.broadcast(part))
+        out = found if out is None else out.unionByName(found)
+    return out.groupBy("doc_id", "item_id").agg(F.max("cover").alias("cover"), F.max("exact").alias("exact"))
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
