@@ -1,8 +1,9 @@
 """Finding benchmark questions in a corpus, also with other names, numbers
 or units, or with a few words edited.
 
-Words are put into a canonical form: numbers, capitalised names inside a
-sentence and units of measure become typed placeholders; all others lose their case and outer punctuation. Documents are searched for
+Words are put into a canonical form: numbers and amounts, names and units of
+measure become typed placeholders, a name of several words a single one; all
+others lose their case and outer punctuation. Documents are searched for
 windows of canonical words of the benchmark. Where one is found, the item is
 aligned with the words around it. Stock phrases alone do not make a leak: a
 document holds an item if enough of the item's words are found in order, and
@@ -52,27 +53,38 @@ def _word_hashes(values: list[str]) -> np.ndarray:
 class Template:
     """Canonical words of one slice of texts: ``form`` holds a word's hash or
     its placeholder, ``slot`` the hash of what was replaced and 0 elsewhere,
-    ``parts`` the number of words in it; row i has words first[i]:first[i+1]."""
+    ``parts`` the number of words in it; row i has words first[i]:first[i+1].
+    A capitalised word that begins a sentence is a name unless it is one of
+    the sorted hashes ``plain``."""
 
-    def __init__(self, raw: np.ndarray, offsets: np.ndarray, units: np.ndarray):
+    def __init__(self, raw: np.ndarray, offsets: np.ndarray, units: np.ndarray, plain: np.ndarray):
         words = Words(raw, offsets)
         starts, ends = words.starts.copy(), words.ends.copy()
         for _ in range(3):  # outer punctuation, up to three characters a side
             starts += (ends - starts > 1) & _OUTER[raw[starts]]
             ends -= (ends - starts > 1) & _OUTER[raw[ends - 1]]
         values = words.spans(starts, ends)
-        lead, second = (raw[np.minimum(starts + k, ends - 1)] for k in range(2))
+        lead, second, third = (raw[np.minimum(starts + k, ends - 1)] for k in range(3))
         begins = np.zeros(len(starts), bool)
         begins[words.first[:-1][words.first[:-1] < len(starts)]] = True
+        row_begins = begins.copy()
         begins[1:] |= _STOPS[raw[words.ends[:-1] - 1]]
         upper = (lead >= ord("A")) & (lead <= ord("Z"))
         name = upper & (ends - starts > 1) & ~((second >= ord("A")) & (second <= ord("Z")))
-        name &= ~begins
-        kinds = [(lead >= ord("0")) & (lead <= ord("9")), name, np.isin(values, units)]
+        self.lower = values[~upper]
+        name &= ~begins | ~np.isin(values, plain)
+        # Currency signs in UTF-8: $, then pound and yen, then euro and others.
+        sign = np.select([lead == ord("$"), (lead == 0xC2) & np.isin(second, (0xA3, 0xA5)),
+                          (lead == 0xE2) & (second == 0x82) & (third >= 0xA0)], [1, 2, 3], 0)
+        digit = raw[np.minimum(starts + sign, ends - 1)]
+        kinds = [(digit >= ord("0")) & (digit <= ord("9")), name, np.isin(values, units)]
         form = np.select(kinds, [_NUMBER, _NAME, _UNIT], values)
-        heads = np.arange(len(starts))
-        self.parts = np.ones(len(starts), np.int64)
-        place = np.zeros(len(starts), np.int64)
+        # Names with nothing but space between them are one.
+        joined = np.zeros(len(starts), bool)
+        joined[1:] = name[1:] & name[:-1] & ~row_begins[1:] & (ends[:-1] == words.ends[:-1]) & (starts[1:] == words.starts[1:])
+        heads = np.flatnonzero(~joined)
+        self.parts = np.diff(np.append(heads, len(starts)))
+        place = np.arange(len(starts)) - np.repeat(heads, self.parts)
         slot = np.where(kinds[0] | kinds[1] | kinds[2], mix(values + place.astype(np.uint64)), np.uint64(0))
         self.form = form[heads]
         self.slot = np.add.reduceat(slot, heads) if len(heads) else slot
@@ -95,12 +107,12 @@ class Items:
     """Benchmark items to search for: their canonical words, and their windows
     by length as (sorted hashes, item of each, place in the item of each)."""
 
-    def __init__(self, ids: list[int], texts: pa.Array, units: np.ndarray):
-        self.ids, self.units = ids, units
+    def __init__(self, ids: list[int], texts: pa.Array, units: np.ndarray, plain: np.ndarray):
+        self.ids, self.units, self.plain = ids, units, plain
         self.words: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         found: dict[int, list[tuple[np.ndarray, ...]]] = {}
         for row, raw, offsets in text_slices(texts):
-            template = Template(raw, offsets, units)
+            template = Template(raw, offsets, units, plain)
             sizes = np.diff(template.first)
             self.words += [(template.form[a:b], template.slot[a:b], template.parts[a:b])
                            for a, b in zip(template.first[:-1], template.first[1:], strict=True)]
@@ -158,7 +170,7 @@ class Items:
     def leaks(self, texts: pa.Array, cover: float):
         """(row, item id, cover, exact) of every item that a text holds."""
         for row, raw, offsets in text_slices(texts):
-            template = Template(raw, offsets, self.units)
+            template = Template(raw, offsets, self.units, self.plain)
             best: dict[tuple[int, int], tuple[float, bool]] = {}
             seen: dict[tuple[int, bytes, bytes], tuple[float, bool] | None] = {}
             group = None
@@ -192,11 +204,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cover: float = LEAST_
     spark = documents.sparkSession
     workspace(spark)
     ship_package(spark)
-    units = _word_hashes(UNITS)
+    units, none = _word_hashes(UNITS), np.zeros(0, np.uint64)
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where(
         "id IS NOT NULL AND text IS NOT NULL").distinct().orderBy("id").toArrow()
     texts = items["text"].cast(pa.large_string()).combine_chunks()
-    slices = [Template(raw, offsets, units) for _, raw, offsets in text_slices(texts)]
+    slices = [Template(raw, offsets, units, none) for _, raw, offsets in text_slices(texts)]
+    plain = np.unique(np.concatenate([none, *(t.lower for t in slices)]))
     # Whole items go into one pass; the last word of each tells the pass.
     ends = np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(t.first) for t in slices)]))
     passes = np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // BROADCAST_WINDOWS)) + 1)
@@ -215,7 +228,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cover: float = LEAST_
 
     out = None
     for rows in passes:
-        part = Items(items["id"].take(pa.array(rows)).to_pylist(), texts.take(pa.array(rows)), units)
+        part = Items(items["id"].take(pa.array(rows)).to_pylist(), texts.take(pa.array(rows)), units, plain)
         found = search(spark.sparkContext.broadcast(part))
         out = found if out is None else out.unionByName(found)
     return out.groupBy("doc_id", "item_id").agg(F.max("cover").alias("cover"), F.max("exact").alias("exact"))
