@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ from reelhouse.sources.parquet import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Most documents the model is trained on.
 TRAINING_ROWS = 400
+#: About the most words in a training example, which bounds its memory.
+TRAINING_WORDS = 40
 #: Most words in a span, and words of context on either side of a trigger.
 LONGEST = 5
 CONTEXT = 3
@@ -94,24 +97,21 @@ class SpanModel:
     def __init__(self):
         self.weights: dict[tuple[int, str], float] = {}
 
-    def _scores(self, words: list[str]) -> dict[tuple[int, int, int], tuple[float, list[tuple[int, str]]]]:
-        """Score and features of every (begin, end, kind); a plain word is a
-        span of its own."""
-        out = {}
-        for i in range(len(words)):
-            for j in range(i + 1, min(i + LONGEST, len(words)) + 1):
-                if not _TRIGGER.search(words[i]) or not _TRIGGER.search(words[j - 1]):
-                    if j > i + 1:
-                        continue
-                names = _features(words[i:j])
-                for kind in (-1, 0, 1, 2, 3) if j == i + 1 else (0, 1, 2, 3):
-                    keys = [(kind, n) for n in names]
-                    out[i, j, kind] = sum(self.weights.get(k, 0.0) for k in keys), keys
-        return out
+    def _scores(self, words: list[str], i: int) -> Iterator[tuple[tuple[int, int, int], float, list[tuple[int, str]]]]:
+        """Every (begin, end, kind) that begins at word ``i``, with its score
+        and features; a plain word is a span of its own."""
+        for j in range(i + 1, min(i + LONGEST, len(words)) + 1):
+            if j > i + 1 and not (_TRIGGER.search(words[i]) and _TRIGGER.search(words[j - 1])):
+                continue
+            names = _features(words[i:j])
+            for kind in (-1, 0, 1, 2, 3) if j == i + 1 else (0, 1, 2, 3):
+                keys = [(kind, n) for n in names]
+                yield (i, j, kind), sum(self.weights.get(k, 0.0) for k in keys), keys
 
     def learn(self, words: list[str], gold: set[tuple[int, int, int]], rate: float) -> None:
         """One step along the gradient of the likelihood of ``gold``."""
-        spans, n = self._scores(words), len(words)
+        n = len(words)
+        spans = {span: (score, keys) for i in range(n) for span, score, keys in self._scores(words, i)}
         forward, backward = np.full(n + 1, -np.inf), np.full(n + 1, -np.inf)
         forward[0] = backward[n] = 0.0
         order = sorted(spans)
@@ -128,9 +128,10 @@ class SpanModel:
     def best(self, words: list[str]) -> list[tuple[int, int, int]]:
         """The most probable spans (begin, end, kind), plain words left out."""
         best: list[tuple[float, tuple[int, int, int] | None]] = [(0.0, None)] + [(-np.inf, None)] * len(words)
-        for (i, j, kind), (score, _) in sorted(self._scores(words).items(), key=lambda s: (s[0][1], s[0])):
-            if best[i][0] + score > best[j][0]:
-                best[j] = best[i][0] + score, (i, j, kind)
+        for at in range(len(words)):
+            for span, score, _ in self._scores(words, at):
+                if best[at][0] + score > best[span[1]][0]:
+                    best[span[1]] = best[at][0] + score, span
         out, at = [], len(words)
         while at:
             span = best[at][1]
@@ -140,9 +141,9 @@ class SpanModel:
         return out[::-1]
 
 
-def _windows(text: str) -> Iterator[list[re.Match]]:
-    """The words around each trigger; windows that would touch are one, up to
-    a length that keeps the work on long tables of numbers linear."""
+def _windows(text: str, most: float = float("inf")) -> Iterator[list[re.Match]]:
+    """The words around each trigger; windows that would touch are one, cut
+    only after ``most`` words if given."""
     window: list[re.Match] = []
     quiet = CONTEXT
     before: list[re.Match] = []
@@ -155,7 +156,7 @@ def _windows(text: str) -> Iterator[list[re.Match]]:
             quiet += 1
         else:
             before = [*before[-CONTEXT + 1:], word]
-        if window and (quiet == CONTEXT or len(window) >= 40):
+        if window and (quiet == CONTEXT or len(window) >= most):
             yield window
             window, quiet = [], CONTEXT
     if window:
@@ -177,7 +178,7 @@ def train(texts: list[str], rounds: int = 4) -> SpanModel:
     rng, model, examples = random.Random(7), SpanModel(), []
     for text in texts:
         spans = rule_spans(text)
-        for window in _windows(text):
+        for window in _windows(text, TRAINING_WORDS):
             words, gold, at = [], set(), 0
             while at < len(window):
                 here = next(((s, k, e) for s, k, e in spans if window[at].start() <= s < window[at].end()), None)
@@ -205,15 +206,26 @@ def train(texts: list[str], rounds: int = 4) -> SpanModel:
 
 def model_spans(text: str, model: SpanModel, known: list[Span]) -> list[Span]:
     """Spans the model finds that do not overlap those already ``known``."""
-    found = []
+    found, starts, ends = [], [], []
+    for start, _, end in sorted(known):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def taken(start: int, end: int) -> bool:
+        last = bisect_left(starts, end) - 1
+        return last >= 0 and start < ends[last]
+
     for window in _windows(text):
-        if all(any(s < w.end() and w.start() < e for s, _, e in known) for w in window if _TRIGGER.search(w[0])):
+        if all(taken(w.start(), w.end()) for w in window if _TRIGGER.search(w[0])):
             continue
         for i, j, kind in model.best([w[0] for w in window]):
             raw = text[window[i].start():window[j - 1].end()]
             start = window[i].start() + len(raw) - len(raw.lstrip(".,;:!?\"'"))
             end = start + len(raw.strip(".,;:!?\"'"))
-            if end > start and not any(s < end and start < e for s, _, e in known):
+            if end > start and not taken(start, end):
                 found.append((start, kind, end))
     return found
 
