@@ -30,9 +30,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of each near-duplicate group: texts
-    that share 80% of their shingles of five words."""
-    kept = jaccard.similar_documents(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    that share 80% of their shingles of five words. Documents without an id
+    stay."""
+    copies = jaccard.similar_documents(docs, words=5, percent=80).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
