@@ -1,11 +1,11 @@
-"""Removal of passages that repeat across documents, wherever they start.
+"""Removal of passages that repeat in a corpus, wherever they start.
 
 Texts are cut where a gear rolling hash of the last 16 bytes meets a
 condition. The cuts depend on nearby content alone, so a passage is cut the
 same way in every document, also after insertions before it. Chunks whose
-digest occurs in several documents are repeats; adjoining repeats form a
-passage, and passages of some length are removed from all documents but the
-one with the least id.
+digest occurs more than once are repeats; adjoining repeats form a passage,
+and passages of some length are removed from all places but the first, in the
+document with the least id.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ LEAST_PASSAGE = 160
 BROADCAST_IDS = 1_000_000
 
 _GEAR = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-PASSAGES = "doc_id long, passages array<struct<start:long,size:long,first_doc_id:long>>"
+PASSAGES = "doc_id long, passages array<struct<start:long,size:long,first_doc_id:long,kept:boolean>>"
 
 
 def chunk_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -73,24 +73,29 @@ def text_chunks(documents: DataFrame) -> DataFrame:
 
 def repeated_passages(documents: DataFrame, least: int = LEAST_PASSAGE) -> DataFrame:
     """(doc_id, passages) of every document that holds a passage of at least
-    ``least`` bytes whose chunks occur in other documents too. A passage has
-    its start and size in bytes and the least id of a document that holds its
-    first chunk. Repeats within one document do not count."""
+    ``least`` bytes whose chunks occur elsewhere too, in other documents or in
+    the same. A passage has its start and size in bytes, the least id of a
+    document that holds its first chunk, and whether it is ``kept`` because
+    this is its first place."""
     chunks = text_chunks(documents)
-    shared = chunks.groupBy("a", "b").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where(
-        "least < most").select("a", "b", "least")
+    shared = chunks.groupBy("a", "b").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where(
+        "n > 1").select("a", "b", "least")
     runs = chunks.join(shared, ["a", "b"]).groupBy("doc_id").agg(F.array_sort(F.collect_list(
-        F.struct("start", "size", F.col("least").alias("first_doc_id")))).alias("chunks"))
+        F.struct("start", "size", F.col("least").alias("first_doc_id"), "a", "b"))).alias("chunks"))
 
     def join_runs(batches):
         for batch in batches:
             ids, found = [], []
             for doc, parts in zip(batch["doc_id"].to_pylist(), batch["chunks"].to_pylist(), strict=True):
                 runs: list[list[dict]] = []
+                seen = set()
                 for part in parts:
+                    digest = part.pop("a"), part.pop("b")
+                    part["kept"] = part["first_doc_id"] == doc and digest not in seen
+                    seen.add(digest)
                     if runs and runs[-1][-1]["start"] + runs[-1][-1]["size"] == part["start"]:
                         # What this document keeps stays apart from what goes.
-                        if (runs[-1][-1]["first_doc_id"] == doc) == (part["first_doc_id"] == doc):
+                        if runs[-1][-1]["kept"] == part["kept"]:
                             runs[-1][-1]["size"] += part["size"]
                         else:
                             runs[-1].append(part)
@@ -101,36 +106,39 @@ def repeated_passages(documents: DataFrame, least: int = LEAST_PASSAGE) -> DataF
                     ids.append(doc)
                     found.append(runs)
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.struct(
-                [(n, pa.int64()) for n in ("start", "size", "first_doc_id")])))], ["doc_id", "passages"])
+                [*((n, pa.int64()) for n in ("start", "size", "first_doc_id")), ("kept", pa.bool_())])))], ["doc_id", "passages"])
 
     return runs.mapInArrow(join_runs, PASSAGES)
 
 
 def drop_repeated_passages(documents: DataFrame, least: int = LEAST_PASSAGE) -> DataFrame:
-    """The documents (doc_id, text) that hold repeated passages: doc_id, the
-    ``passages``, and ``text`` without those that another document keeps. All
-    other documents are unaffected and not returned; null and empty texts hold
-    no passages. Ids are expected to be unique and not null."""
+    """All documents (doc_id, text): doc_id, the repeated ``passages`` (null if
+    there are none), and ``text`` without those that are kept elsewhere. Null
+    and empty texts hold no passages; documents without an id stay as they
+    are. Ids are expected to be unique."""
     workspace(documents.sparkSession)
     found = repeated_passages(documents, least).checkpoint()
 
     @F.arrow_udf("string")
-    def rest(doc_ids: pa.Array, texts: pa.Array, passages: pa.Array) -> pa.Array:
+    def rest(texts: pa.Array, passages: pa.Array) -> pa.Array:
         out = []
-        for doc, text, cuts in zip(doc_ids.to_pylist(), texts.to_pylist(), passages.to_pylist(), strict=True):
+        for text, cuts in zip(texts.to_pylist(), passages.to_pylist(), strict=True):
+            if text is None or cuts is None:
+                out.append(None)
+                continue
             raw, kept, at = text.encode(), [], 0
             for cut in cuts:
-                if cut["first_doc_id"] != doc:
+                if not cut["kept"]:
                     kept.append(raw[at:cut["start"]])
                     at = cut["start"] + cut["size"]
             out.append(b"".join([*kept, raw[at:]]).decode())
         return pa.array(out, pa.string())
 
     return documents.select(F.col("doc_id").cast("long"), "text").join(
-        broadcast_if_small(found, BROADCAST_IDS, F.size("passages")), "doc_id").select(
-        "doc_id", "passages", rest("doc_id", "text", "passages").alias("text"))
+        broadcast_if_small(found, BROADCAST_IDS, F.size("passages")), "doc_id", "left").select(
+        "doc_id", "passages", F.coalesce(rest(F.when(F.col("passages").isNotNull(), F.col("text")), "passages"), "text").alias("text"))
 
 
 def documents_with_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document that shares a passage with another one."""
+    """All documents, repeated passages removed."""
     return drop_repeated_passages(read_table(spark, folder, "documents"))
