@@ -5,8 +5,9 @@ batch at once from its UTF-8 bytes, so no Python code runs per word. Batches
 are taken in slices of about ``SLICE_BYTES`` of text (a longer single text is
 a slice of its own), which bounds the working memory.
 
-A word is a run of bytes other than the space and the bytes 0x09 to 0x0D;
-with ``fold`` the letters A-Z count as a-z. A null text has no words.
+A word is a run of bytes other than the space and the bytes 0x09 to 0x0D, or
+than those a caller names; with ``fold`` the letters A-Z count as a-z. A null
+text has no words.
 """
 
 from __future__ import annotations
@@ -78,11 +79,12 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 class Words:
     """The words of one slice of texts: byte ``starts`` and ``ends``, their
     64-bit ``hashes``, and ``first``: row i has words first[i]:first[i+1].
-    ``spans`` hashes any other bytes of the slice."""
+    ``spans`` hashes any other bytes of the slice. ``separators`` says of each
+    of the 256 byte values whether it lies between words."""
 
-    def __init__(self, raw: np.ndarray, offsets: np.ndarray, fold: bool = True):
+    def __init__(self, raw: np.ndarray, offsets: np.ndarray, fold: bool = True, separators: np.ndarray = _SPACE):
         self.raw = _FOLD[raw] if fold else raw
-        space = _SPACE[raw]
+        space = separators[raw]
         begins = ~space
         begins[1:] &= space[:-1]
         stops = np.zeros(len(raw) + 1, bool)
