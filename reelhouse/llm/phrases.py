@@ -141,7 +141,7 @@ def _bases(first: np.ndarray, labels: np.ndarray) -> np.ndarray:
     random places are tried for all groups of similar size at once."""
     rng, size = np.random.default_rng(1), np.diff(first)
     bases, taken = np.zeros(len(size), np.int64), np.ones(1, bool)
-    for least in (128, 64, 32, 16, 8, 4, 2, 1):
+    for least in (256, 128, 64, 32, 16, 8, 4, 2, 1):
         waiting = np.flatnonzero((size >= least) & (size < 2 * least))
         step, won = (256 if least >= 16 else 1), 0
         while len(waiting):

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 
 from reelhouse.llm import phrases
@@ -68,8 +69,6 @@ def test_trie_finds_every_phrase():
     held = sorted({" ".join(f"w{rng.randrange(900)}" for _ in range(rng.randint(1, 4))) for _ in range(5000)})
     trie = phrases.PhraseTrie(pa.array(held))
     text = " ".join(held).encode()
-    import numpy as np
-
     pieces = phrases.Pieces(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
     words, found = text.decode().split(), Counter()
     for _, index in trie.find(pieces):
