@@ -4,7 +4,7 @@
 and without its last word are. So phrases are sieved length by length over all
 languages together: tasks add up hashes of those runs of words whose two
 shorter runs passed before, and the runs that reach the least count pass into
-a bitmap of fixed size. Bitmaps and hashes can only let too much through.
+a bitmap of bounded size. Bitmaps and hashes can only let too much through.
 
 **Counts.** The phrases that passed are put into double-array tries of bounded
 size, each sent to all executors. There every position of a text holds one
@@ -31,7 +31,9 @@ from reelhouse.sources.parquet import read_table
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
-#: Bits of the bitmap that tells which phrases of one length passed.
+#: Bits for each phrase in the bitmap that tells which phrases of one length
+#: passed, and the most bits of a bitmap.
+PHRASE_BITS = 32
 BITMAP_BITS = 1 << 27
 #: Phrases of one trie; more are counted with several tries, one after another.
 TRIE_PHRASES = 2_000_000
@@ -74,7 +76,7 @@ class Pieces(Words):
 
 
 def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(BITMAP_BITS - 1)
+    place = hashes & np.uint64(64 * len(bitmap) - 1)
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -104,11 +106,13 @@ def frequent_bitmaps(texts: DataFrame, longest: int, least: int) -> list[np.ndar
                 hashes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
                 yield pa.record_batch([hashes.view(np.int64), n], ["hash", "n"])
 
-        place = F.col("hash").bitwiseAND(F.lit(BITMAP_BITS - 1))
-        rows = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(
-            F.col("n") >= least).groupBy(F.shiftright(place, 6).alias("word")).agg(
+        passed = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(
+            F.col("n") >= least).select("hash").checkpoint()
+        shared.destroy()
+        bits = min(BITMAP_BITS, 1 << (64 + PHRASE_BITS * passed.count()).bit_length())
+        rows = passed.groupBy(F.shiftright(F.col("hash").bitwiseAND(F.lit(bits - 1)), 6).alias("word")).agg(
             F.expr("bit_or(shiftleft(1L, cast(hash & 63 AS INT)))").alias("bits")).toArrow()
-        bitmap = np.zeros(BITMAP_BITS // 64, np.uint64)
+        bitmap = np.zeros(bits // 64, np.uint64)
         bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
         bitmaps.append(bitmap)
     return bitmaps
@@ -274,6 +278,7 @@ def count_phrases(documents: DataFrame, phrases: DataFrame) -> DataFrame:
 
         counted.append(documents.mapInArrow(count, "lang string, id long, n long").groupBy("lang", "id").agg(
             F.sum("n").alias("n")).checkpoint())
+        shared.destroy()
     out = counted[0]
     for more in counted[1:]:
         out = out.unionByName(more)
