@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.tables import hash_bitmap, in_bitmap
 from reelhouse.llm.words import Words, text_slices
 from reelhouse.session import ship_package, workspace
 from reelhouse.sources.parquet import read_table
@@ -31,10 +32,8 @@ from reelhouse.sources.parquet import read_table
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
-#: Bits for each phrase in the bitmap that tells which phrases of one length
-#: passed, and the most bits of a bitmap.
+#: Bits for each phrase in the bitmap that tells which of one length passed.
 PHRASE_BITS = 32
-BITMAP_BITS = 1 << 27
 #: Phrases of one trie; more are counted with several tries, one after another.
 TRIE_PHRASES = 2_000_000
 
@@ -75,18 +74,13 @@ class Pieces(Words):
         return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets[::length].copy()), pa.py_buffer(text)).cast(pa.string())
 
 
-def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(64 * len(bitmap) - 1)
-    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _passing(pieces: Pieces, length: int, bitmaps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Runs of ``length`` words both of whose shorter runs passed."""
     at, hashes = pieces.runs(length)
     if length > 1:
         shorter = np.zeros(len(pieces.starts) + 1, bool)
         starts, found = pieces.runs(length - 1)
-        shorter[starts] = _in_bitmap(bitmaps[length - 2], found)
+        shorter[starts] = in_bitmap(bitmaps[length - 2], found)
         keep = shorter[at] & shorter[at + 1]
         at, hashes = at[keep], hashes[keep]
     return at, hashes
@@ -109,12 +103,7 @@ def frequent_bitmaps(texts: DataFrame, longest: int, least: int) -> list[np.ndar
         passed = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(
             F.col("n") >= least).select("hash").checkpoint()
         shared.destroy()
-        bits = min(BITMAP_BITS, 1 << (64 + PHRASE_BITS * passed.count()).bit_length())
-        rows = passed.groupBy(F.shiftright(F.col("hash").bitwiseAND(F.lit(bits - 1)), 6).alias("word")).agg(
-            F.expr("bit_or(shiftleft(1L, cast(hash & 63 AS INT)))").alias("bits")).toArrow()
-        bitmap = np.zeros(bits // 64, np.uint64)
-        bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-        bitmaps.append(bitmap)
+        bitmaps.append(hash_bitmap(passed, PHRASE_BITS))
     return bitmaps
 
 
@@ -130,7 +119,7 @@ def candidate_phrases(texts: DataFrame, longest: int, least: int) -> DataFrame:
                 pieces = Pieces(raw, offsets)
                 for length in range(1, longest + 1):
                     at, hashes = _passing(pieces, length, shared.value)
-                    passed = _in_bitmap(shared.value[length - 1], hashes)
+                    passed = in_bitmap(shared.value[length - 1], hashes)
                     hashes, first = np.unique(hashes[passed], return_index=True)
                     new = ~np.isin(hashes, seen, assume_unique=True)
                     seen = np.concatenate((seen, hashes[new]))

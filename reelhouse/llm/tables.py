@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: The most bits of a bitmap of hashes; it is sent to every executor.
+BITMAP_BITS = 1 << 27
+
 
 def broadcast_if_small(df: DataFrame, max_cells: int, cells: Column | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_cells`` rows, or
@@ -21,3 +25,21 @@ def fresh_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def hash_bitmap(hashes: DataFrame, bits_each: int) -> np.ndarray:
+    """A bitmap that holds all ``hashes`` (hash long), with ``bits_each`` bits
+    or more for each as far as ``BITMAP_BITS`` allow. Other hashes may seem to
+    be in it. Pass a checkpointed table."""
+    bits = min(BITMAP_BITS, 1 << (64 + bits_each * hashes.count()).bit_length())
+    rows = hashes.groupBy(F.shiftright(F.col("hash").bitwiseAND(F.lit(bits - 1)), 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(hash & 63 AS INT)))").alias("bits")).toArrow()
+    bitmap = np.zeros(bits // 64, np.uint64)
+    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` (unsigned) the bitmap holds."""
+    place = hashes & np.uint64(64 * len(bitmap) - 1)
+    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
