@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import broadcast_if_small, hash_bitmap, in_bitmap
@@ -47,25 +47,27 @@ class Segments:
 
     def __init__(self, raw: np.ndarray, offsets: np.ndarray, length: int):
         self.spans, anchor = SpanHash(raw), min(ANCHOR, length)
-        places = np.arange(max(0, len(raw) - anchor + 1))
-        least = self.spans(places, places + anchor)
+        least = self.spans.windows(anchor)
         wanted, width = length - anchor + 1, 1
         while width < wanted:
             step = min(width, wanted - width)
             least = np.minimum(least[:-step], least[step:])
             width += step
-        # Windows that run past their text start in its last bytes.
-        row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
-        at = np.flatnonzero(np.arange(len(least)) + length <= offsets[row + 1])
-        least, row = least[at], row[at]
-        new = np.ones(len(at), bool)
-        new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
+        # Runs of windows with one anchor. The last places of a text, where no
+        # whole window starts, make runs of their own, which are dropped.
+        new = np.ones(len(least) + 1, bool)
+        new[1:-1] = least[1:] != least[:-1]
+        stops = np.maximum(offsets[1:] - length + 1, offsets[:-1])
+        new[np.minimum(np.concatenate((offsets, stops)), len(least))] = True
         begins = np.flatnonzero(new)
-        new |= (np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))) % SEGMENT_WINDOWS == 0
-        begins = np.flatnonzero(new)
-        last = np.append(begins[1:], len(at)) - 1 if len(at) else begins
-        self.anchors, self.rows = least[begins], row[begins]
-        self.starts, self.ends = at[begins], at[last] + length
+        size, begins = np.diff(begins), begins[:-1]
+        parts = -(-size // SEGMENT_WINDOWS)
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        begins, last = np.repeat(begins, parts) + part * SEGMENT_WINDOWS, np.repeat(begins + size - 1, parts)
+        rows = np.searchsorted(offsets, begins, "right") - 1
+        self.anchors, self.rows = least[begins], rows
+        self.starts, self.ends = begins, np.minimum(last, begins + SEGMENT_WINDOWS - 1) + length
+        self.keep(begins + length <= offsets[rows + 1])
 
     def keep(self, chosen: np.ndarray) -> None:
         self.anchors, self.rows = self.anchors[chosen], self.rows[chosen]
@@ -77,23 +79,37 @@ class Segments:
 
 
 def shared_anchors(documents: DataFrame, length: int) -> DataFrame:
-    """(hash) of every anchor that several rows of ``documents`` hold."""
+    """(hash) of every anchor that several rows of ``documents`` hold; of a
+    hash only the lowest bits are given, 38 or more. Tasks send the anchors in
+    sorted blocks of four bytes each."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 << max(6, (size >> 28).bit_length())
+
     def anchors(batches):
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for _, raw, offsets in text_slices(batch["text"]):
+            found, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for row, raw, offsets in text_slices(batch["text"]):
                 here = Segments(raw, offsets, length)
-                order = np.lexsort((here.rows, here.anchors))
-                hashes, rows = here.anchors[order], here.rows[order]
-                new = np.ones(len(hashes), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
-                found.append(hashes[new])
-            hashes, n = np.unique(np.concatenate(found), return_counts=True)
-            # One row says that this batch has the anchor, two say that
-            # several of its texts have it.
-            yield pa.record_batch([np.repeat(hashes, np.minimum(n, 2)).view(np.int64)], ["hash"])
-
-    return documents.select("text").mapInArrow(anchors, "hash long").groupBy("hash").count().where("count > 1").select("hash")
+                found.append(here.anchors & np.uint64((blocks << 32) - 1))
+                rows.append(row + here.rows)
+            hashes, rows = np.concatenate(found), np.concatenate(rows)
+            order = np.argsort(hashes, kind="stable")
+            hashes, rows = hashes[order], rows[order]
+            first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
+            last = np.append(first[1:], len(rows)) - 1
+            # Twice if several texts of this batch have the anchor.
+            hashes = np.repeat(hashes[first], 1 + (rows[first] != rows[last]) if len(first) else first)
+            ends = np.searchsorted(hashes, np.arange(blocks + 1, dtype=np.uint64) << np.uint64(32))
+            yield pa.record_batch([pa.array(np.arange(blocks)), pa.Array.from_buffers(
+                pa.large_binary(), blocks, [None, pa.py_buffer(4 * ends), pa.py_buffer(hashes.astype(np.uint32))]).cast(pa.binary())],
+                ["block", "hashes"])
+
+    def shared(table: pa.Table) -> pa.Table:
+        hashes = np.sort(np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint32))
+        again = np.unique(hashes[1:][hashes[1:] == hashes[:-1]]).astype(np.int64)
+        return pa.table([again + (table["block"][0].as_py() << 32)], ["hash"])
+
+    return documents.select("text").mapInArrow(anchors, "block long, hashes binary").groupBy("block").applyInArrow(shared, "hash long")
 
 
 def _rotations(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -170,9 +186,9 @@ RUNS = "anchor long, key long, first int, last int, least long"
 
 
 def merged_windows(segments: DataFrame, length: int) -> DataFrame:
-    """(anchor, key, first, last, least) of ``segments`` (anchor, key, segment,
-    least): runs of windows of a segment, by number, with the least document
-    that has them."""
+    """(anchor, key, first, last, least) of ``segments`` (merge, anchor, key,
+    segment, least): runs of windows of a segment, by number, with the least
+    document that has them. Segments of one ``merge`` are compared."""
     def merge(table: pa.Table) -> pa.Table:
         found = least_documents(table["segment"].to_pylist(), table["least"].to_numpy(), length)
         row = np.repeat(np.arange(len(found)), [len(f) for f in found])
@@ -186,8 +202,7 @@ def merged_windows(segments: DataFrame, length: int) -> DataFrame:
         return pa.table([table["anchor"].take(rows), table["key"].take(rows), pa.array(number[begins].astype(np.int32)),
                          pa.array(number[last].astype(np.int32)), pa.array(least[begins])], ["anchor", "key", "first", "last", "least"])
 
-    merges = max(1, segments.count() // MERGE_SEGMENTS)
-    return segments.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(merges)).alias("merge")).applyInArrow(merge, RUNS)
+    return segments.groupBy("merge").applyInArrow(merge, RUNS)
 
 
 def hashed_windows(segments: DataFrame, length: int) -> DataFrame:
@@ -209,45 +224,70 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     spark = documents.sparkSession
     ship_package(spark)
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    known = spark.sparkContext.broadcast(hash_bitmap(shared_anchors(documents, length).checkpoint(), ANCHOR_BITS))
+    shared = spark.sparkContext.broadcast(hash_bitmap(shared_anchors(documents, length).checkpoint(), ANCHOR_BITS))
 
-    def candidates(batch):
+    def candidates(batch, bitmap):
         ids = batch["doc_id"].to_numpy()
         for row, raw, offsets in text_slices(batch["text"]):
             here = Segments(raw, offsets, length)
-            here.keep(in_bitmap(known.value, here.anchors))
+            here.keep(in_bitmap(bitmap, here.anchors))
             yield ids[row + here.rows], raw, offsets, here
 
+    def first_places(ids, keys):
+        """The place with the least id for each key."""
+        order = np.lexsort((ids, keys))
+        new = np.ones(len(order), bool)
+        new[1:] = keys[order][1:] != keys[order][:-1]
+        return order[new]
+
+    def keys(batches):
+        for batch in batches:
+            found = [(here.anchors, here.keys, ids) for ids, _, _, here in candidates(batch, shared.value)]
+            if found:
+                anchors, keys, ids = map(np.concatenate, zip(*found, strict=True))
+                chosen = first_places(ids, keys)
+                yield pa.record_batch([anchors[chosen].view(np.int64), keys[chosen], ids[chosen]], ["anchor", "key", "least"])
+
+    # Equal segments of a batch are one row, so few rows share an anchor even
+    # if most documents hold it.
+    found = documents.mapInArrow(keys, "anchor long, key long, least long").repartition("anchor").groupBy("anchor", "key").agg(
+        F.min("least").alias("least")).withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).checkpoint()
+    several = found.where("n > 1")
+    merges = max(1, several.count() // MERGE_SEGMENTS)
+    compared = spark.sparkContext.broadcast(hash_bitmap(several.select(F.col("anchor").alias("hash")).distinct(), ANCHOR_BITS))
+
     def segments(batches):
         for batch in batches:
-            for ids, raw, _, here in candidates(batch):
-                order = np.lexsort((ids, here.keys))
-                order = order[np.diff(here.keys[order], prepend=0) != 0] if len(order) else order
-                here.keep(order)
+            for ids, raw, _, here in candidates(batch, compared.value):
+                chosen = first_places(ids, here.keys)
+                here.keep(chosen)
                 size = here.ends - here.starts
                 ends = np.concatenate(([0], np.cumsum(size)))
                 text = raw[np.arange(ends[-1]) + np.repeat(here.starts - ends[:-1], size)]
                 yield pa.record_batch([pa.array(here.anchors.view(np.int64)), pa.array(here.keys), pa.Array.from_buffers(
                     pa.large_binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(text)]).cast(pa.binary()),
-                    pa.array(ids[order])], ["anchor", "key", "segment", "least"])
+                    pa.array(ids[chosen])], ["anchor", "key", "segment", "least"])
+
+    crowded = F.broadcast(several.where(F.col("n") > ANCHOR_SEGMENTS).select("anchor").distinct())  # few: each has many segments
+    rows = documents.mapInArrow(segments, "anchor long, key long, segment binary, least long")
+    merge = F.pmod(F.xxhash64("anchor"), F.lit(merges)).alias("merge")
+    ordinary = rows.join(crowded, "anchor", "left_anti").select(merge, "*").repartition("merge").groupBy(
+        "merge", "anchor", "key", "segment").agg(F.min("least").alias("least"))
+    # The only segment of an anchor repeats as a whole or not at all.
+    runs = found.where("n = 1").select("anchor", "key", F.lit(0).alias("first"), F.lit(None).cast("int").alias("last"), "least")
+    runs = runs.unionByName(merged_windows(ordinary, length)).unionByName(
+        hashed_windows(rows.join(crowded, "anchor", "left_semi"), length))
 
     def places(batches):
         for batch in batches:
-            for ids, _, offsets, here in candidates(batch):
-                yield pa.record_batch([ids, here.starts - offsets[here.rows], here.anchors.view(np.int64), here.keys],
-                                      ["doc_id", "start", "anchor", "key"])
+            for ids, _, offsets, here in candidates(batch, shared.value):
+                yield pa.record_batch([ids, here.starts - offsets[here.rows], (here.ends - here.starts - length).astype(np.int32),
+                                       here.anchors.view(np.int64), here.keys], ["doc_id", "start", "whole", "anchor", "key"])
 
-    found = documents.mapInArrow(segments, "anchor long, key long, segment binary, least long").groupBy(
-        "anchor", "key", "segment").agg(F.min("least").alias("least"))
-    found = found.join(found.groupBy("anchor").agg(F.count("*").alias("n")), "anchor").checkpoint()
-    # The only segment of an anchor repeats as a whole or not at all.
-    runs = found.where("n = 1").select("anchor", "key", F.lit(0).alias("first"),
-                                       (F.length("segment") - length).alias("last"), "least")
-    runs = runs.unionByName(merged_windows(found.where(F.col("n").between(2, ANCHOR_SEGMENTS)), length)).unionByName(
-        hashed_windows(found.where(F.col("n") > ANCHOR_SEGMENTS), length))
-    return documents.mapInArrow(places, "doc_id long, start long, anchor long, key long").join(
+    return documents.mapInArrow(places, "doc_id long, start long, whole int, anchor long, key long").join(
         runs, ["anchor", "key"]).where("least < doc_id").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
-            (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end")))).alias("spans"))
+            (F.col("start") + F.col("first")).alias("start"),
+            (F.col("start") + F.coalesce("last", "whole") + length).alias("end")))).alias("spans"))
 
 
 def drop_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:

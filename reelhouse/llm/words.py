@@ -60,6 +60,13 @@ class SpanHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
+    def windows(self, length: int) -> np.ndarray:
+        """The hash of every span of ``length`` values."""
+        if length >= len(self._sums):
+            return np.zeros(0, np.uint64)
+        sums = self._sums[length:] - self._sums[:-length]
+        return mix(sums * self._inverse[:len(sums)])
+
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The texts of ``column`` as (first row, bytes, row offsets) slices."""
