@@ -34,8 +34,8 @@ SEGMENT_WINDOWS = 32
 ANCHOR_BITS = 16
 #: Segments of one shard, of one merge on average, and of one anchor at most;
 #: the windows of anchors with more are compared by their hashes.
-SHARD_SEGMENTS = 4_000
-MERGE_SEGMENTS = 32_000
+SHARD_SEGMENTS = 2_000
+MERGE_SEGMENTS = 8_000
 ANCHOR_SEGMENTS = 200_000
 #: Removed spans are sent to every executor up to this many.
 BROADCAST_SPANS = 2_000_000
@@ -112,26 +112,29 @@ def shared_anchors(documents: DataFrame, length: int) -> DataFrame:
     return documents.select("text").mapInArrow(anchors, "block long, hashes binary").groupBy("block").applyInArrow(shared, "hash long")
 
 
-def _rotations(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The two bytes before each place of ``texts``, each closed by an end
-    mark and read as a circle, and the place two before."""
-    size = np.array([len(t) + 1 for t in texts])
-    first = np.repeat(np.cumsum(size) - size, size)
-    raw = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8).astype(np.uint16)
-    places = np.arange(len(raw), dtype=np.int32)
-    before = np.where(places > first, places - 1, first + np.repeat(size, size) - 1).astype(np.int32)
-    two = before[before]
-    return raw[two] << np.uint16(8) | raw[before], two
-
-
 def sorted_transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The places of all suffixes of ``texts`` in order, and their transform:
-    the two bytes before each."""
-    pairs, two = _rotations(texts)
-    order = np.arange(len(pairs), dtype=np.int32)
-    for _ in range(max(map(len, texts)) // 2 + 1):
-        order = two[order[np.argsort(pairs[order], kind="stable")]]
-    return order, pairs[order]
+    the two bytes before each. Each text is closed by an end mark and read as a
+    circle. Ranks by the first 8 bytes are doubled in length until they cover
+    the longest text."""
+    size = np.array([len(t) + 1 for t in texts])
+    ends = np.repeat(np.cumsum(size), size)
+    raw = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)
+    after = np.arange(1, len(raw) + 1, dtype=np.int32)
+    after[after == ends] -= size
+    before = np.empty_like(after)
+    before[after] = np.arange(len(raw), dtype=np.int32)
+    pairs = raw[before[before]].astype(np.uint16) << np.uint16(8) | raw[before]
+    rank, covered = raw.astype(np.uint64), 1
+    while True:
+        rank = rank << np.uint64(8 * covered if covered < 8 else 32) | rank[after]
+        after, covered = after[after], 2 * covered
+        if covered >= 8:
+            order = np.argsort(rank)
+            ordered = rank[order]
+            rank[order] = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1]))).astype(np.uint64)
+            if covered >= size.max():
+                return order, pairs[order]
 
 
 def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +143,8 @@ def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndar
     shard after the other, go; and the interval of each place of the merged
     order, numbered from 0, in which these bytes are equal."""
     pairs = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
+    shard = np.repeat(np.arange(len(transforms), dtype=np.uint8 if len(transforms) < 256 else np.uint16),
+                      [len(t) for t in transforms])
     interval = np.zeros(len(pairs), np.int32)
     merged = np.empty_like(pairs)
     for _ in range(length // 2):
@@ -187,8 +191,9 @@ RUNS = "anchor long, key long, first int, last int, least long"
 
 def merged_windows(segments: DataFrame, length: int) -> DataFrame:
     """(anchor, key, first, last, least) of ``segments`` (merge, anchor, key,
-    segment, least): runs of windows of a segment, by number, with the least
-    document that has them. Segments of one ``merge`` are compared."""
+    segment, least, most): runs of windows of a segment, by number, with the
+    least document that has them, if it comes before the last document that has
+    the segment. Segments of one ``merge`` are compared."""
     def merge(table: pa.Table) -> pa.Table:
         found = least_documents(table["segment"].to_pylist(), table["least"].to_numpy(), length)
         row = np.repeat(np.arange(len(found)), [len(f) for f in found])
@@ -198,6 +203,8 @@ def merged_windows(segments: DataFrame, length: int) -> DataFrame:
         new[1:] = (row[1:] != row[:-1]) | (least[1:] != least[:-1])
         begins = np.flatnonzero(new)
         last = np.append(begins[1:], len(row)) - 1
+        early = least[begins] < table["most"].to_numpy()[row[begins]]
+        begins, last = begins[early], last[early]
         rows = pa.array(row[begins])
         return pa.table([table["anchor"].take(rows), table["key"].take(rows), pa.array(number[begins].astype(np.int32)),
                          pa.array(number[last].astype(np.int32)), pa.array(least[begins])], ["anchor", "key", "first", "last", "least"])
@@ -208,19 +215,19 @@ def merged_windows(segments: DataFrame, length: int) -> DataFrame:
 def hashed_windows(segments: DataFrame, length: int) -> DataFrame:
     """The same as ``merged_windows`` for anchors with very many segments,
     whose windows meet by hash, combined before the shuffle."""
-    windows = segments.select("anchor", "key", "least", F.posexplode(F.transform(
+    windows = segments.select("anchor", "key", "least", "most", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.length("segment") - length + 1),
         lambda i: F.sha2(F.substring(F.col("segment"), i, F.lit(length)), 256))).alias("number", "window")).withColumn(
         "number", F.col("number").cast("int"))
     least = windows.groupBy("window").agg(F.min("least").alias("least"))
-    return windows.drop("least").join(least, "window").select("anchor", "key", F.col("number").alias("first"),
+    return windows.drop("least").join(least, "window").where("least < most").select("anchor", "key", F.col("number").alias("first"),
                                                               F.col("number").alias("last"), "least")
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, spans) of each of ``documents`` (doc_id, text) that has bytes
     covered by a string of ``length`` bytes that also starts in a document with
-    a smaller id; ``spans`` are sorted (start, end) pairs that may overlap."""
+    a smaller id; ``spans`` are the (start, end) of these bytes in order."""
     spark = documents.sparkSession
     ship_package(spark)
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
@@ -233,61 +240,87 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             here.keep(in_bitmap(bitmap, here.anchors))
             yield ids[row + here.rows], raw, offsets, here
 
-    def first_places(ids, keys):
-        """The place with the least id for each key."""
+    def by_key(ids, keys):
+        """For each key a place, and the least and the greatest id."""
         order = np.lexsort((ids, keys))
-        new = np.ones(len(order), bool)
-        new[1:] = keys[order][1:] != keys[order][:-1]
-        return order[new]
+        new = np.ones(len(order) + 1, bool)
+        new[1:-1] = keys[order][1:] != keys[order][:-1]
+        bounds = np.flatnonzero(new)
+        first, last = order[bounds[:-1]], order[bounds[1:] - 1]
+        return first, ids[first], ids[last]
 
     def keys(batches):
         for batch in batches:
             found = [(here.anchors, here.keys, ids) for ids, _, _, here in candidates(batch, shared.value)]
             if found:
                 anchors, keys, ids = map(np.concatenate, zip(*found, strict=True))
-                chosen = first_places(ids, keys)
-                yield pa.record_batch([anchors[chosen].view(np.int64), keys[chosen], ids[chosen]], ["anchor", "key", "least"])
+                chosen, least, most = by_key(ids, keys)
+                yield pa.record_batch([anchors[chosen].view(np.int64), keys[chosen], least, most], ["anchor", "key", "least", "most"])
 
     # Equal segments of a batch are one row, so few rows share an anchor even
     # if most documents hold it.
-    found = documents.mapInArrow(keys, "anchor long, key long, least long").repartition("anchor").groupBy("anchor", "key").agg(
-        F.min("least").alias("least")).withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).checkpoint()
+    ends = F.min("least").alias("least"), F.max("most").alias("most")
+    found = documents.mapInArrow(keys, "anchor long, key long, least long, most long").repartition("anchor").groupBy(
+        "anchor", "key").agg(*ends).withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).checkpoint()
     several = found.where("n > 1")
     merges = max(1, several.count() // MERGE_SEGMENTS)
     compared = spark.sparkContext.broadcast(hash_bitmap(several.select(F.col("anchor").alias("hash")).distinct(), ANCHOR_BITS))
 
     def segments(batches):
         for batch in batches:
+            found = []
             for ids, raw, _, here in candidates(batch, compared.value):
-                chosen = first_places(ids, here.keys)
-                here.keep(chosen)
                 size = here.ends - here.starts
                 ends = np.concatenate(([0], np.cumsum(size)))
                 text = raw[np.arange(ends[-1]) + np.repeat(here.starts - ends[:-1], size)]
-                yield pa.record_batch([pa.array(here.anchors.view(np.int64)), pa.array(here.keys), pa.Array.from_buffers(
-                    pa.large_binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(text)]).cast(pa.binary()),
-                    pa.array(ids[chosen])], ["anchor", "key", "segment", "least"])
+                found.append((here.anchors, here.keys, ids, pa.Array.from_buffers(
+                    pa.large_binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(text)])))
+            if found:
+                *numbers, texts = zip(*found, strict=True)
+                anchors, keys, ids = map(np.concatenate, numbers)
+                chosen, least, most = by_key(ids, keys)
+                yield pa.record_batch([
+                    pa.array(anchors[chosen].view(np.int64)), pa.array(keys[chosen]), pa.concat_arrays(texts).take(
+                        pa.array(chosen)).cast(pa.binary()), pa.array(least), pa.array(most)], ["anchor", "key", "segment", "least", "most"])
 
     crowded = F.broadcast(several.where(F.col("n") > ANCHOR_SEGMENTS).select("anchor").distinct())  # few: each has many segments
-    rows = documents.mapInArrow(segments, "anchor long, key long, segment binary, least long")
+    rows = documents.mapInArrow(segments, "anchor long, key long, segment binary, least long, most long")
     merge = F.pmod(F.xxhash64("anchor"), F.lit(merges)).alias("merge")
     ordinary = rows.join(crowded, "anchor", "left_anti").select(merge, "*").repartition("merge").groupBy(
-        "merge", "anchor", "key", "segment").agg(F.min("least").alias("least"))
+        "merge", "anchor", "key", "segment").agg(*ends)
     # The only segment of an anchor repeats as a whole or not at all.
-    runs = found.where("n = 1").select("anchor", "key", F.lit(0).alias("first"), F.lit(None).cast("int").alias("last"), "least")
+    runs = found.where("n = 1 AND least < most").select(
+        "anchor", "key", F.lit(0).alias("first"), F.lit(None).cast("int").alias("last"), "least")
     runs = runs.unionByName(merged_windows(ordinary, length)).unionByName(
-        hashed_windows(rows.join(crowded, "anchor", "left_semi"), length))
+        hashed_windows(rows.join(crowded, "anchor", "left_semi"), length)).checkpoint()
+    repeated = spark.sparkContext.broadcast(hash_bitmap(runs.select(F.col("key").alias("hash")), ANCHOR_BITS))
 
     def places(batches):
         for batch in batches:
             for ids, _, offsets, here in candidates(batch, shared.value):
-                yield pa.record_batch([ids, here.starts - offsets[here.rows], (here.ends - here.starts - length).astype(np.int32),
-                                       here.anchors.view(np.int64), here.keys], ["doc_id", "start", "whole", "anchor", "key"])
+                chosen = in_bitmap(repeated.value, here.keys.view(np.uint64))
+                here.keep(chosen)
+                yield pa.record_batch([ids[chosen], here.starts - offsets[here.rows], (here.ends - here.starts - length).astype(
+                    np.int32), here.anchors.view(np.int64), here.keys], ["doc_id", "start", "whole", "anchor", "key"])
+
+    @F.arrow_udf("array<struct<start:long,end:long>>")
+    def joined(spans: pa.Array) -> pa.Array:
+        out = []
+        for row in spans.to_pylist():
+            runs = []
+            for span in row:
+                if runs and span["start"] <= runs[-1]["end"]:
+                    runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+                else:
+                    runs.append(span)
+            out.append(runs)
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
 
     return documents.mapInArrow(places, "doc_id long, start long, whole int, anchor long, key long").join(
         runs, ["anchor", "key"]).where("least < doc_id").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
             (F.col("start") + F.col("first")).alias("start"),
-            (F.col("start") + F.coalesce("last", "whole") + length).alias("end")))).alias("spans"))
+            (F.col("start") + F.coalesce("last", "whole") + length).alias("end")))).alias("spans")).select(
+        "doc_id", joined("spans").alias("spans"))
 
 
 def drop_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -308,16 +341,13 @@ def drop_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFra
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept, removed, runs = [], [], []
         for text, gone in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist(), strict=True):
-            parts, at, n = [], 0, 0
+            parts, at = [], 0
             for span in gone or ():
-                if span["start"] > at or not n:
-                    parts.append(text[at:span["start"]])
-                    n += 1
-                at = max(at, span["end"])
-            parts.append(text[at:])
-            kept.append(b"".join(parts))
+                parts.append(text[at:span["start"]])
+                at = span["end"]
+            kept.append(b"".join([*parts, text[at:]]))
             removed.append(len(text) - len(kept[-1]))
-            runs.append(n)
+            runs.append(len(parts))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
                                           ["kept", "n_removed", "n_spans"])
 
