@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 def stage_counts(raw: DataFrame, clean: DataFrame, deduped: DataFrame) -> DataFrame:
     """One row: rows read, rows after cleaning, rows after deduplication and
-    duplicates removed (clean minus deduplicated), counted in one job.
-    During a write, the same counts come from ``Observation`` without a
-    separate job (see the daily refresh)."""
+    duplicates removed (clean minus deduplicated), counted in one job."""
     tagged = (raw.select(F.lit(0).alias("stage")).unionByName(clean.select(F.lit(1).alias("stage")))
               .unionByName(deduped.select(F.lit(2).alias("stage"))))
     out = tagged.agg(*[F.count_if(F.col("stage") == i).alias(n)

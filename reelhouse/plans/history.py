@@ -32,24 +32,26 @@ def _unmerged(export_files: DataFrame, merged: DataFrame | None) -> DataFrame:
 def extend_history(title_rows: DataFrame, export_files: DataFrame, root: str) -> DataFrame:
     """Add the exports that the version history under ``root`` lacks and return
     it. New versions are appended and the open ones before them closed. If an
-    export is older than one added before, the history is built anew."""
-    spark = title_rows.sparkSession
-    table, merged = VersionedState(spark, f"{root}/history"), VersionedState(spark, f"{root}/merged-files")
-    known = merged.current()
+    export is older than one added before, the history is built anew. The
+    history and the list of its exports are one version, so a stop at any point
+    leaves both or neither."""
+    table = VersionedState(title_rows.sparkSession, root)
+    known = table.current(part="files")
     new = _unmerged(export_files, known)
     landed = F.struct("modified_at", "path")
     first_new = new.agg(F.min(landed)).first()[0]
     last_known = None if known is None else known.agg(F.max(landed)).first()[0]
     if first_new is None and table.versions():
-        return table.current()
+        return table.current(part="history")
     append = last_known is not None and tuple(first_new) > tuple(last_known)
     chosen = new if append else _unmerged(export_files, None)
     rows = curate_records(with_files(title_rows, chosen)).dropDuplicates(["file_id", "record_no"])
     order = ("show_id", _CONTENT, ["modified_at", "path", "file_id"], "record_no", "modified_at")
-    table.append(append_versions(table.current(), rows, *order) if append else version_history(rows, *order))
     files = chosen.select("file_id", "path", "modified_at")
-    merged.append(files.unionByName(known) if append else files)
-    return table.current()
+    table.append({
+        "history": append_versions(table.current(part="history"), rows, *order) if append else version_history(rows, *order),
+        "files": files.unionByName(known) if append else files})
+    return table.current(part="history")
 
 
 def title_version_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -83,15 +85,14 @@ def merge_exports(title_rows: DataFrame, export_files: DataFrame, root: str) ->
     """Merge the exports that the catalogue table under ``root`` lacks into it
     by show_id, and return it: their titles replace their rows, others stay.
     Exports merged before are not read again."""
-    spark = title_rows.sparkSession
-    table, merged = VersionedState(spark, f"{root}/catalogue"), VersionedState(spark, f"{root}/merged-files")
-    known = merged.current()
+    table = VersionedState(title_rows.sparkSession, root)
+    known = table.current(part="files")
     new = _unmerged(export_files, known)
     if not table.versions() or not new.isEmpty():
-        table.append(fold_exports(table.current(), title_rows, new))
         files = new.select("file_id")
-        merged.append(files if known is None else files.unionByName(known))
-    return table.current().select(*CATALOGUE_COLUMNS, "file_id")
+        table.append({"catalogue": fold_exports(table.current(part="catalogue"), title_rows, new),
+                      "files": files if known is None else files.unionByName(known)})
+    return table.current(part="catalogue").select(*CATALOGUE_COLUMNS, "file_id")
 
 
 def export_incremental_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

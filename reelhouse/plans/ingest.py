@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions import strip_ws
+from reelhouse.operators.audit import stage_counts
 from reelhouse.operators.clean import declared_schema, is_complete, normalize
 from reelhouse.operators.dedup import keep_first
 from reelhouse.plans.catalogue import (
@@ -21,7 +21,7 @@ from reelhouse.plans.catalogue import (
 from reelhouse.schema import CATALOGUE_COLUMNS, RAW_COLUMNS
 from reelhouse.session import run_folder
 from reelhouse.sinks import files
-from reelhouse.sinks.snapshot import compact, has_snapshot, load_table, read_snapshot, write_parquet
+from reelhouse.sinks.snapshot import compact, has_snapshot, load_table, newest_version, read_snapshot, write_parquet
 from reelhouse.sources import archives as arc
 from reelhouse.sources.csv import read_csv
 from reelhouse.sources.parquet import read_parquet, read_table
@@ -102,25 +102,29 @@ def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
-    """One type per header column of each member from all its values: INT,
-    else BIGINT, else DOUBLE, else STRING; an all-NULL column is STRING."""
+    """One type per header column of each member: the first of INT, BIGINT,
+    DOUBLE, DATE, TIMESTAMP and BOOLEAN that fits all its values, else STRING.
+    A column without values is STRING."""
     cells = records.select(
         "archive_id", "member", F.posexplode("header").alias("i", "column_name"),
         F.when(F.col("line_no") > 1, F.col("fields")).alias("fields"))
-    value = strip_ws(F.try_element_at(F.col("fields"), (F.col("i") + 1).cast("int")))
-    cells = cells.select("archive_id", "member", "i", "column_name", value.alias("v"))
-    integer = F.col("v").rlike(r"^[+-]?\d+$")
-    number = F.col("v").rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-    present = F.col("v").isNotNull()
-    agg = cells.groupBy("archive_id", "member", "i", "column_name").agg(
-        F.count_if(present).alias("n"),
-        F.count_if(present & ~(integer & F.col("v").try_cast("int").isNotNull())).alias("not_int"),
-        F.count_if(present & ~(integer & F.col("v").try_cast("bigint").isNotNull())).alias("not_bigint"),
-        F.count_if(present & ~number).alias("not_double"))
-    kind = (F.when(F.col("n") == 0, "STRING").when(F.col("not_int") == 0, "INT")
-            .when(F.col("not_bigint") == 0, "BIGINT").when(F.col("not_double") == 0, "DOUBLE").otherwise("STRING"))
-    return agg.select("archive_id", "member", (F.col("i") + 1).cast("int").alias("position"), "column_name",
-                      kind.alias("inferred_type"))
+    v = F.col("v")
+    cells = cells.select("archive_id", "member", "i", "column_name",
+                         F.try_element_at(F.col("fields"), (F.col("i") + 1).cast("int")).alias("v"))
+    integer = v.rlike(r"^[+-]?\d+$")
+    fits = {
+        "INT": integer & v.try_cast("int").isNotNull(),
+        "BIGINT": integer & v.try_cast("bigint").isNotNull(),
+        "DOUBLE": v.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$") | v.isin("NaN", "Infinity", "-Infinity"),
+        "DATE": v.rlike(r"^\d{4}-\d\d-\d\d$") & v.try_cast("date").isNotNull(),
+        "TIMESTAMP": v.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$") & v.try_cast("timestamp_ntz").isNotNull(),
+        "BOOLEAN": F.lower(v).isin("true", "false"),
+    }
+    types = cells.groupBy("archive_id", "member", "i", "column_name").agg(
+        *[F.min(F.when(v.isNotNull(), fit)).alias(name) for name, fit in fits.items()])
+    kind = F.coalesce(*[F.when(F.col(name), F.lit(name)) for name in fits], F.lit("STRING"))
+    return types.select("archive_id", "member", (F.col("i") + 1).cast("int").alias("position"), "column_name",
+                        kind.alias("inferred_type"))
 
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,18 +204,21 @@ def output_compaction(spark: SparkSession, folder: str, num_files: int = 1) -> D
 
 def curate_latest_export(spark: SparkSession, folder: str, output: str) -> None:
     """Stage 2 over landed records: curate the latest export into the
-    processed snapshot at ``output``."""
+    processed snapshot at ``output``, and its stage row counts into the
+    snapshot ``<output>-counts``."""
     newest = latest_file(read_table(spark, folder, "export_files"))
     header = newest.select("header").first()
     if header is None:
         raise ValueError("no landed export to curate")
     rows = rows_of_file(read_table(spark, folder, "title_rows"), newest)
     write_parquet(curate_snapshot(rows, "show_id" in header["header"].split(",")), output)
+    write_parquet(stage_counts(rows, rows.where(is_complete(rows, RAW_COLUMNS)), read_snapshot(spark, output)), f"{output}-counts")
 
 
 def snapshot_curate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean and deduplicate the latest landed export into the processed
-    Parquet snapshot; returns the snapshot as written."""
+    Parquet snapshot; returns the snapshot as written. The rows read, clean
+    and kept are in the snapshot ``<output>-counts`` beside it."""
     path = output or f"{run_folder(spark, 'snapshot-curate')}/processed"
     curate_latest_export(spark, folder, path)
     return read_snapshot(spark, path)
@@ -266,37 +273,42 @@ def refresh(spark: SparkSession, archives: DataFrame, schema, zones: str, table:
     """Ingest, curate and publish the newest archive; returns one row of stage
     counts. A finished stage leaves its output (and, for curation, its
     counts) behind, so a rerun after a failure resumes at the failed stage.
-    The landed file's header decides its columns: a row is complete
+    Each landed file's own header decides its columns: a row is complete
     when every column the header names has a value, and a declared column
-    the file lacks is published as NULL. Each stage writes a complete output before the next starts and
+    the file lacks is published as NULL. If the archive curated last was
+    withdrawn, the one before it is curated again. Each stage writes a complete output before the next starts and
     reruns are idempotent, so a restart resumes without duplicating rows and
     readers keep the previous snapshot until the new one is complete."""
     import json
 
     manifest = ingest(spark, archives, f"{zones}/raw").collect()
-    archive_id = manifest[0]["archive_id"]
+    archive_id, processed = manifest[0]["archive_id"], f"{zones}/processed"
     curated_marker = f"{zones}/_stages/curated-{archive_id}.json"
-    if files.exists(spark, curated_marker) and has_snapshot(spark, f"{zones}/processed"):
-        counts = json.loads(files.read_text(spark, curated_marker))
-    else:
-        parts = [read_landed_csv(spark, r["landed_path"]) for r in manifest]
+    done = json.loads(files.read_text(spark, curated_marker)) if files.exists(spark, curated_marker) else {}
+    # After another archive was curated, the snapshot is no longer this one's.
+    if not done or done["snapshot"] != newest_version(spark, processed):
+        parts = [read_landed_csv(spark, [r["landed_path"]]) for r in manifest]
         # Only the exact name selects the identifier as key; names spelled in
         # another case still fill their column.
         header_has_id = all("show_id" in part.columns for part in parts)
-        parts = [part.toDF(*[c.lower() if c.lower() in RAW_COLUMNS else c for c in part.columns]) for part in parts]
-        raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        present = [c for c in raw.columns if c in RAW_COLUMNS]
-        ordered = raw.withColumn("record_no", F.monotonically_increasing_id())
-        for c in RAW_COLUMNS:
-            if c not in ordered.columns:
-                ordered = ordered.withColumn(c, F.lit(None).cast("string"))
-        write_parquet(curate_snapshot(ordered, header_has_id, present), f"{zones}/processed")
-        read, clean = ordered.agg(F.count("*"), F.count_if(is_complete(ordered, present))).first()
-        kept = read_snapshot(spark, f"{zones}/processed").count()
-        counts = {"rows_read": read, "rows_clean": clean, "rows_deduped": kept, "duplicates_removed": clean - kept}
-        files.write_bytes(spark, curated_marker, json.dumps(counts).encode())
-    publish(spark, f"{zones}/processed", table, schema, f"{zones}/table")
-    return spark.createDataFrame([counts], "rows_read bigint, rows_clean bigint, rows_deduped bigint, duplicates_removed bigint")
+        rows = reduce(lambda a, b: a.unionByName(b), map(_under_own_header, parts)).withColumn(
+            "record_no", F.monotonically_increasing_id())
+        clean = rows.where("complete")
+        version = write_parquet(curate_snapshot(clean, header_has_id, required=()), processed)
+        done = {"snapshot": version, "counts": stage_counts(rows, clean, read_parquet(spark, version)).first().asDict()}
+        files.write_bytes(spark, curated_marker, json.dumps(done).encode())
+    publish(spark, processed, table, schema, f"{zones}/table")
+    return spark.createDataFrame([done["counts"]], "rows_read bigint, rows_clean bigint, rows_deduped bigint, duplicates_removed bigint")
+
+
+def _under_own_header(part: DataFrame) -> DataFrame:
+    """The catalogue columns of one landed file, NULL where its header lacks
+    them, and whether a record is ``complete``: has a value in every catalogue
+    column that this header names."""
+    part = part.toDF(*[c.lower() if c.lower() in RAW_COLUMNS else c for c in part.columns])
+    named = [c for c in RAW_COLUMNS if c in part.columns]
+    return part.select(*[F.col(c) if c in named else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS],
+                       is_complete(part, named).alias("complete"))
 
 
 def daily_refresh(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

@@ -47,3 +47,13 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole text of one small file."""
     return spark.read.text(path, wholetext=True).first()[0]
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """The full address of the folder ``path``, made if missing, with default
+    file system and mounts resolved, and the session's file-system settings.
+    Executors without Hadoop's classes need both to write there."""
+    fs, p, _ = _fs(spark, path)
+    fs.mkdirs(p)
+    settings = spark.sparkContext._jsc.hadoopConfiguration().getPropsWithPrefix("fs.")
+    return fs.resolvePath(p).toString(), {f"fs.{k}": v for k, v in settings.items()}

@@ -54,6 +54,12 @@ def has_snapshot(spark: SparkSession, path: str) -> bool:
     return bool(_versions(spark, path.rstrip("/")))
 
 
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete snapshot at ``path``, if any."""
+    versions = _versions(spark, path.rstrip("/"))
+    return f"{path.rstrip('/')}/{versions[-1]}" if versions else None
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the newest complete snapshot at ``path``. Files in it that
     are not Parquet are skipped."""

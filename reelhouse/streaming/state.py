@@ -26,28 +26,31 @@ class VersionedState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/v-{batch_id:012d}"
+    def _path(self, batch_id: int, part: str = "") -> str:
+        return f"{self.root}/v-{batch_id:012d}/{part}".rstrip("/")
 
     def versions(self) -> list[int]:
         names = files.list_folders(self.spark, self.root) if files.exists(self.spark, self.root) else []
         found = (_VERSION.match(n) for n in names)
         return sorted(int(m.group(1)) for m in found if m)
 
-    def current(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete version (older than batch ``before`` if given)."""
+    def current(self, before: int | None = None, part: str = "") -> DataFrame | None:
+        """The newest complete version (older than batch ``before`` if given),
+        or one ``part`` of it."""
         ids = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(self._path(ids[-1])) if ids else None
+        return self.spark.read.parquet(self._path(ids[-1], part)) if ids else None
 
-    def commit(self, batch_id: int, df: DataFrame) -> None:
+    def commit(self, batch_id: int, df: DataFrame | dict[str, DataFrame]) -> None:
+        """Write a version; of several tables given by name, each is a part."""
         target = self._path(batch_id)
         if files.exists(self.spark, target):
             return
         staging = f"{self.root}/.staging-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(staging)
+        for part, table in (df if isinstance(df, dict) else {"": df}).items():
+            table.write.parquet(f"{staging}/{part}".rstrip("/"))
         files.rename(self.spark, staging, target)
 
-    def append(self, df: DataFrame) -> None:
+    def append(self, df: DataFrame | dict[str, DataFrame]) -> None:
         """Commit ``df`` as the version after the newest one."""
         self.commit(max(self.versions(), default=-1) + 1, df)
 

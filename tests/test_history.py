@@ -146,3 +146,31 @@ def test_append_closes_the_open_version(spark):
     got = sorted((r.k, r.version, r.valid_from, r.valid_to, r.v) for r in h.collect())
     assert got == [("a", 1, 1, 1, "x"), ("a", 2, 1, 2, "y"), ("a", 3, 2, None, "w"), ("b", 1, 1, None, "z"),
                    ("c", 1, 2, None, "q")]
+
+
+@pytest.mark.parametrize("stop_at", [1, 2, 3, 4])
+def test_history_survives_a_stop_after_any_write(spark, sf001, tmp_path, monkeypatch, stop_at):
+    from reelhouse.sinks import files
+    from reelhouse.sources.parquet import read_table
+
+    rows, exports = read_table(spark, sf001, "title_rows"), read_table(spark, sf001, "export_files")
+    want = spark_rows(history.title_version_history(spark, sf001))
+    done, rename = [], files.rename
+
+    def stopping(*args):
+        # The stop comes before or after the move that publishes a version.
+        done.append(1)
+        if len(done) * 2 - 1 == stop_at:
+            raise RuntimeError("stopped")
+        rename(*args)
+        if len(done) * 2 == stop_at:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(files, "rename", stopping)
+    for attempt in range(2):
+        try:
+            history.extend_history(rows, history._all_but_newest(exports), str(tmp_path))
+            history.extend_history(rows, exports, str(tmp_path))
+        except RuntimeError:
+            assert attempt == 0
+    assert spark_rows(history.title_version_history(spark, sf001, str(tmp_path))) == want

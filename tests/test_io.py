@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from reelhouse.plans import ingest
 from reelhouse.sinks.snapshot import load_table, read_snapshot, write_parquet
 from reelhouse.sources import archives as arc
-from reelhouse.sources.csvtext import records, split_fields
+from reelhouse.sources.csv import split_records
+from reelhouse.sources.csvtext import records
 
 # Made-up export text for the tests.
 CSV = (b'show_id,type,title,director,cast,country,date_added,release_year,rating,duration,listed_in,description\n'
@@ -90,10 +91,63 @@ def test_ingest_twice_gives_the_same_files(spark):
     assert first == second and len(first) == 2
 
 
-def test_field_splitting():
-    assert split_fields('a,"x, y",,""') == ["a", "x, y", None, None]
-    assert split_fields('"say ""hi"""') == ['say "hi"']
-    assert split_fields("") == [None]
+def test_field_splitting(spark):
+    want = {'a,"x, y",,""': ["a", "x, y", None, None], '"say ""hi"""': ['say "hi"'], "": [None], ",": [None, None],
+            'a,"left open, x': ["a", "left open, x"], '"': [None], '5" pipe, x ': ['5" pipe', " x "], "a\x1f,b\x1f": ["a\x1f", "b\x1f"],
+            '"a\r\nb",c': ["a\r\nb", "c"], "," * 300 + "z": [None] * 300 + ["z"]}
+    lines = spark.createDataFrame([(t, t) for t in want], "text string, fields string")
+    assert {r.text: r.fields for r in split_records(lines, "fields").collect()} == want
+
+
+def test_column_types_of_all_values(spark):
+    # Made-up columns, one of each type and one without values.
+    data = ("i,b,d,day,at,flag,s,none,padded\n1,1,1.5,2024-02-29,2024-01-01 10:00:00,TRUE,x,,1\n"
+            "-2,3000000000,NaN,2023-01-01,2024-01-01 23:59:59,false,1,,\" 2 \"\n,,,,,,,,\n").encode()
+    a = _archives(spark, [(1, "/l/a.zip", T0, _zip({"t.csv": data, "empty.csv": b"x,y\n"}))])
+    got = {(r.member, r.column_name): r.inferred_type for r in ingest.infer_column_types(arc.csv_member_records(a)).collect()}
+    assert got == {("empty.csv", "x"): "STRING", ("empty.csv", "y"): "STRING"} | {("t.csv", c): t for c, t in {
+        "i": "INT", "b": "BIGINT", "d": "DOUBLE", "day": "DATE", "at": "TIMESTAMP", "flag": "BOOLEAN", "s": "STRING",
+        "none": "STRING", "padded": "DOUBLE"}.items()}
+
+
+def test_records_with_missing_or_extra_fields(spark, tmp_path):
+    # Made-up lines: a short, a full, a long and a blank record.
+    a = _archives(spark, [(1, "/l/a.zip", T0, _zip({"t.csv": b'a,b\n1\n1,"2,3"\n1,2,3\n\n'}))])
+    a.write.parquet(str(tmp_path / "export_archives.parquet"))
+    got = [tuple(r) for r in ingest.csv_malformed_records(spark, str(tmp_path)).orderBy("line_no").collect()]
+    assert got == [(1, "t.csv", 2, 1, 2), (1, "t.csv", 4, 3, 2), (1, "t.csv", 5, 1, 2)]
+
+
+def test_members_are_unpacked_apart(spark):
+    # Made-up members too large to share a task's bytes; the archive has a comment.
+    members = {f"m{i}.csv": os.urandom(40_000) for i in range(6)}
+    buffer = io.BytesIO(_zip(members))
+    with zipfile.ZipFile(buffer, "a") as z:
+        z.comment = b"delivered" * 900
+    a = _archives(spark, [(1, "/l/a.zip", T0, buffer.getvalue())])
+    rows = arc._members(a).select("member", F.length("data").alias("n"), F.length("tail").alias("t"), F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 6 and all(40_000 <= r.n < 41_000 and r.t < 80_000 for r in rows)
+    plan = arc._members(a)._jdf.queryExecution().toString()
+    assert "RepartitionByExpression [archive_id" in plan and "member_index" in plan
+    assert arc.list_members(a).where("size = 40000").count() == 6
+
+
+def test_one_damaged_member_spoils_its_archive(spark):
+    good = _zip({"a.csv": CSV, "b.csv": CSV})
+    damaged = good.replace(b"two\nlines", b"tw0\nlines", 1)
+    a = _archives(spark, [(1, "/l/a.zip", T0, damaged), (2, "/l/b.zip", T0, good)])
+    assert sorted((r.archive_id, r.member) for r in arc.list_members(a).collect() if r.archive_id == 1) == [(1, None)]
+    assert {r.archive_id for r in arc.csv_member_records(a).collect()} == {2}
+
+
+def test_landing_follows_the_sessions_file_systems(spark, tmp_path):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.landing.link./zone", f"file://{tmp_path}")
+    a = _archives(spark, [(1, "/l/a.zip", T0, _zip({"titles.csv": CSV}))])
+    (row,) = arc.land_csv_members(a, "viewfs://landing/zone/raw").collect()
+    assert row.landed_path == "viewfs://landing/zone/raw/archive_id=1/titles.csv"
+    assert (tmp_path / "raw" / "archive_id=1" / "titles.csv").read_bytes() == CSV
+    assert spark.read.text(row.landed_path, wholetext=True).first()[0].encode() == CSV
 
 
 def test_line_and_multiline_records():
@@ -284,3 +338,48 @@ def test_snapshot_jobs_match_sql(spark, request, which, plan, query):
 
     folder = request.getfixturevalue(which)
     assert_same(plan(spark, folder), duck(folder), query)
+
+
+HEADER = "show_id,type,title,director,cast,country,date_added,release_year,rating,duration,listed_in,description"
+
+
+def _refresh(spark, archives, tmp_path, table):
+    from reelhouse.schema import CATALOGUE_COLUMNS
+
+    schema = T.StructType([T.StructField(c, T.LongType() if c == "release_year" else T.StringType()) for c in CATALOGUE_COLUMNS])
+    counts = tuple(ingest.refresh(spark, archives, schema, str(tmp_path / "zones"), table).first())
+    return counts, sorted(r.title for r in spark.table(table).collect())
+
+
+def test_refresh_reads_each_member_under_its_own_header(spark, tmp_path):
+    # Made-up members; the second has no rating column, and a row without a type.
+    one = f"{HEADER}\ns1,Movie,One,d,c,x,a,2001,PG,1 min,g,t\ns2,Movie,Two,d,c,x,a,2001,,1 min,g,t\n \n".encode()
+    two = (HEADER.replace("rating,", "") + "\ns3,Movie,Three,d,c,x,a,2001,1 min,g,t\ns4,,Four,d,c,x,a,2001,1 min,g,t\n").encode()
+    a = _archives(spark, [(1, "/l/a.zip", T0, _zip({"one.csv": one, "two.csv": two}))])
+    assert _refresh(spark, a, tmp_path, "rh_two_headers") == ((4, 2, 2, 0), ["One", "Three"])
+
+
+def test_refresh_after_an_archive_was_withdrawn(spark, tmp_path):
+    def archive(i, *titles):
+        rows = "".join(f"s{k},Movie,{t},d,c,x,a,2001,PG,1 min,g,t\n" for k, t in enumerate(titles))
+        return i, f"/l/{i}.zip", T0 + dt.timedelta(i), _zip({"titles.csv": f"{HEADER}\n{rows}".encode()})
+
+    first, second = archive(1, "One"), archive(2, "Two", "Three")
+    for archives, want in (([first], ["One"]), ([first, second], ["Three", "Two"]), ([first], ["One"]), ([first], ["One"])):
+        counts, titles = _refresh(spark, _archives(spark, archives), tmp_path, "rh_withdrawn")
+        assert titles == want and counts == (len(want), len(want), len(want), 0)
+
+
+def test_curation_writes_its_counts(spark, sf01, tmp_path):
+    kept = ingest.snapshot_curate(spark, sf01, str(tmp_path / "processed")).count()
+    (counts,) = read_snapshot(spark, str(tmp_path / "processed-counts")).collect()
+    assert counts.rows_read > counts.rows_clean >= counts.rows_deduped == kept
+    assert counts.duplicates_removed == counts.rows_clean - kept
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_compaction_writes_the_files_asked_for(spark, sf01, files):
+    from reelhouse.plans.catalogue import current_catalogue
+
+    row = ingest.output_compaction(spark, sf01, files).first()
+    assert (row.rows_written, row.data_files) == (current_catalogue(spark, sf01).count(), files)
