@@ -15,7 +15,8 @@ would grow with the square of a group of near copies. Each is compared with
 one hub, the member that shares most signatures. If x does not link with hub
 h, a member y can only link with x if both hold enough shingles that h lacks,
 or if y is smaller than h (see ``_remaining_pairs``); only such pairs are
-compared as well. Equal sets count as one throughout.
+compared as well, and they meet by the rarest of those shingles. Equal sets
+count as one throughout.
 """
 
 from __future__ import annotations
@@ -156,25 +157,36 @@ def _remaining_pairs(compared: DataFrame, percent: int) -> DataFrame:
 
     To link, x and y need a number of common elements that follows from their
     sizes. Those inside h are at most the fewer that either shares with h, so
-    the missing ones must lie outside h, where near copies rarely agree: the
-    elements outside are joined and counted. Only if x shares so much with h
-    that none need be missing, which takes a y smaller than h, is the pair
-    compared without a common element outside.
+    the missing ones must lie outside h, where near copies rarely agree. Of the
+    ``n`` elements of x, a link may lack (1 - t) n at threshold t, so one more
+    of its outside elements than that always hold a common one. Each set offers
+    so many, those that fewest members of the hub have, and pairs meet by them;
+    a header or footer that many share is only offered if nothing rarer is
+    left. A y that may agree with x inside h alone offers all. Only if x shares
+    so much with h that none need be missing, which takes a y smaller than h, is
+    the pair compared without a common element outside.
     """
     members = compared.select(F.col("a").alias("hub"), F.col("b").alias("x"), "linked", F.col("shared").alias("s_x"),
                               F.col("n_b").alias("n_x"), "only_b")
-    others = members.toDF("hub", "y", "y_linked", "s_y", "n_y", "only_b")
+    outside = members.select("hub", "x", F.explode("only_b").alias("element"))
+    several = outside.groupBy("hub", "element").agg(F.count("*").alias("holders")).where("holders > 1")
+    held = outside.join(several, ["hub", "element"]).groupBy("hub", "x").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("held"))
+    # Elements that no other member has come first, and meet nothing.
+    needed_of_x = F.ceil(percent * F.col("n_x") / 100)
+    alone = F.col("n_x") - F.col("s_x") - F.size("held")
+    offered = F.when(needed_of_x > F.col("s_x"), F.greatest(F.lit(0), F.col("n_x") - needed_of_x + 1 - alone)).otherwise(F.size("held"))
+    members = members.drop("only_b")
+    offers = members.join(held, ["hub", "x"]).select(
+        "hub", "x", "linked", "s_x", "n_x", F.explode(F.slice("held", F.lit(1), offered.cast("int"))["element"]).alias("element")).checkpoint()
+    others = members.toDF("hub", "y", "y_linked", "s_y", "n_y")
     # Inside h, x and y share at most the smaller s; outside, the fewer elements.
     within, beyond = F.least("s_x", "s_y"), F.least(F.col("n_x") - F.col("s_x"), F.col("n_y") - F.col("s_y"))
     needed = percent * (F.col("n_x") + F.col("n_y")) / F.lit(100 + percent)
-    apart = members.where("NOT linked").withColumn("element", F.explode("only_b")).drop("only_b").alias("m").join(
-        others.withColumn("element", F.explode("only_b")).drop("only_b").alias("o"),
-        (F.col("m.hub") == F.col("o.hub")) & (F.col("m.element") == F.col("o.element")) & (F.col("x") != F.col("y"))
-        & (within + beyond >= needed))
-    apart = apart.groupBy("x", "y", "m.hub").agg(F.count("*").alias("common"), F.first(needed - within).alias("missing")).where(
-        "common >= missing")
-    large = members.where("NOT linked").drop("only_b").where(100 * F.col("s_x") >= percent * F.col("n_x"))
-    inside = large.join(others.drop("only_b"), "hub").where((F.col("x") != F.col("y")) & (within >= needed))
+    apart = offers.where("NOT linked").join(offers.toDF("hub", "y", "y_linked", "s_y", "n_y", "element"), ["hub", "element"]).where(
+        (F.col("x") != F.col("y")) & (within + beyond >= needed))
+    large = members.where("NOT linked").where(100 * F.col("s_x") >= percent * F.col("n_x"))
+    inside = large.join(others, "hub").where((F.col("x") != F.col("y")) & (within >= needed))
     return apart.select("x", "y").unionByName(inside.select("x", "y")).select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
@@ -185,8 +197,7 @@ def linked_sets(documents: DataFrame, keys: DataFrame, words: int = SHINGLE_WORD
     them to connect all sets that any links connect. ``keys`` is the
     checkpointed result of ``shingle_keys``."""
     shared = shared_signatures(documents, words, percent).checkpoint()
-    members = shared.groupBy("signature").agg(F.count("*").alias("members"))
-    weight = shared.join(members, "signature").groupBy("set_key").agg(F.sum("members").alias("weight"))
+    weight = shared.groupBy("set_key").agg(F.count("*").alias("weight"))
     hubs = shared.join(weight, "set_key").groupBy("signature").agg(F.max(F.struct("weight", "set_key")).alias("hub"))
     stars = shared.join(hubs, "signature").select(F.col("hub.set_key").alias("a"), F.col("set_key").alias("b")).where(
         "a != b").distinct().checkpoint()
