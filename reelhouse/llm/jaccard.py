@@ -12,7 +12,7 @@ one such subset is untouched, so linked sets share a signature.
 
 **Hubs.** Sets that share a signature are not compared pair by pair, which
 would grow with the square of a group of near copies. Each is compared with
-one hub, the member that shares most signatures. If x does not link with hub
+one hub, the member with the greatest key. If x does not link with hub
 h, a member y can only link with x if both hold enough shingles that h lacks,
 or if y is smaller than h (see ``_remaining_pairs``); only such pairs are
 compared as well, and they meet by the rarest of those shingles. Equal sets
@@ -121,10 +121,13 @@ def shingle_keys(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
         keys, "doc_id long, n_shingles long, set_key long")
 
 
-def shared_signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """(signature, set_key, members) for every signature that several
-    different sets of ``documents`` share. Equal sets of one batch are sent
-    once, so large groups of copies shrink before the shuffle."""
+def hub_pairs(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b) for every set b of ``documents`` that shares a signature with
+    others, where a is their hub: of the sets with one signature, the one with
+    the greatest key. The order of keys is the same everywhere, so the many
+    signatures of a group of near copies name few hubs. Equal sets of one batch
+    are sent once, so large groups of copies shrink before the shuffle, which is
+    the only one of the signatures."""
     def sign(batches):
         for batch in batches:
             done, found, keys = set(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -136,9 +139,8 @@ def shared_signatures(documents: DataFrame, words: int, percent: int) -> DataFra
             yield pa.record_batch([np.concatenate(found).view(np.int64), np.concatenate(keys)], ["signature", "set_key"])
 
     rows = documents.select("text").mapInArrow(sign, "signature long, set_key long")
-    group = Window.partitionBy("signature")
-    return (rows.withColumns({"least": F.min("set_key").over(group), "most": F.max("set_key").over(group)})
-            .where("least < most").select("signature", "set_key").distinct())
+    hub = F.max("set_key").over(Window.partitionBy("signature"))
+    return rows.select(hub.alias("a"), F.col("set_key").alias("b")).where("a != b").distinct()
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -196,11 +198,7 @@ def linked_sets(documents: DataFrame, keys: DataFrame, words: int = SHINGLE_WORD
     """Links (a, b) between different shingle sets of ``documents``, enough of
     them to connect all sets that any links connect. ``keys`` is the
     checkpointed result of ``shingle_keys``."""
-    shared = shared_signatures(documents, words, percent).checkpoint()
-    weight = shared.groupBy("set_key").agg(F.count("*").alias("weight"))
-    hubs = shared.join(weight, "set_key").groupBy("signature").agg(F.max(F.struct("weight", "set_key")).alias("hub"))
-    stars = shared.join(hubs, "signature").select(F.col("hub.set_key").alias("a"), F.col("set_key").alias("b")).where(
-        "a != b").distinct().checkpoint()
+    stars = hub_pairs(documents, words, percent).checkpoint()
 
     wanted = stars.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     chosen = keys.join(wanted, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).checkpoint()
