@@ -8,6 +8,9 @@ windows of canonical words of the benchmark. Where one is found, the item is
 aligned with the words around it. Stock phrases alone do not make a leak: a
 document holds an item if enough of the item's words are found in order, and
 each slot value of the item always stands for the same value in the document.
+
+Items too short, or with too few literal words, for such a window are found
+word for word, with their own names and numbers.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.words import Words, mix, text_slices
+from reelhouse.llm.words import SpanHash, Words, mix, text_slices
 from reelhouse.session import ship_package, workspace
 from reelhouse.sources.parquet import read_table
 
@@ -89,8 +92,9 @@ class Template:
         self.form = form[heads]
         self.slot = np.add.reduceat(slot, heads) if len(heads) else slot
         self.first = np.searchsorted(heads, words.first)
+        self.n_words = np.diff(words.first)
         self.literal = np.concatenate(([0], np.cumsum(self.slot == 0)))
-        self._words = words
+        self._words, self._exact = words, SpanHash(values)
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the window from each word on, and whether it lies within
@@ -102,15 +106,27 @@ class Template:
         inside &= self.literal[stop] - self.literal[at] >= LEAST_LITERAL
         return mix(self._words.windows(length, self.form) + np.uint64(length)), inside
 
+    def exact_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row and hash of every run of ``length`` words as they are, without
+        case or outer punctuation, that lies within its text."""
+        first = self._words.first
+        hashes = self._exact.windows(length)
+        rows = np.repeat(np.arange(len(first) - 1), np.diff(first))[:len(hashes)]
+        inside = np.arange(len(hashes)) + length <= first[1:][rows]
+        return rows[inside], hashes[inside]
+
 
 class Items:
     """Benchmark items to search for: their canonical words, and their windows
-    by length as (sorted hashes, item of each, place in the item of each)."""
+    by length as (sorted hashes, item of each, place in the item of each).
+    ``whole`` holds the items without windows, by their number of words, as
+    (sorted hashes of all their words, item of each)."""
 
     def __init__(self, ids: list[int], texts: pa.Array, units: np.ndarray, plain: np.ndarray):
         self.ids, self.units, self.plain = ids, units, plain
         self.words: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         found: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        whole: dict[int, list[tuple[np.ndarray, ...]]] = {}
         for row, raw, offsets in text_slices(texts):
             template = Template(raw, offsets, units, plain)
             sizes = np.diff(template.first)
@@ -118,15 +134,41 @@ class Items:
                            for a, b in zip(template.first[:-1], template.first[1:], strict=True)]
             lengths = np.repeat(np.clip((sizes - 1) // 2, LEAST_LITERAL, WINDOW), sizes)
             rows = np.repeat(np.arange(len(sizes)), sizes)
+            without = template.n_words > 0
             for length in np.unique(lengths).tolist():
                 hashes, inside = template.windows(length)
                 hit = np.flatnonzero(inside & (lengths == length))
+                without[rows[hit]] = False
                 found.setdefault(length, []).append((hashes[hit], row + rows[hit], hit - template.first[rows[hit]]))
-        self.windows = {}
-        for length, parts in found.items():
-            hashes, items, at = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.argsort(hashes, kind="stable")
-            self.windows[length] = hashes[order], items[order], at[order]
+            for length in np.unique(template.n_words[without]).tolist():
+                at, hashes = template.exact_windows(length)
+                hit = without[at] & (template.n_words[at] == length)
+                whole.setdefault(length, []).append((hashes[hit], row + at[hit]))
+        self.windows, self.whole = ({length: self._by_hash(parts) for length, parts in x.items()} for x in (found, whole))
+
+    @staticmethod
+    def _by_hash(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
+        order = np.argsort(columns[0], kind="stable")
+        return tuple(x[order] for x in columns)
+
+    @staticmethod
+    def _meet(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of places in ``hashes`` and in the sorted ``known`` that
+        hold the same hash."""
+        low = np.searchsorted(known, hashes)
+        count = np.searchsorted(known, hashes, "right") - low
+        return (np.repeat(np.arange(len(hashes)), count),
+                np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))
+
+    def verbatim(self, template: Template) -> np.ndarray:
+        """Sorted distinct (text, item) rows of the items in ``whole``."""
+        out = [np.zeros((0, 2), np.int64)]
+        for length, (known, items) in self.whole.items():
+            rows, hashes = template.exact_windows(length)
+            at, which = self._meet(known, hashes)
+            out.append(np.stack([rows[at], items[which]], 1))
+        return np.unique(np.concatenate(out), axis=0)
 
     def candidates(self, template: Template) -> np.ndarray:
         """Sorted distinct (text, item, begin) rows: where in the slice the
@@ -136,13 +178,8 @@ class Items:
         for length, (known, items, places) in self.windows.items():
             hashes, inside = template.windows(length)
             at = np.flatnonzero(inside)
-            low = np.searchsorted(known, hashes[at])
-            hit = low < len(known)
-            hit[hit] = known[low[hit]] == hashes[at[hit]]
-            at, low = at[hit], low[hit]
-            count = np.searchsorted(known, hashes[at], "right") - low
-            which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            at = np.repeat(at, count)
+            hit, which = self._meet(known, hashes[at])
+            at = at[hit]
             out.append(np.stack([rows[at], items[which], at - places[which]], 1))
         return np.unique(np.concatenate(out), axis=0)
 
@@ -187,6 +224,7 @@ class Items:
                     seen[key] = self.align(item, form, slot, parts, cover)
                 if seen[key]:
                     best[group] = max(best.get(group, (0.0, False)), seen[key])
+            best |= {(text, item): (1.0, True) for text, item in self.verbatim(template).tolist()}
             for (text, item), (share, exact) in best.items():
                 yield row + text, self.ids[item], share, exact
 
@@ -198,15 +236,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cover: float = LEAST_
     all slot values found are those of the item.
 
     Null and blank texts hold nothing. Items without a window of enough
-    literal words cannot be told from chance and are never found. Equal items
-    are all reported.
+    literal words are found word for word only, wherever their words stand.
+    Items without a letter or digit are never found. Equal items are all
+    reported.
     """
     spark = documents.sparkSession
     workspace(spark)
     ship_package(spark)
     units, none = _word_hashes(UNITS), np.zeros(0, np.uint64)
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where(
-        "id IS NOT NULL AND text IS NOT NULL").distinct().orderBy("id").toArrow()
+        "id IS NOT NULL").where(F.col("text").rlike(r"[\p{L}\p{N}]")).distinct().orderBy("id").toArrow()
     texts = items["text"].cast(pa.large_string()).combine_chunks()
     slices = [Template(raw, offsets, units, none) for _, raw, offsets in text_slices(texts)]
     plain = np.unique(np.concatenate([none, *(t.lower for t in slices)]))
