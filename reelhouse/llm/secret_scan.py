@@ -27,6 +27,9 @@ KINDS = [kind for kind, *_ in RULES]
 #: Versions to read again are sent to every executor up to this many.
 BROADCAST_ROWS = 2_000_000
 SPANS = "array<struct<start:int,rank:int,end:int>>"
+#: Matches whose places are worked out together. Adding to an array copies it,
+#: so short arrays keep the time for a text in proportion to its matches.
+BLOCK = 128
 
 
 def matches(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
@@ -39,7 +42,9 @@ def matches(text: Column, rank: int, pattern: str, group: int, least: int) -> Co
         F.transform(F.regexp_extract_all(text, rule, F.lit(0)), lambda s: F.length(s)).alias("size"),
         F.transform(F.regexp_extract_all(text, rule, F.lit(group)), lambda s: F.length(s)).alias("counted"))
     none = F.array().cast(SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+
+    def after(at: Column) -> Column:
+        return F.struct(at.alias("at"), none.alias("found"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + part["gap"]
@@ -48,7 +53,14 @@ def matches(text: Column, rank: int, pattern: str, group: int, least: int) -> Co
             (begin + F.coalesce(part["size"], F.lit(0))).alias("at"),
             F.when(part["counted"] >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(none)
+    def blocks(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK))
+        return F.aggregate(firsts, F.array(after(F.lit(0))), lambda done, first: F.concat(done, F.array(
+            F.aggregate(F.slice(parts, first, F.lit(BLOCK)), after(F.element_at(done, -1)["at"]), step))))
+
+    # As the variable of a lambda, the parts are computed once for all blocks.
+    found = F.flatten(F.flatten(F.transform(F.array(parts), lambda p: F.transform(blocks(p), lambda b: b["found"]))))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def scan_text(text: Column) -> Column:
