@@ -169,27 +169,35 @@ def _strength(rates: DataFrame, parent: str) -> float:
     return float(np.clip((row["all"] or 0) / between - 1, 1, 1e6)) if between > 0 else 1e6
 
 
-def path_rates(scored: DataFrame) -> tuple[DataFrame, float]:
-    """Posterior rate of good documents for every (host, path) of ``scored``
-    (host, path, chance), and the rate over all of them."""
+def site_counts(scored: DataFrame) -> tuple[DataFrame, float, float, float]:
+    """For every (host, path) of ``scored`` (host, path, chance) its number of
+    documents ``n`` and their expected good ones ``good``, the same of its
+    host (``host_n``, ``host_good``); then the rate over all documents, and how
+    many documents that is worth to a host and a host's rate to a path."""
     paths = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("chance").alias("good")).checkpoint()
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     total = paths.agg(F.sum("good") / F.sum("n")).first()[0]
     total = 0.5 if total is None else min(max(total, 1e-6), 1 - 1e-6)
-    hosts = hosts.withColumn("corpus", F.lit(total))
-    weight = _strength(hosts, "corpus")
-    hosts = hosts.select("host", ((F.col("good") + weight * total) / (F.col("n") + weight)).alias("host_rate"))
-    paths = paths.join(hosts, "host").checkpoint()
-    weight = _strength(paths, "host_rate")
-    return paths.select("host", "path", (
-        (F.col("good") + weight * F.col("host_rate")) / (F.col("n") + weight)).alias("rate")).checkpoint(), total
+    at_host = _strength(hosts.withColumn("corpus", F.lit(total)), "corpus")
+    paths = paths.join(hosts.toDF("host", "host_n", "host_good"), "host").checkpoint()
+    rate = (F.col("host_good") + at_host * total) / (F.col("host_n") + at_host)
+    return paths, total, at_host, _strength(paths.withColumn("host_rate", rate), "host_rate")
+
+
+def rate_of_others(site: Column, chance: Column, total: float, at_host: float, at_path: float) -> Column:
+    """Posterior rate of good documents at a site (a row of ``site_counts``)
+    without the one document that has this ``chance`` of being good."""
+    host = (site["host_good"] - chance + at_host * total) / (site["host_n"] - 1 + at_host)
+    rate = (site["good"] - chance + at_path * host) / (site["n"] - 1 + at_path)
+    return F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), rate))
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, host: Column, path: Column,
                   training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Add ``quality_score``, the probability that a document is good, to
     ``documents`` (doc_id, text, ...). Texts that are null or hold no words
-    score 0. Null hosts and paths count as one site of their own. A column
+    score 0. Null hosts and paths count as one site of their own. What a site
+    adds to a document's score comes from its other documents. A column
     named ``quality_score`` is replaced; all others are kept."""
     workspace(documents.sparkSession)
     names = [c for c in documents.columns if c.lower() != "quality_score"]
@@ -197,14 +205,16 @@ def score_quality(documents: DataFrame, labels: DataFrame, host: Column, path: C
     host, path = F.coalesce(host.cast("string"), F.lit("")), F.coalesce(path.cast("string"), F.lit(""))
     has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
     chance = 1 / (1 + F.exp(-F.col("log_odds")))
-    rates, total = path_rates(documents.where(has_words).select(
+    sites, *priors = site_counts(documents.where(has_words).select(
         host.alias("host"), path.alias("path"), log_odds.alias("log_odds")).select("host", "path", chance.alias("chance")))
-    at_host, at_path, rate = (fresh_name(documents, c) for c in ("site_host", "site_path", "site_rate"))
-    rates = broadcast_if_small(rates.toDF(at_host, at_path, rate), BROADCAST_PATHS)
-    moved = F.log(F.col(rate) / (1 - F.col(rate))) - float(np.log(total / (1 - total)))
-    return (documents.withColumns({at_host: host, at_path: path}).join(rates, [at_host, at_path], "left")
+    at_host, at_path, site, odds = (fresh_name(documents, c) for c in ("site_host", "site_path", "site_counts", "log_odds"))
+    sites = broadcast_if_small(sites.select(F.col("host").alias(at_host), F.col("path").alias(at_path), F.struct(
+        "n", "good", "host_n", "host_good").alias(site)), BROADCAST_PATHS)
+    rate = rate_of_others(F.col(site), 1 / (1 + F.exp(-F.col(odds))), *priors)
+    moved = F.log(rate / (1 - rate)) - float(np.log(priors[0] / (1 - priors[0])))
+    return (documents.withColumns({at_host: host, at_path: path}).join(sites, [at_host, at_path], "left").withColumn(odds, log_odds)
             .select(*[F.col(f"`{c}`") for c in names], F.when(
-                has_words, 1 / (1 + F.exp(-log_odds - F.coalesce(moved, F.lit(0.0))))).otherwise(0.0).alias("quality_score")))
+                has_words, 1 / (1 + F.exp(-F.col(odds) - moved))).otherwise(0.0).alias("quality_score")))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
