@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.tables import without_ids
 from reelhouse.llm.words import SpanHash, Words, mix, text_slices
 from reelhouse.session import ship_package, workspace
 from reelhouse.sources.parquet import read_table
@@ -275,8 +276,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cover: float = LEAST_
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark item."""
-    return documents.join(find_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(
-        documents.columns)
+    return without_ids(documents, find_leaks(documents, benchmark))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

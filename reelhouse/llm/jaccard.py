@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import broadcast_if_small
+from reelhouse.llm.tables import broadcast_if_small, without_ids
 from reelhouse.llm.words import Words, mix, text_slices
 from reelhouse.operators.graph import connected_components
 from reelhouse.session import ship_package, workspace
@@ -239,6 +239,12 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_similar(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``documents`` with only the least doc_id of each group of similar
+    ones. Documents without an id stay."""
+    return without_ids(documents, similar_documents(documents, words, percent).where("doc_id != component_id"))
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return similar_documents(read_table(spark, folder, "documents"))

@@ -19,6 +19,14 @@ def broadcast_if_small(df: DataFrame, max_cells: int, cells: Column | None = Non
     return F.broadcast(df) if total <= max_cells else df
 
 
+def without_ids(documents: DataFrame, found: DataFrame, max_ids: int = 2_000_000) -> DataFrame:
+    """``documents`` without those whose doc_id ``found`` holds; rows without
+    an id stay. Up to ``max_ids`` ids are sent to every executor, so that the
+    texts need no shuffle."""
+    return documents.join(broadcast_if_small(found.select("doc_id").distinct().checkpoint(), max_ids), "doc_id", "left_anti").select(
+        documents.columns)
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
