@@ -32,8 +32,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Keep the document with the least id of each near-duplicate group: texts
     that share 80% of their shingles of five words. Documents without an id
     stay."""
-    copies = jaccard.similar_documents(docs, words=5, percent=80).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return jaccard.drop_similar(docs, words=5, percent=80)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
