@@ -17,6 +17,11 @@ h, a member y can only link with x if both hold enough shingles that h lacks,
 or if y is smaller than h (see ``_remaining_pairs``); only such pairs are
 compared as well, and they meet by the rarest of those shingles. Equal sets
 count as one throughout.
+
+**Sketches.** Whole sets are sent only for pairs that need them. A sketch of
+``SKETCH_BITS`` bits holds, for each bit, whether an odd number of elements
+falls on it. Two sketches differ in at most as many bits as their sets differ
+in elements, so pairs whose sketches differ too much cannot link.
 """
 
 from __future__ import annotations
@@ -40,6 +45,8 @@ SHINGLE_WORDS = 4
 LEAST_PERCENT = 85
 #: Ids of documents to compare are sent to every executor up to this many.
 BROADCAST_IDS = 2_000_000
+#: Bits of a set's sketch, a multiple of 64.
+SKETCH_BITS = 2048
 
 
 def bands_of(size: int, percent: int) -> tuple[tuple[int, int], tuple[int, int]]:
@@ -121,34 +128,65 @@ def shingle_keys(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
         keys, "doc_id long, n_shingles long, set_key long")
 
 
-def hub_pairs(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """(a, b) for every set b of ``documents`` that shares a signature with
-    others, where a is their hub: of the sets with one signature, the one with
-    the greatest key. The order of keys is the same everywhere, so the many
-    signatures of a group of near copies name few hubs. Equal sets of one batch
-    are sent once, so large groups of copies shrink before the shuffle, which is
-    the only one of the signatures."""
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` bits, whether an odd number of ``elements``
+    falls on it, as 64-bit values."""
+    counts = np.bincount((elements % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
+def hub_pairs(documents: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b, crowded) for every set b of ``documents`` that shares a signature
+    with others, where a is their hub: of the sets with one signature, the one
+    with the greatest doc_id. The order of ids is the same everywhere, so the
+    many signatures of a group of near copies name few hubs. ``crowded`` says
+    whether any signature of a and b may have further sets.
+
+    The signatures are shuffled once, with ids rather than the keys of sets,
+    which do not compress. Equal sets of one batch are sent once, so large
+    groups of copies shrink before the shuffle."""
     def sign(batches):
         for batch in batches:
-            done, found, keys = set(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for _, elements in _shingle_sets(batch["text"], words):
-                if len(elements) and (key := set_key(elements)) not in done:
-                    done.add(key)
-                    found.append(signatures(elements, percent))
-                    keys.append(np.full(len(found[-1]), key))
-            yield pa.record_batch([np.concatenate(found).view(np.int64), np.concatenate(keys)], ["signature", "set_key"])
-
-    rows = documents.select("text").mapInArrow(sign, "signature long, set_key long")
-    hub = F.max("set_key").over(Window.partitionBy("signature"))
-    return rows.select(hub.alias("a"), F.col("set_key").alias("b")).where("a != b").distinct()
+            latest = {}
+            ids = batch["doc_id"].to_pylist()
+            for row, elements in _shingle_sets(batch["text"], words):
+                if len(elements) and ids[row] is not None:
+                    key = set_key(elements)
+                    if key not in latest:
+                        latest[key] = ids[row], signatures(elements, percent)
+                    elif ids[row] > latest[key][0]:
+                        latest[key] = ids[row], latest[key][1]
+            found = [np.zeros(0, np.uint64), *(f for _, f in latest.values())]
+            owners = np.repeat(np.array([i for i, _ in latest.values()], np.int64), [len(f) for f in found[1:]])
+            yield pa.record_batch([np.concatenate(found).view(np.int64), owners], ["signature", "doc_id"])
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "signature long, doc_id long")
+    same = Window.partitionBy("signature")
+    pairs = rows.select(F.max("doc_id").over(same).alias("hub"), "doc_id", (F.count("*").over(same) > 2).alias("crowded")).where(
+        "hub != doc_id").groupBy("hub", "doc_id").agg(F.max("crowded").alias("crowded"))
+    a, b = (keys.where("set_key IS NOT NULL").select(F.col("doc_id").alias(i), F.col("set_key").alias(x))
+            for i, x in (("hub", "a"), ("doc_id", "b")))
+    return pairs.join(b, "doc_id").join(a, "hub").where("a != b").groupBy("a", "b").agg(F.max("crowded").alias("crowded"))
+
+
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) with ``near``: false if their sketches rule out a link."""
+    a, b = (sets.select(F.col("set_key").alias(x), F.size("elements").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+            for x in "ab")
+    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
+    return pairs.join(b, "b").join(a, "a").select(
+        *pairs.columns, ((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).alias("near"))
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) with ``shared``, their common elements, the sizes ``n_a``
-    and ``n_b``, whether they are ``linked``, and the elements only b has."""
+    """``pairs`` (a, b) with ``shared``, their common elements, the sizes
+    ``n_a`` and ``n_b``, whether they are ``linked``, and the elements only b
+    has. Pass checkpointed pairs."""
+    used = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().checkpoint()
+    sets = sets.join(broadcast_if_small(used, BROADCAST_IDS), "set_key", "left_semi")
     a, b = (sets.select(F.col("set_key").alias(x), F.col("elements").alias(f"in_{x}")) for x in "ab")
     return (pairs.join(b, "b").join(a, "a").select(
-        "a", "b", F.size("in_a").alias("n_a"), F.size("in_b").alias("n_b"), F.array_except("in_b", "in_a").alias("only_b"))
+        *pairs.columns, F.size("in_a").alias("n_a"), F.size("in_b").alias("n_b"), F.array_except("in_b", "in_a").alias("only_b"))
         .withColumn("shared", F.col("n_b") - F.size("only_b"))
         .withColumn("linked", 100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))))
 
@@ -198,22 +236,24 @@ def linked_sets(documents: DataFrame, keys: DataFrame, words: int = SHINGLE_WORD
     """Links (a, b) between different shingle sets of ``documents``, enough of
     them to connect all sets that any links connect. ``keys`` is the
     checkpointed result of ``shingle_keys``."""
-    stars = hub_pairs(documents, words, percent).checkpoint()
+    stars = hub_pairs(documents, keys, words, percent).checkpoint()
 
     wanted = stars.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     chosen = keys.join(wanted, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).checkpoint()
 
     def elements(batches):
         for batch in batches:
-            found = [s.view(np.int64) for _, s in _shingle_sets(batch["text"], words)]
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            yield pa.record_batch([batch["set_key"], pa.ListArray.from_arrays(
-                ends, np.concatenate([np.zeros(0, np.int64), *found]))], ["set_key", "elements"])
+            found = [s for _, s in _shingle_sets(batch["text"], words)]
+            lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32), np.concatenate(
+                [np.zeros(0, np.int64), *rows])) for rows in ([s.view(np.int64) for s in found], [sketch(s) for s in found])]
+            yield pa.record_batch([batch["set_key"], *lists], ["set_key", "elements", "sketch"])
 
     sets = documents.select("doc_id", "text").join(broadcast_if_small(chosen, BROADCAST_IDS), "doc_id").select(
-        "set_key", "text").mapInArrow(elements, "set_key long, elements array<long>").checkpoint()
-    compared = _compare(stars, sets, percent).checkpoint()
-    more = _compare(_remaining_pairs(compared, percent), sets, percent)
+        "set_key", "text").mapInArrow(elements, "set_key long, elements array<long>, sketch array<long>").checkpoint()
+    # Only sets that share a signature with several others can have links that their hub does not show.
+    compared = _compare(_near(stars, sets, percent).where("near OR crowded").checkpoint(), sets, percent).checkpoint()
+    more = _near(_remaining_pairs(compared.where("crowded"), percent), sets, percent).where("near").checkpoint()
+    more = _compare(more, sets, percent)
     return compared.where("linked").select("a", "b").unionByName(more.where("linked").select("a", "b"))
 
 
