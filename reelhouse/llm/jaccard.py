@@ -12,7 +12,8 @@ one such subset is untouched, so linked sets share a signature.
 
 **Hubs.** Sets that share a signature are not compared pair by pair, which
 would grow with the square of a group of near copies. Each is compared with
-one hub, the member with the greatest key. If x does not link with hub
+one hub, the member that shares most signatures with others: the least edited
+of a group of near copies, which most of them link with. If x does not link with hub
 h, a member y can only link with x if both hold enough shingles that h lacks,
 or if y is smaller than h (see ``_remaining_pairs``); only such pairs are
 compared as well, and they meet by the rarest of those shingles. Equal sets
@@ -138,12 +139,12 @@ def sketch(elements: np.ndarray) -> np.ndarray:
 def hub_pairs(documents: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b, crowded) for every set b of ``documents`` that shares a signature
     with others, where a is their hub: of the sets with one signature, the one
-    with the greatest doc_id. The order of ids is the same everywhere, so the
-    many signatures of a group of near copies name few hubs. ``crowded`` says
-    whether any signature of a and b may have further sets.
+    that meets most others over all its signatures. This order is the same
+    everywhere, so the many signatures of a group of near copies name few hubs.
+    ``crowded`` says whether any signature of a and b may have further sets.
 
-    The signatures are shuffled once, with ids rather than the keys of sets,
-    which do not compress. Equal sets of one batch are sent once, so large
+    All signatures are shuffled once, with ids rather than the keys of sets,
+    which do not compress; the few that are shared are then shuffled again. Equal sets of one batch are sent once, so large
     groups of copies shrink before the shuffle."""
     def sign(batches):
         for batch in batches:
@@ -162,7 +163,10 @@ def hub_pairs(documents: DataFrame, keys: DataFrame, words: int, percent: int) -
 
     rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "signature long, doc_id long")
     same = Window.partitionBy("signature")
-    pairs = rows.select(F.max("doc_id").over(same).alias("hub"), "doc_id", (F.count("*").over(same) > 2).alias("crowded")).where(
+    shared = rows.withColumn("holders", F.count("*").over(same)).where("holders > 1").checkpoint()
+    meets = shared.groupBy("doc_id").agg(F.sum("holders").alias("meets"))
+    pairs = shared.join(meets, "doc_id").select(
+        F.max(F.struct("meets", "doc_id")).over(same)["doc_id"].alias("hub"), "doc_id", (F.col("holders") > 2).alias("crowded")).where(
         "hub != doc_id").groupBy("hub", "doc_id").agg(F.max("crowded").alias("crowded"))
     a, b = (keys.where("set_key IS NOT NULL").select(F.col("doc_id").alias(i), F.col("set_key").alias(x))
             for i, x in (("hub", "a"), ("doc_id", "b")))
