@@ -104,5 +104,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.array(*[F.lit(k) for k in KINDS])
     spans = F.array_join(F.transform("findings", lambda s: F.concat_ws(
         ":", F.get(kinds, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("findings", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    ranks = F.transform("findings", lambda s: s["rank"])
+    counts = [(F.size("findings") - F.size(F.array_remove(ranks, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
