@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.session import run_folder
+from reelhouse.sinks import files
 from reelhouse.sources.parquet import read_table
 from reelhouse.streaming import feeds
 
 
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """The folder that a stream over the table ``name`` reads, and the names of
+    its files there. A table is either one file or a folder of files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return (path, "*") if files.is_folder(spark, path) else (folder, f"{name}.parquet")
+
+
 def change_feed_stream_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Apply title_changes read as a stream to the catalogue state."""
     base = run_folder(spark, "change-feed-stream")
     schema = read_table(spark, folder, "title_changes").schema
-    feeds.apply_change_stream(spark, folder, "title_changes.parquet", schema, f"{base}/state", f"{base}/checkpoint")
+    feeds.apply_change_stream(spark, *table_files(spark, folder, "title_changes"), schema, f"{base}/state", f"{base}/checkpoint")
     return feeds.catalogue_from_change_state(spark, f"{base}/state")
 
 

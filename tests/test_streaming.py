@@ -1,6 +1,7 @@
 """Streaming jobs: the final state equals the batch result however the
 input is cut into files and micro-batches, and across a restart."""
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -110,3 +111,24 @@ def test_hourly_counts_do_not_depend_on_batching(spark, odd):
                                 f"{base}/ck", files_per_trigger=2)
     assert_same(feeds.hourly_counts(spark, f"{base}/state"), _hourly_oracle(odd),
                 streams.HOURLY_CHANGE_COUNTS_STREAM_SQL)
+
+
+CHANGES = ("change_id long, show_id string, op string, changed_at timestamp, received_at timestamp, title string, type string, "
+           "director string, country string, date_added string, release_year string, rating string, duration string, "
+           "listed_in string, description string")
+
+
+def _folder_of_changes(spark):
+    """A made-up feed whose table is a folder of several files: two titles are
+    inserted, both are updated an hour later, and one is then deleted."""
+    base, start = tempfile.mkdtemp(prefix="folder-"), dt.datetime(2026, 1, 2, 10, 5, tzinfo=dt.timezone.utc)
+    steps = [("a", "insert", 0), ("b", "insert", 1), ("a", "update", 60), ("b", "update", 61), ("b", "delete", 62)]
+    rows = [(i, show, op, start + dt.timedelta(minutes=m), start + dt.timedelta(minutes=m), f"{show}{i}", *["x"] * 9)
+            for i, (show, op, m) in enumerate(steps)]
+    spark.createDataFrame(rows, CHANGES).repartition(3, "change_id").write.parquet(f"{base}/title_changes.parquet")
+    return base
+
+
+def test_change_stream_reads_a_table_of_several_files(spark):
+    got = streams.change_feed_stream_apply(spark, _folder_of_changes(spark)).collect()
+    assert [(r["show_id"], r["title"], r["change_id"]) for r in got] == [("a", "a2", 2)]
