@@ -29,7 +29,7 @@ def export_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Fold landed export records, read as a stream, into the catalogue."""
     base = run_folder(spark, "export-stream")
     schema = read_table(spark, folder, "title_rows").schema
-    feeds.ingest_export_stream(spark, folder, "title_rows.parquet", schema,
+    feeds.ingest_export_stream(spark, *table_files(spark, folder, "title_rows"), schema,
                                lambda: read_table(spark, folder, "export_files"), f"{base}/state", f"{base}/checkpoint")
     return feeds.catalogue_from_export_state(spark, f"{base}/state", read_table(spark, folder, "export_files"))
 

@@ -132,3 +132,18 @@ def _folder_of_changes(spark):
 def test_change_stream_reads_a_table_of_several_files(spark):
     got = streams.change_feed_stream_apply(spark, _folder_of_changes(spark)).collect()
     assert [(r["show_id"], r["title"], r["change_id"]) for r in got] == [("a", "a2", 2)]
+
+
+def test_export_stream_reads_a_table_of_several_files(spark):
+    """Made-up records of two exports; the later one has a newer title."""
+    base, day = tempfile.mkdtemp(prefix="folder-"), dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+    columns = ["show_id", "type", "title", "director", "cast", "country", "date_added", "release_year", "rating", "duration",
+               "listed_in", "description"]
+    rows = [(file, n, f"s{n}", "Movie", f"title {file}", *["x"] * 4, "2020", *["x"] * 4) for file in (1, 2) for n in range(1, 4)]
+    spark.createDataFrame(rows, "file_id long, record_no long, " + ", ".join(f"{c} string" for c in columns)).repartition(
+        3, "record_no").write.parquet(f"{base}/title_rows.parquet")
+    spark.createDataFrame([(i, f"/raw/{i}.csv", day, day + dt.timedelta(days=i), ",".join(columns)) for i in (1, 2)],
+                          "file_id long, path string, exported_at timestamp, modified_at timestamp, header string").write.parquet(
+        f"{base}/export_files.parquet")
+    got = streams.export_stream_ingest(spark, base).collect()
+    assert sorted((r["show_id"], r["title"], r["file_id"]) for r in got) == [(f"s{n}", "title 2", 2) for n in range(1, 4)]
