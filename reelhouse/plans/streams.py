@@ -39,7 +39,7 @@ def hourly_change_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     beyond two hours dropped."""
     base = run_folder(spark, "hourly-change-counts")
     schema = read_table(spark, folder, "title_changes").schema
-    feeds.count_changes_by_hour(spark, folder, "title_changes.parquet", schema, f"{base}/state",
+    feeds.count_changes_by_hour(spark, *table_files(spark, folder, "title_changes"), schema, f"{base}/state",
                                 f"{base}/checkpoint")
     return feeds.hourly_counts(spark, f"{base}/state")
 

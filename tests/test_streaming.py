@@ -147,3 +147,8 @@ def test_export_stream_reads_a_table_of_several_files(spark):
         f"{base}/export_files.parquet")
     got = streams.export_stream_ingest(spark, base).collect()
     assert sorted((r["show_id"], r["title"], r["file_id"]) for r in got) == [(f"s{n}", "title 2", 2) for n in range(1, 4)]
+
+
+def test_hourly_counts_read_a_table_of_several_files(spark):
+    got = streams.hourly_change_counts_stream(spark, _folder_of_changes(spark)).orderBy("window_start").collect()
+    assert [tuple(r)[1:] for r in got] == [(2, 2, 0, 0), (3, 0, 2, 1)]
