@@ -136,6 +136,16 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
 
 
+def shared_signatures(rows: DataFrame) -> DataFrame:
+    """(who, holders, doc_id, signatures) for the signatures of ``rows``
+    (signature, doc_id) that several documents hold. Near copies share many
+    signatures, mostly with the same holders; ``who`` is a hash of these, and
+    signatures with the same holders are counted instead of kept."""
+    same = Window.partitionBy("signature")
+    return rows.withColumn("holders", F.count("*").over(same)).withColumn("who", F.bit_xor(F.xxhash64("doc_id")).over(same)).where(
+        "holders > 1").groupBy("who", "holders", "doc_id").agg(F.count("*").alias("signatures"))
+
+
 def hub_pairs(documents: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b, crowded) for every set b of ``documents`` that shares a signature
     with others, where a is their hub: of the sets with one signature, the one
@@ -144,7 +154,7 @@ def hub_pairs(documents: DataFrame, keys: DataFrame, words: int, percent: int) -
     ``crowded`` says whether any signature of a and b may have further sets.
 
     All signatures are shuffled once, with ids rather than the keys of sets,
-    which do not compress; the few that are shared are then shuffled again. Equal sets of one batch are sent once, so large
+    which do not compress. Equal sets of one batch are sent once, so large
     groups of copies shrink before the shuffle."""
     def sign(batches):
         for batch in batches:
@@ -159,15 +169,15 @@ def hub_pairs(documents: DataFrame, keys: DataFrame, words: int, percent: int) -
                         latest[key] = ids[row], latest[key][1]
             found = [np.zeros(0, np.uint64), *(f for _, f in latest.values())]
             owners = np.repeat(np.array([i for i, _ in latest.values()], np.int64), [len(f) for f in found[1:]])
-            yield pa.record_batch([np.concatenate(found).view(np.int64), owners], ["signature", "doc_id"])
+            # 48 bits tell signatures apart well enough: a chance meeting only adds a pair to compare.
+            yield pa.record_batch([(np.concatenate(found) >> np.uint64(16)).view(np.int64), owners], ["signature", "doc_id"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "signature long, doc_id long")
-    same = Window.partitionBy("signature")
-    shared = rows.withColumn("holders", F.count("*").over(same)).where("holders > 1").checkpoint()
-    meets = shared.groupBy("doc_id").agg(F.sum("holders").alias("meets"))
+    shared = shared_signatures(rows).checkpoint()
+    meets = shared.groupBy("doc_id").agg(F.sum(F.col("holders") * F.col("signatures")).alias("meets"))
     pairs = shared.join(meets, "doc_id").select(
-        F.max(F.struct("meets", "doc_id")).over(same)["doc_id"].alias("hub"), "doc_id", (F.col("holders") > 2).alias("crowded")).where(
-        "hub != doc_id").groupBy("hub", "doc_id").agg(F.max("crowded").alias("crowded"))
+        F.max(F.struct("meets", "doc_id")).over(Window.partitionBy("who", "holders"))["doc_id"].alias("hub"), "doc_id",
+        (F.col("holders") > 2).alias("crowded")).where("hub != doc_id").groupBy("hub", "doc_id").agg(F.max("crowded").alias("crowded"))
     a, b = (keys.where("set_key IS NOT NULL").select(F.col("doc_id").alias(i), F.col("set_key").alias(x))
             for i, x in (("hub", "a"), ("doc_id", "b")))
     return pairs.join(b, "doc_id").join(a, "hub").where("a != b").groupBy("a", "b").agg(F.max("crowded").alias("crowded"))
@@ -213,8 +223,7 @@ def _remaining_pairs(compared: DataFrame, percent: int) -> DataFrame:
     members = compared.select(F.col("a").alias("hub"), F.col("b").alias("x"), "linked", F.col("shared").alias("s_x"),
                               F.col("n_b").alias("n_x"), "only_b")
     outside = members.select("hub", "x", F.explode("only_b").alias("element"))
-    several = outside.groupBy("hub", "element").agg(F.count("*").alias("holders")).where("holders > 1")
-    held = outside.join(several, ["hub", "element"]).groupBy("hub", "x").agg(
+    held = outside.withColumn("holders", F.count("*").over(Window.partitionBy("hub", "element"))).where("holders > 1").groupBy("hub", "x").agg(
         F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("held"))
     # Elements that no other member has come first, and meet nothing.
     needed_of_x = F.ceil(percent * F.col("n_x") / 100)
