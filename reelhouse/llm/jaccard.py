@@ -222,6 +222,9 @@ def _remaining_pairs(compared: DataFrame, percent: int) -> DataFrame:
     """
     members = compared.select(F.col("a").alias("hub"), F.col("b").alias("x"), "linked", F.col("shared").alias("s_x"),
                               F.col("n_b").alias("n_x"), "only_b")
+    # Without a second member, or one that is not linked, a hub has no such pair.
+    open_hubs = members.groupBy("hub").agg(F.count("*").alias("n"), F.bool_and("linked").alias("all")).where("n > 1 AND NOT all")
+    members = members.join(broadcast_if_small(open_hubs.select("hub").checkpoint(), BROADCAST_IDS), "hub", "left_semi")
     outside = members.select("hub", "x", F.explode("only_b").alias("element"))
     held = outside.withColumn("holders", F.count("*").over(Window.partitionBy("hub", "element"))).where("holders > 1").groupBy("hub", "x").agg(
         F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("held"))
@@ -264,7 +267,10 @@ def linked_sets(documents: DataFrame, keys: DataFrame, words: int = SHINGLE_WORD
     sets = documents.select("doc_id", "text").join(broadcast_if_small(chosen, BROADCAST_IDS), "doc_id").select(
         "set_key", "text").mapInArrow(elements, "set_key long, elements array<long>, sketch array<long>").checkpoint()
     # Only sets that share a signature with several others can have links that their hub does not show.
-    compared = _compare(_near(stars, sets, percent).where("near OR crowded").checkpoint(), sets, percent).checkpoint()
+    compared = _compare(_near(stars, sets, percent).where("near OR crowded").checkpoint(), sets, percent)
+    # Half of a hash is enough for members of one hub to meet by: a chance meeting only adds a pair to compare.
+    compared = compared.withColumn("only_b", F.when(F.col("crowded"), F.transform(
+        "only_b", lambda e: F.shiftright(e, 32).cast("int")))).checkpoint()
     more = _near(_remaining_pairs(compared.where("crowded"), percent), sets, percent).where("near").checkpoint()
     more = _compare(more, sets, percent)
     return compared.where("linked").select("a", "b").unionByName(more.where("linked").select("a", "b"))
