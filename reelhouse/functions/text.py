@@ -71,15 +71,15 @@ def words(c) -> Column:
 
 def word_ngrams(c, n: int) -> Column:
     """Distinct word n-grams of an array of words (see ``words``), each
-    n-gram the words joined by a space. Pass a column that already holds
-    the words: the array is referenced inside the lambda, where Spark does
-    not reuse a repeated subexpression."""
+    n-gram the words joined by a space. The array is joined with itself,
+    shifted by one word at a time: Spark may put the expression that made the
+    array in its place, and inside a lambda would run it for every word."""
     w = _col(c)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.size(w) - (n - 1)),
-        lambda i: F.array_join(F.slice(w, i, n), " "),
-    )
-    return F.when(F.size(w) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    grams = w
+    for shift in range(1, n):
+        grams = F.zip_with(grams, F.slice(w, shift + 1, F.size(w)), lambda gram, word: F.concat_ws(" ", gram, word))
+    return F.when(F.size(w) >= n, F.array_distinct(F.slice(grams, 1, F.size(w) - (n - 1)))).otherwise(
+        F.array().cast("array<string>"))
 
 
 def _count_with_unit(c, unit_pattern: str) -> Column:

@@ -2,6 +2,7 @@
 small inputs."""
 
 import itertools
+import re
 from collections import Counter, defaultdict, deque
 
 import pytest
@@ -205,6 +206,18 @@ def test_near_duplicates_against_all_pairs(spark, odd):
     assert sum(k in got for k in strong) >= 0.95 * len(strong)
 
 
+def test_ngrams_split_a_text_once_not_per_word(spark):
+    df = spark.createDataFrame([("A b, c d! a b c",), ("a b",), (None,)], "text string").select(words("text").alias("w")).select(
+        word_ngrams("w", 3).alias("grams")).where(F.size("grams") >= 0)
+    assert [r.grams for r in df.collect()] == [["a b c", "b c d", "c d a", "d a b"], [], []]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" in plan
+    for found in re.finditer(r"lambdafunction\(", plan):
+        depth = itertools.accumulate((c == "(") - (c == ")") for c in plan[found.end():])
+        end = next(i for i, d in enumerate(depth) if d < 0)
+        assert "regexp_extract_all" not in plan[found.end():found.end() + end]
+
+
 def test_similar_pairs_with_many_identical_sets(spark):
     from reelhouse.operators.similarity import similar_pairs
 
