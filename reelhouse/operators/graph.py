@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: The most edges of a node that PageRank keeps in one list, on average.
+LIST_EDGES = 100_000
+
+
 def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
     return df.checkpoint() if round_no % every == 0 else df
 
@@ -89,25 +93,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
     times that move, inside 1e-3 relative for the default.
     """
     edges = edges.select("src", "dst").distinct().checkpoint()
-    degree = edges.groupBy("src").agg(F.count("*").alias("deg")).checkpoint()
-    total_edges = degree.agg(F.sum("deg")).first()[0]
-    n = degree.count()
-    nodes = degree.select(F.col("src").alias("node"))
-    into_all = edges.select("dst").distinct().count() == n
-    weighted = edges.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
+    # Every round shuffles the edges: numbers for names and one list for many edges keep them small.
+    nodes = edges.groupBy(F.col("src").alias("name")).agg(F.count("*").alias("deg")).withColumn(
+        "node", F.monotonically_increasing_id()).checkpoint()
+    n, total_edges = nodes.agg(F.count("*"), F.sum("deg")).first()
+    if n == 0:
+        return nodes.select(F.col("name").alias("node"), F.lit(0.0).alias("rank"))
+    sources = nodes.select(F.col("name").alias("src"), "node", "deg")
+    targets = nodes.select(F.col("name").alias("dst"), F.col("node").alias("target"))
+    lists = edges.join(sources, "src").join(targets, "dst").groupBy(
+        "node", "deg", F.pmod("target", F.ceil(F.col("deg") / LIST_EDGES)).alias("part")).agg(
+        F.sort_array(F.collect_list("target")).alias("targets")).drop("part").checkpoint()
+    into_all = lists.select(F.explode("targets")).distinct().count() == n
     if components is None:
-        ranks = degree.select(F.col("src").alias("node"), (F.col("deg") / F.lit(float(total_edges))).alias("rank"))
+        ranks = nodes.select("node", (F.col("deg") / F.lit(float(total_edges))).alias("rank"))
     else:
-        placed = degree.join(components.withColumnRenamed("node", "src"), "src")
+        placed = nodes.join(components.withColumnRenamed("node", "name"), "name")
         shares = placed.groupBy("component").agg(F.count("*").alias("n_c"), F.sum("deg").alias("e_c"))
         ranks = placed.join(shares, "component").select(
-            F.col("src").alias("node"),
-            (F.col("n_c") / F.lit(float(n)) * F.col("deg") / F.col("e_c")).alias("rank")).checkpoint()
+            "node", (F.col("n_c") / F.lit(float(n)) * F.col("deg") / F.col("e_c")).alias("rank")).checkpoint()
     for round_no in count(1):
-        contrib = weighted.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        contrib = lists.join(ranks, "node").select(
+            F.explode("targets").alias("node"), (F.col("rank") / F.col("deg")).alias("c")).groupBy("node").agg(F.sum("c").alias("c"))
         if not into_all:
-            contrib = nodes.join(contrib, "node", "left")
+            contrib = nodes.select("node").join(contrib, "node", "left")
         new = contrib.select(
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
         new = new.checkpoint()
@@ -119,4 +128,4 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
                 break
         ranks = new
     total = ranks.agg(F.sum("rank")).first()[0]
-    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
+    return ranks.join(nodes, "node").select(F.col("name").alias("node"), (F.col("rank") / F.lit(total)).alias("rank"))

@@ -137,6 +137,13 @@ def test_pagerank_sums_to_one_on_a_star(spark):
     assert abs(sum(got.values()) - 1) < 1e-9 and got["c"] > got["a"]
 
 
+def test_pagerank_ranks_the_nodes_with_out_edges(spark):
+    # c has no edge out, a none in: as many nodes are pointed at as point at others.
+    edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
+    got = {r.node: r.rank for r in pagerank(edges).collect()}
+    assert set(got) == {"a", "b"} and abs(got["b"] / got["a"] - 1.85) < 1e-3
+
+
 def test_distinct_people_within_tolerance(spark, sf01):
     cat = current_catalogue(spark, sf01)
     rows = cat.select(F.array_distinct(split_list("country")).alias("c"), split_list("cast").alias("p")).collect()
