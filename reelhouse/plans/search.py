@@ -8,38 +8,67 @@ from pyspark.sql import functions as F
 from reelhouse.functions import words
 from reelhouse.plans import analytics
 from reelhouse.plans.catalogue import current_catalogue
+from reelhouse.session import workspace
 from reelhouse.sources.parquet import read_table
 
 
-def rank_matches(scored: DataFrame) -> DataFrame:
+#: Matches in a block of titles, at most about this many on average.
+BLOCK_MATCHES = 1_000_000
+#: Words of searches are sent to every executor up to this many.
+BROADCAST_WORDS = 2_000_000
+
+
+def rank_matches(scored: DataFrame, blocks: int | None = None) -> DataFrame:
     """Add ``rank`` to (search_id, show_id, score): 1, 2, 3 and so on within a
     search by descending score, ties by show_id.
 
     A search may match most of the catalogue. Its matches are therefore
-    numbered in groups of equal score and equal start of the show_id, and the
-    counts of the groups before give each group's offset.
+    numbered in groups of equal score and equal block of show_ids, and the
+    counts of the groups before give each group's offset. A block is the start
+    of the show_id, or the column ``block``, which must follow the order of
+    show_id. If ``scored`` is partitioned by it into ``blocks`` partitions, the
+    offsets are sent to the matches, which stay where they are.
     """
-    scored = scored.withColumn("start", F.substring("show_id", 1, 4))
-    group = ["search_id", "score", "start"]
-    earlier = Window.partitionBy("search_id").orderBy(F.desc("score"), "start").rowsBetween(Window.unboundedPreceding, -1)
+    if blocks is None:
+        scored = scored.withColumn("block", F.substring("show_id", 1, 4))
+    group = ["block", "search_id", "score"]
+    earlier = Window.partitionBy("search_id").orderBy(F.desc("score"), "block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = scored.groupBy(*group).agg(F.count("*").alias("n")).select(
-        *group, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("show_id"))
-    return scored.withColumn("place", place).join(offsets, group).select(
-        "search_id", "show_id", "score", (F.col("offset") + F.col("place")).cast("int").alias("rank"))
+        *group, F.lit(None).cast("string").alias("show_id"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    if blocks is not None:
+        offsets = offsets.repartition(blocks, "block")
+    # The offset comes first in its group and is passed on to the matches after it.
+    placed = Window.partitionBy(*group).orderBy(F.col("show_id").asc_nulls_first())
+    rows = scored.select(*group, "show_id", F.lit(None).cast("long").alias("offset")).unionByName(offsets)
+    return rows.select("search_id", "show_id", "score", (
+        F.first("offset").over(placed.rowsBetween(Window.unboundedPreceding, 0)) + F.row_number().over(placed) - 1).cast("int").alias(
+        "rank")).where("show_id IS NOT NULL")
 
 
 def search_titles(searches: DataFrame, index: DataFrame, titles: int) -> DataFrame:
     """All matches of ``searches`` (search_id, query_text) in ``index`` (word,
     show_id, occurrences) over ``titles`` titles, scored and ranked. A word
-    counts its occurrences times ln(titles / titles with it)."""
-    wanted = searches.select("search_id", F.explode(F.array_distinct(words("query_text"))).alias("word"))
+    counts its occurrences times ln(titles / titles with it).
+
+    There may be far more matches than searches and titles. Titles are dealt
+    into blocks by show_id with the words searched for, and matches are made,
+    scored and numbered inside their block, so none is shuffled."""
+    workspace(searches.sparkSession)
+    wanted = searches.select("search_id", F.explode(F.array_distinct(words("query_text"))).alias("word")).checkpoint()
     # Only the words searched for leave the index.
-    found = index.join(wanted.select("word").distinct(), "word", "left_semi")
-    rarity = found.groupBy("word").agg(F.log(F.lit(float(titles)) / F.count("*")).alias("rarity"))
-    scored = wanted.join(rarity, "word").join(found, "word").groupBy("search_id", "show_id").agg(
-        F.round(F.sum(F.col("occurrences") * F.col("rarity")), 6).alias("score"))
-    return rank_matches(scored)
+    found = index.join(wanted.select("word").distinct(), "word", "left_semi").groupBy("show_id").agg(
+        F.sort_array(F.collect_list(F.struct("word", "occurrences"))).alias("found")).checkpoint()
+    holders = found.select(F.explode("found.word").alias("word")).groupBy("word").agg(F.count("*").alias("holders"))
+    wanted = wanted.join(holders, "word").select(
+        "search_id", "word", "holders", F.log(F.lit(float(titles)) / F.col("holders")).alias("rarity")).checkpoint()
+    asked, matches = wanted.agg(F.count("*"), F.sum("holders")).first()
+    blocks = max(searches.sparkSession.sparkContext.defaultParallelism, (matches or 0) // BLOCK_MATCHES)
+    wanted = wanted.drop("holders")
+    dealt = found.repartitionByRange(blocks, "show_id").withColumn("block", F.spark_partition_id()).checkpoint()
+    scored = dealt.repartition(blocks, "block").select("block", "show_id", F.explode("found").alias("f")).select(
+        "block", "show_id", "f.*").join(F.broadcast(wanted) if asked <= BROADCAST_WORDS else wanted, "word").groupBy(
+        "block", "search_id", "show_id").agg(F.round(F.sum(F.col("occurrences") * F.col("rarity")), 6).alias("score"))
+    return rank_matches(scored, blocks)
 
 
 def catalogue_search(spark: SparkSession, folder: str) -> DataFrame:
