@@ -3,6 +3,9 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches
 a threshold; every such pair is found, however the sets are spread.
 
+**Candidates.** Documents with too many shingles that no other text holds
+cannot link and are left out first (see ``may_link``).
+
 **Signatures (PartEnum).** Sets are put into bands of similar size. Linked
 sets of one band, or of neighbouring bands, differ in at most ``k`` elements.
 The domain of shingle hashes is cut into ranges, and those into parts; for
@@ -14,10 +17,9 @@ one such subset is untouched, so linked sets share a signature.
 would grow with the square of a group of near copies. Each is compared with
 one hub, the member that shares most signatures with others: the least edited
 of a group of near copies, which most of them link with. If x does not link with hub
-h, a member y can only link with x if both hold enough shingles that h lacks,
-or if y is smaller than h (see ``_remaining_pairs``); only such pairs are
-compared as well, and they meet by the rarest of those shingles. Equal sets
-count as one throughout.
+h, a member y can only link with x if both differ from h in enough of the same
+shingles (see ``_remaining_pairs``); only such pairs are compared as well, and
+they meet by the rarest of those shingles. Equal sets count as one throughout.
 
 **Sketches.** Whole sets are sent only for pairs that need them. A sketch of
 ``SKETCH_BITS`` bits holds, for each bit, whether an odd number of elements
@@ -32,7 +34,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import broadcast_if_small, without_ids
@@ -146,6 +148,38 @@ def shared_signatures(rows: DataFrame) -> DataFrame:
         "holders > 1").groupBy("who", "holders", "doc_id").agg(F.count("*").alias("signatures"))
 
 
+def may_link(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The doc_id of every document that may link with another text.
+
+    A link leaves at most a share of a set's elements to that set alone. So
+    documents that have more elements of their own are left out, which are
+    most texts that share no more than a header or a passage. A part of the
+    hash domain, half as large again as that share, is enough to tell. Equal sets
+    of one batch are told by one document."""
+    lacking = 100 - percent
+    part = np.uint64(min((1 << 64) - 1, (3 * lacking << 64) // 200))
+
+    def elements_of(batches):
+        for batch in batches:
+            seen, owners, needed, found = set(), [], [], [np.zeros(0, np.uint64)]
+            ids = batch["doc_id"].to_pylist()
+            for row, elements in _shingle_sets(batch["text"], words):
+                if len(elements) and ids[row] is not None and (key := set_key(elements)) not in seen:
+                    seen.add(key)
+                    held = int(np.searchsorted(elements, part))
+                    owners.append(ids[row])
+                    needed.append(max(0, held - len(elements) * lacking // 100))
+                    found.append(elements[:max(1, held)])
+            sizes = [len(f) for f in found[1:]]
+            # 40 bits tell elements apart well enough: a chance meeting only keeps a document.
+            yield pa.record_batch([(np.concatenate(found) >> np.uint64(24)).view(np.int64), np.repeat(np.array(owners, np.int64), sizes),
+                                   np.repeat(np.array(needed, np.int32), sizes)], ["element", "doc_id", "needed"])
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(elements_of, "element long, doc_id long, needed int")
+    return rows.withColumn("shared", F.count("*").over(Window.partitionBy("element")) > 1).where("shared OR needed = 0").groupBy(
+        "doc_id", "needed").agg(F.count_if("shared").alias("shared")).where("shared >= needed").select("doc_id").distinct()
+
+
 def hub_pairs(documents: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b, crowded) for every set b of ``documents`` that shares a signature
     with others, where a is their hub: of the sets with one signature, the one
@@ -194,57 +228,99 @@ def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (a, b) with ``shared``, their common elements, the sizes
-    ``n_a`` and ``n_b``, whether they are ``linked``, and the elements only b
-    has. Pass checkpointed pairs."""
+    ``n_a`` and ``n_b``, whether they are ``linked``, and the elements that
+    only one of them has. Pass checkpointed pairs."""
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().checkpoint()
     sets = sets.join(broadcast_if_small(used, BROADCAST_IDS), "set_key", "left_semi")
     a, b = (sets.select(F.col("set_key").alias(x), F.col("elements").alias(f"in_{x}")) for x in "ab")
     return (pairs.join(b, "b").join(a, "a").select(
-        *pairs.columns, F.size("in_a").alias("n_a"), F.size("in_b").alias("n_b"), F.array_except("in_b", "in_a").alias("only_b"))
+        *pairs.columns, F.size("in_a").alias("n_a"), F.size("in_b").alias("n_b"),
+        F.array_except("in_a", "in_b").alias("only_a"), F.array_except("in_b", "in_a").alias("only_b"))
         .withColumn("shared", F.col("n_b") - F.size("only_b"))
         .withColumn("linked", 100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))))
 
 
-def _remaining_pairs(compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one hub's members that may link although at least one
-    of them, x, does not link with the hub h.
-
-    To link, x and y need a number of common elements that follows from their
-    sizes. Those inside h are at most the fewer that either shares with h, so
-    the missing ones must lie outside h, where near copies rarely agree. Of the
-    ``n`` elements of x, a link may lack (1 - t) n at threshold t, so one more
-    of its outside elements than that always hold a common one. Each set offers
-    so many, those that fewest members of the hub have, and pairs meet by them;
-    a header or footer that many share is only offered if nothing rarer is
-    left. A y that may agree with x inside h alone offers all. Only if x shares
-    so much with h that none need be missing, which takes a y smaller than h, is
-    the pair compared without a common element outside.
-    """
-    members = compared.select(F.col("a").alias("hub"), F.col("b").alias("x"), "linked", F.col("shared").alias("s_x"),
-                              F.col("n_b").alias("n_x"), "only_b")
+def _held(members: DataFrame, column: str) -> DataFrame:
+    """``members`` (hub, x) with ``held``: the elements in their array
+    ``column`` that other members of the hub have there too, each with its
+    number of holders, rarest first."""
+    elements = members.select("hub", "x", F.explode(column).alias("element"))
+    held = elements.withColumn("holders", F.count("*").over(Window.partitionBy("hub", "element"))).where("holders > 1").groupBy("hub", "x").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("held"))
+    return members.join(held, ["hub", "x"], "left").withColumn(
+        "held", F.coalesce("held", F.array().cast(held.schema["held"].dataType)))
+
+
+def _hub_members(compared: DataFrame, percent: int) -> DataFrame:
+    """Members x of every hub that may link with another member, with the
+    elements ``held`` that only one of x and the hub has and that are so for
+    other members too, and their ``excess``: how far x is from the hub, less
+    what its own size allows a link. The least of a hub's is its member
+    ``central``, mostly the least edited one."""
+    members = compared.select(F.col("a").alias("hub"), F.col("b").alias("x"), "linked", "shared", "n_a", "n_b", "only_a", "only_b")
     # Without a second member, or one that is not linked, a hub has no such pair.
     open_hubs = members.groupBy("hub").agg(F.count("*").alias("n"), F.bool_and("linked").alias("all")).where("n > 1 AND NOT all")
     members = members.join(broadcast_if_small(open_hubs.select("hub").checkpoint(), BROADCAST_IDS), "hub", "left_semi")
-    outside = members.select("hub", "x", F.explode("only_b").alias("element"))
-    held = outside.withColumn("holders", F.count("*").over(Window.partitionBy("hub", "element"))).where("holders > 1").groupBy("hub", "x").agg(
-        F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("held"))
-    # Elements that no other member has come first, and meet nothing.
-    needed_of_x = F.ceil(percent * F.col("n_x") / 100)
-    alone = F.col("n_x") - F.col("s_x") - F.size("held")
-    offered = F.when(needed_of_x > F.col("s_x"), F.greatest(F.lit(0), F.col("n_x") - needed_of_x + 1 - alone)).otherwise(F.size("held"))
-    members = members.drop("only_b")
-    offers = members.join(held, ["hub", "x"]).select(
-        "hub", "x", "linked", "s_x", "n_x", F.explode(F.slice("held", F.lit(1), offered.cast("int"))["element"]).alias("element")).checkpoint()
-    others = members.toDF("hub", "y", "y_linked", "s_y", "n_y")
-    # Inside h, x and y share at most the smaller s; outside, the fewer elements.
-    within, beyond = F.least("s_x", "s_y"), F.least(F.col("n_x") - F.col("s_x"), F.col("n_y") - F.col("s_y"))
-    needed = percent * (F.col("n_x") + F.col("n_y")) / F.lit(100 + percent)
-    apart = offers.where("NOT linked").join(offers.toDF("hub", "y", "y_linked", "s_y", "n_y", "element"), ["hub", "element"]).where(
-        (F.col("x") != F.col("y")) & (within + beyond >= needed))
-    large = members.where("NOT linked").where(100 * F.col("s_x") >= percent * F.col("n_x"))
-    inside = large.join(others, "hub").where((F.col("x") != F.col("y")) & (within >= needed))
-    return apart.select("x", "y").unionByName(inside.select("x", "y")).select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    # A member with too many elements that neither the hub nor another member has links with none of them.
+    members = _held(members, "only_b").where(100 * (F.col("shared") + F.size("held")) >= percent * F.col("n_b")).withColumnRenamed(
+        "held", "outside").drop("only_b").checkpoint()
+    differ = F.col("n_a") + F.col("n_b") - 2 * F.col("shared")
+    members = _held(members, "only_a").select(
+        "hub", "x", "linked", F.array_sort(F.concat("outside", "held")).alias("held"),
+        ((100 + percent) * differ - (100 - percent) * F.col("n_b")).alias("excess")).checkpoint()
+    central = members.groupBy("hub").agg(F.min(F.struct("excess", "x")).alias("least"))
+    return members.join(central, "hub").select(*members.columns, F.col("least.x").alias("central"), F.col("least.excess").alias("least")).checkpoint()
+
+
+def _offered(least: str, percent: int) -> Column:
+    """How many of its ``held`` elements, rarest first, a member must offer to
+    meet every member that it may link with and whose excess is ``least`` or more."""
+    needed = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col(least)) / (2 * (100 + percent))))
+    return F.greatest(F.lit(0), F.size("held") - needed + 1).cast("int")
+
+
+def _central_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a hub's central member and those that do not link with
+    the hub but may link with another member."""
+    return members.where("NOT linked AND x != central").where(_offered("least", percent) > 0).select(
+        F.least("x", "central").alias("a"), F.greatest("x", "central").alias("b")).distinct()
+
+
+def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one hub's members that may link although at least one
+    of them, x, links neither with the hub h nor with its central member.
+
+    Let D(x) be the elements that only one of x and h has. Those that only one
+    of x and y has are the ones in just one of D(x) and D(y), so
+
+        2 |D(x) & D(y)| = |D(x)| + |D(y)| - |x ^ y|,
+
+    and a link allows |x ^ y| at most a share of both sizes. With x too far
+    from h to link, y must then have about half of D(y) in common with x.
+    Near copies differ from their hub mostly in edits of their own, so only
+    those that are edited less than the hub can have that much. Each member
+    offers so many elements of D, rarest first, that a link always holds a
+    common one, and pairs meet by them.
+    """
+    least = members.where("NOT linked").groupBy("hub").agg(F.min("excess").alias("least_open"))
+    members = members.join(least, "hub")
+
+    def offers(members: DataFrame, name: str, least: str) -> DataFrame:
+        members = members.withColumn("offered", _offered(least, percent)).where("offered > 0")
+        return members.select(
+            "hub", F.col("x").alias(name), F.col("linked").alias(f"{name}_linked"), F.col("excess").alias(f"excess_{name}"),
+            F.size("held").alias(f"held_{name}"), (F.size("held") - F.col("offered")).alias(f"left_{name}"),
+            F.element_at("held", F.col("offered")).alias(f"last_{name}"),
+            F.explode(F.slice("held", F.lit(1), F.col("offered"))["element"]).alias("element"))
+
+    pairs = offers(members.where("NOT linked"), "x", "least").join(offers(members, "y", "least_open"), ["hub", "element"]).where(
+        (F.col("y_linked") | (F.col("x") < F.col("y")))
+        & (2 * (100 + percent) * F.least("held_x", "held_y") >= F.col("excess_x") + F.col("excess_y")))
+    # Other common elements come after the offers of the member whose offers end first.
+    left = F.when(F.col("last_x") <= F.col("last_y"), F.col("left_x")).otherwise(F.col("left_y"))
+    pairs = pairs.groupBy("hub", "x", "y").agg(F.count("*").alias("common"), F.first(left).alias("left"), F.first(
+        F.col("excess_x") + F.col("excess_y")).alias("excess")).where(2 * (100 + percent) * (F.col("common") + F.col("left")) >= F.col("excess"))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def linked_sets(documents: DataFrame, keys: DataFrame, words: int = SHINGLE_WORDS,
@@ -252,7 +328,8 @@ def linked_sets(documents: DataFrame, keys: DataFrame, words: int = SHINGLE_WORD
     """Links (a, b) between different shingle sets of ``documents``, enough of
     them to connect all sets that any links connect. ``keys`` is the
     checkpointed result of ``shingle_keys``."""
-    stars = hub_pairs(documents, keys, words, percent).checkpoint()
+    candidates = documents.join(broadcast_if_small(may_link(documents, words, percent).checkpoint(), BROADCAST_IDS), "doc_id", "left_semi")
+    stars = hub_pairs(candidates, keys, words, percent).checkpoint()
 
     wanted = stars.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     chosen = keys.join(wanted, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).checkpoint()
@@ -269,11 +346,21 @@ def linked_sets(documents: DataFrame, keys: DataFrame, words: int = SHINGLE_WORD
     # Only sets that share a signature with several others can have links that their hub does not show.
     compared = _compare(_near(stars, sets, percent).where("near OR crowded").checkpoint(), sets, percent)
     # Half of a hash is enough for members of one hub to meet by: a chance meeting only adds a pair to compare.
-    compared = compared.withColumn("only_b", F.when(F.col("crowded"), F.transform(
-        "only_b", lambda e: F.shiftright(e, 32).cast("int")))).checkpoint()
-    more = _near(_remaining_pairs(compared.where("crowded"), percent), sets, percent).where("near").checkpoint()
-    more = _compare(more, sets, percent)
-    return compared.where("linked").select("a", "b").unionByName(more.where("linked").select("a", "b"))
+    compared = compared.withColumns({only: F.when(F.col("crowded"), F.transform(
+        only, lambda e: F.shiftright(e, 32).cast("int"))) for only in ("only_a", "only_b")}).checkpoint()
+
+    def links(pairs: DataFrame) -> DataFrame:
+        near = _near(pairs, sets, percent).where("near").checkpoint()
+        return _compare(near, sets, percent).where("linked").select("a", "b").checkpoint()
+
+    # What links with the central member is connected with all that links with the hub: the central one is linked if any is.
+    members = _hub_members(compared.where("crowded"), percent)
+    central = links(_central_pairs(members, percent))
+    members = members.withColumns({"a": F.least("x", "central"), "b": F.greatest("x", "central")}).join(
+        central.withColumn("found", F.lit(True)), ["a", "b"], "left").withColumn(
+        "linked", F.col("linked") | F.coalesce("found", F.lit(False)) | (F.col("x") == F.col("central"))).checkpoint()
+    more = links(_remaining_pairs(members, percent))
+    return compared.where("linked").select("a", "b").unionByName(central).unionByName(more)
 
 
 def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
