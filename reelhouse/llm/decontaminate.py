@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import without_ids
-from reelhouse.llm.words import SpanHash, Words, mix, text_slices
+from reelhouse.llm.words import SMALL_SLICE_BYTES, SpanHash, Words, mix, text_slices
 from reelhouse.session import ship_package, workspace
 from reelhouse.sources.parquet import read_table
 
@@ -207,7 +207,7 @@ class Items:
 
     def leaks(self, texts: pa.Array, cover: float):
         """(row, item id, cover, exact) of every item that a text holds."""
-        for row, raw, offsets in text_slices(texts):
+        for row, raw, offsets in text_slices(texts, SMALL_SLICE_BYTES):
             template = Template(raw, offsets, self.units, self.plain)
             best: dict[tuple[int, int], tuple[float, bool]] = {}
             seen: dict[tuple[int, bytes, bytes], tuple[float, bool] | None] = {}

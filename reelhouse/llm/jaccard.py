@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import broadcast_if_small, without_ids
-from reelhouse.llm.words import Words, mix, text_slices
+from reelhouse.llm.words import SMALL_SLICE_BYTES, Words, mix, text_slices
 from reelhouse.operators.graph import connected_components
 from reelhouse.session import ship_package, workspace
 from reelhouse.sources.parquet import read_table
@@ -108,7 +108,7 @@ def set_key(elements: np.ndarray) -> int:
 
 
 def _shingle_sets(column: pa.Array, words: int):
-    for row, raw, offsets in text_slices(column):
+    for row, raw, offsets in text_slices(column, SMALL_SLICE_BYTES):
         for i, elements in enumerate(Words(raw, offsets).shingles(words)):
             yield row + i, elements
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ SEQUENCE_BYTES = 4096
 #: A block is packed when it holds so many bytes of text, or so many rows.
 BLOCK_BYTES = 8 << 20
 BLOCK_ROWS = 8192
+#: Sequences handed on at once, so that a block's texts are not held twice.
+BATCH_SEQUENCES = 256
 
 SEQUENCES = "sequence_id string, doc_ids array<long>, starts array<long>, sizes array<long>, n_bytes long, text string"
 
@@ -124,6 +127,12 @@ def pack_documents(documents: DataFrame, capacity: int = SEQUENCE_BYTES, block_b
     def pack(batches):
         schema = pa.schema([("sequence_id", pa.string()), *[(c, pa.list_(pa.int64())) for c in ("doc_ids", "starts", "sizes")],
                             ("n_bytes", pa.int64()), ("text", pa.string())])
+
+        def packed(rows):
+            found = _pack_block(rows, capacity)
+            while part := list(islice(found, BATCH_SEQUENCES)):
+                yield pa.RecordBatch.from_pylist(part, schema)
+
         rows, held = [], 0
         for batch in batches:
             for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "source", "copies")),
@@ -131,9 +140,9 @@ def pack_documents(documents: DataFrame, capacity: int = SEQUENCE_BYTES, block_b
                 rows.append(row)
                 held += len(row[3])
                 if held >= block_bytes or len(rows) >= BLOCK_ROWS:
-                    yield from pa.Table.from_pylist(list(_pack_block(rows, capacity)), schema).to_batches()
+                    yield from packed(rows)
                     rows, held = [], 0
-        yield from pa.Table.from_pylist(list(_pack_block(rows, capacity)), schema).to_batches()
+        yield from packed(rows)
 
     same = F.xxhash64(F.regexp_replace(F.lower("text"), r"\s+", " "))
     return documents.where("text != ''").select(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import broadcast_if_small, fresh_name
-from reelhouse.llm.words import Words, mix, text_slices
+from reelhouse.llm.words import SMALL_SLICE_BYTES, Words, mix, text_slices
 from reelhouse.session import ship_package, workspace
 from reelhouse.sources.parquet import read_table
 
@@ -54,7 +54,7 @@ def text_features(column: pa.Array):
     without regard to case, and one bin for each style measure (shares of
     upper-case letters, symbols and digits, words in upper case, distinct
     words, length). A text without words has no features."""
-    for _, raw, offsets in text_slices(column):
+    for _, raw, offsets in text_slices(column, SMALL_SLICE_BYTES):
         words = Words(raw, offsets)
         stems = mix(words.spans(words.starts, np.minimum(words.starts + STEM_BYTES, words.ends)))
         ids, stem_ids = ((h % np.uint64(WORD_FEATURES)).astype(np.int64) for h in (words.hashes, stems))

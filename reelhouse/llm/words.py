@@ -20,6 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: For work that looks at each text alone: arrays of eight bytes for each byte of
+#: a slice are most of a worker's memory, and workers keep what they once took.
+SMALL_SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -68,8 +71,9 @@ class SpanHash:
         return mix(sums * self._inverse[:len(sums)])
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The texts of ``column`` as (first row, bytes, row offsets) slices."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts of ``column`` as (first row, bytes, row offsets) slices of up
+    to ``size`` bytes, or of one longer text."""
     column = pc.fill_null(column, "").cast(pa.large_binary())
     if not len(column):
         return
@@ -77,7 +81,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         last = min(last, len(column))
         yield row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row]
         row = last
